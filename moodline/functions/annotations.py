@@ -1,0 +1,73 @@
+"""Annotations: stretches of a text that remember where they lie in it.
+
+An annotation is a struct of ``kind``, ``begin_at``, ``end_at`` and ``covered_text``. Offsets count
+code points from 0 and include both ends. Every function here returns an array of annotations.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from moodline.functions.arrays import bind, start_offsets
+from moodline.functions.text import WHITE_SPACE
+
+# The marks that are split off the edges of a word, escaped for a character class.
+_EDGE_MARKS = r""".,;:!?*\-()"'"""
+
+# Segments cover the whole text: its leading white space, then each token with the space after it.
+_SEGMENT = rf"\s+|(?:[{_EDGE_MARKS}]+|\S*[^\s{_EDGE_MARKS}])\s*"
+
+
+def _annotation(kind: str, begin_at: Column, covered_text: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        begin_at.alias("begin_at"),
+        (begin_at + F.length(covered_text) - 1).alias("end_at"),
+        covered_text.alias("covered_text"),
+    )
+
+
+def _non_empty(annotations: Column) -> Column:
+    return F.filter(annotations, lambda annotation: annotation.covered_text != "")
+
+
+def assemble_document(text: Column) -> Column:
+    """One annotation that spans the whole text; none for an empty or null text."""
+    return _non_empty(F.array(_annotation("document", F.lit(0), text)))
+
+
+def annotate_tokens(text: Column) -> Column:
+    """The words of a raw text, case kept, with the marks on their edges as separate tokens."""
+
+    def place(segments: Column) -> Column:
+        return F.zip_with(
+            segments,
+            start_offsets(segments),
+            lambda segment, at: _annotation("token", at, F.rtrim(segment, F.lit(WHITE_SPACE))),
+        )
+
+    return _non_empty(bind(F.regexp_extract_all(text, F.lit(_SEGMENT), 0), place))
+
+
+def normalise_tokens(annotations: Column) -> Column:
+    """Reduce each token to its letters, dropping tokens that have none.
+
+    A normalised token begins at its first letter and is as long as the letters that remain.
+    """
+
+    def letters_only(token: Column) -> Column:
+        skipped = F.length(F.regexp_extract(token.covered_text, r"\A\P{L}*", 0))
+        return bind(
+            F.regexp_replace(token.covered_text, r"\P{L}+", ""),
+            lambda letters: _annotation("token", token.begin_at + skipped, letters),
+        )
+
+    return _non_empty(F.transform(annotations, letters_only))
+
+
+def drop_stop_tokens(annotations: Column, stop_words: Iterable[str]) -> Column:
+    """Remove the tokens that are stop words, whatever their case."""
+    return F.filter(annotations, lambda token: ~F.lower(token.covered_text).isin(list(stop_words)))

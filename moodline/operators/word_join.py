@@ -1,0 +1,48 @@
+"""Joining words to a table of words, whatever the table's size and the words' skew."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodline.sources.folders import checkpoint
+
+SALTS = 16
+
+
+def join_words(rows: DataFrame, table: DataFrame, how: str, table_is_small: bool) -> DataFrame:
+    """Join on ``word``, where one word may fill a large share of ``rows``.
+
+    A table that the caller has measured as small is broadcast. Any other is copied once per salt,
+    so that a frequent word is spread over several tasks, which adaptive execution splits further.
+    The salt is the number of the input partition, which a retried task gets again.
+    """
+    if table_is_small:
+        return rows.join(F.broadcast(table), "word", how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["word", "_salt"], how).drop("_salt")
+
+
+def aggregate_matches(
+    rows: DataFrame, words: str, table: DataFrame, *aggregates: Column
+) -> DataFrame:
+    """Add aggregates over the table rows that match each row's array of ``words``, by shuffling.
+
+    This is the way for tables too large to send to every task. The aggregates see one row per
+    word occurrence, with nulls where the table lacks the word, and one row of nulls for an empty
+    array. A row's own columns travel with its first word only, so a long text is shuffled once.
+    """
+    # The checkpoint pins the generated ids; a retried task could otherwise number rows anew.
+    numbered = checkpoint(
+        rows.select(F.monotonically_increasing_id().alias("_id"), F.struct("*").alias("_row"))
+    )
+    exploded = numbered.select("*", F.posexplode_outer(f"_row.{words}").alias("_at", "word"))
+    is_carrier = F.coalesce("_at", F.lit(0)) == 0
+    exploded = exploded.withColumn("_row", F.when(is_carrier, F.col("_row")))
+    regrouped = (
+        join_words(exploded, table, "left", table_is_small=False)
+        .groupBy("_id")
+        .agg(F.first("_row", ignorenulls=True).alias("_row"), *aggregates)
+    )
+    return regrouped.select("_row.*", *regrouped.columns[2:])
