@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +20,11 @@ MIN_TOKEN_LENGTH = 3
 _ONLY_SEPARATORS = rf"\A'*+[\s{PUNCTUATION}]['\s{PUNCTUATION}]*+\z"
 
 
+def english_stop_words() -> list[str]:
+    """MLlib's English stop list."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def strip_apostrophes(text: Column | str) -> Column:
     """Delete ASCII apostrophes, so that a contraction becomes one word."""
     return F.replace(text, F.lit("'"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from moodline.functions.probabilities import softmax
 from moodline.models.word_vectors import multiply
 from moodline.sources.sinks import collect_bounded, local_frame, write_parquet
 
+logger = logging.getLogger(__name__)
+
 MAX_CLASSES = 100
 
 _TABLE_SCHEMA = "class_index int, class_label string, intercept double, weights array<double>"
@@ -147,7 +150,8 @@ def fit_classifier(
     per_class = rows.groupBy(target.column).agg(F.count("*"), F.max(F.size(features)))
     sizes = collect_bounded(per_class, MAX_CLASSES, "labels")
     if not sizes:
-        raise ValueError("there are no rows to fit a classifier on")
+        logger.warning("no rows to fit %s on; all classes are equally likely", target.column)
+        sizes = [(label, 1, 0) for label in target.classes]
     counts = {label: count for label, count, _ in sizes}
     width = max(width for _, _, width in sizes)
     frequency_order = _by_frequency(target, counts)

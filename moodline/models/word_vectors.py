@@ -25,6 +25,8 @@ _INDEX_BYTES_PER_WORD = 100
 
 def multiply(vectors: Column | str, weights: np.ndarray) -> Column:
     """The dot products of each vector with the rows of ``weights``, as an array."""
+    if weights.size == 0:
+        return F.array_repeat(F.lit(0.0), len(weights))
 
     @F.arrow_udf("array<double>")
     def dot_products(batch: pa.Array) -> pa.Array:

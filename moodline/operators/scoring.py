@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +39,8 @@ class LexiconScorer:
         stop_words: Iterable[str] | None = None,
         max_small_entries: int = MAX_SMALL_ENTRIES,
     ) -> None:
-        if stop_words is None:
-            stop_words = StopWordsRemover.loadDefaultStopWords("english")
         self.lexicon = lexicon.select("word", "valence")
-        self.stop_words = sorted(set(stop_words))
+        self.stop_words = sorted(set(text.english_stop_words() if stop_words is None else stop_words))
         self._max_small_entries = max_small_entries
 
     @cached_property
