@@ -13,13 +13,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def evaluated_once(value: Column) -> Column:
-    """A column to select in place of a costly ``value`` that later filters depend on.
+def unpack_once(struct: Column | str) -> Column:
+    """The fields of a costly struct as columns that can be filtered on without recomputing it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it,
     which would tokenise every text twice. It does not push a filter below a generator.
     """
-    return F.explode_outer(F.array(value))
+    return F.inline_outer(F.array(struct))
 
 
 def total(integers: Column | str) -> Column:

@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cosines are ranked at this precision, so that parallel vectors tie despite floating-point noise.
 _COSINE_DECIMALS = 13
+_NEIGHBOURS = pa.schema({"word": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -56,22 +57,22 @@ def mean_vectors(pieces: pa.Array, vocabulary: pd.Index, dimensions: np.ndarray)
 
 def nearest_in_tile(words: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     """Each word's ``count`` most similar other candidates by cosine, ties by name."""
+    if not len(words) or not len(candidates):
+        return _NEIGHBOURS.empty_table()
     candidates = candidates.sort_by("token")
-    cosines = np.zeros((len(words), len(candidates)))
-    if cosines.size:
-        cosines = (_unit_vectors(words) @ _unit_vectors(candidates).T).round(_COSINE_DECIMALS)
+    cosines = _unit_vectors(words) @ _unit_vectors(candidates).T
+    cosines.round(_COSINE_DECIMALS, out=cosines)
     itself = pc.index_in(words["token"], candidates["token"]).fill_null(-1).to_numpy()
     cosines[itself >= 0, itself[itself >= 0]] = -np.inf
 
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > -np.inf)
-    return pa.table(
-        {
-            "word": words["token"].take(rows),
-            "neighbour": candidates["token"].take(best[rows, places]),
-            "similarity": cosines[rows, best[rows, places]],
-        }
-    )
+    # The first maximum is the earliest name, and a few such scans are far cheaper than a sort.
+    rows, places = np.arange(len(words)), []
+    for _ in range(count):
+        best = cosines.argmax(axis=1)
+        found = [words["token"], candidates["token"].take(best), cosines[rows, best]]
+        places.append(pa.table(found, schema=_NEIGHBOURS).filter(cosines[rows, best] > -np.inf))
+        cosines[rows, best] = -np.inf
+    return pa.concat_tables(places)
 
 
 def _unit_vectors(table: pa.Table) -> np.ndarray:

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+_ESCAPES = {code: f"\\u{code:04x}" for code in range(128) if not chr(code).isalnum()}
+
 
 def literal(value: str) -> str:
     """A string literal. ASCII symbols are escaped, which also keeps ``${...}`` from expanding."""
-    escaped = (
-        f"\\u{ord(char):04x}" if char.isascii() and not char.isalnum() else char for char in value
-    )
-    return f"'{''.join(escaped)}'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def is_one_of(name: str, values: Iterable[str]) -> str:

@@ -17,7 +17,10 @@ PUNCTUATION = '_"():;,.!?-'
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_TOKEN_LENGTH = 3
 
-_ONLY_SEPARATORS = rf"\A'*+[\s{PUNCTUATION}]['\s{PUNCTUATION}]*+\z"
+# Spelled out, a character class is one bit-set lookup; with \s in it, it is a chain of tests.
+_SEPARATORS_BUT_SPACE = rf"\t\n\x0B\f\r{PUNCTUATION}"
+_SEPARATORS = f" {_SEPARATORS_BUT_SPACE}"
+_ONLY_SEPARATORS = rf"\A'*+[{_SEPARATORS}]['{_SEPARATORS}]*+\z"
 
 
 def english_stop_words() -> list[str]:
@@ -40,9 +43,15 @@ def clean(text: Column | str) -> Column:
     return blank_punctuation(strip_apostrophes(text))
 
 
-def words(cleaned: Column | str, min_length: int = 1) -> Column:
-    """The lower-cased words of a cleaned text that have at least ``min_length`` code points."""
-    return F.regexp_extract_all(F.lower(cleaned), F.lit(rf"\S{{{min_length},}}"), 0)
+def words(text: Column | str, min_length: int = 1) -> Column:
+    """The lower-cased words of the cleaned text that have at least ``min_length`` code points.
+
+    Punctuation simply separates, which saves the pass that blanks it. Only a capital sigma needs
+    that pass first: its lower case depends on whether a word ends there.
+    """
+    prepared = F.when(F.contains(text, F.lit("Σ")), clean(text)).otherwise(strip_apostrophes(text))
+    word = f"[^{_SEPARATORS}]{{{min_length},}}"
+    return F.regexp_extract_all(F.lower(prepared), F.lit(word), 0)
 
 
 def remove_stop_words(pieces: Column | str, stop_words: Iterable[str]) -> Column:
@@ -57,7 +66,7 @@ def remove_stop_words(pieces: Column | str, stop_words: Iterable[str]) -> Column
 def tokens(text: Column | str, stop_words: Iterable[str]) -> Column:
     """The words of a raw text that can carry sentiment: neither short nor stop words."""
     long_stop_words = [word for word in stop_words if len(word) >= MIN_TOKEN_LENGTH]
-    return remove_stop_words(words(clean(text), MIN_TOKEN_LENGTH), long_stop_words)
+    return remove_stop_words(words(text, MIN_TOKEN_LENGTH), long_stop_words)
 
 
 def word_list(text: Column | str) -> Column:
@@ -66,10 +75,17 @@ def word_list(text: Column | str) -> Column:
     Every white-space character separates. Leading and inner empty pieces stay and trailing ones
     go, so an empty text gives one empty piece and a blank text none.
     """
-    pieces = F.split(F.rtrim(F.lower(clean(text)), F.lit(WHITE_SPACE)), r"\s")
+    # Splitting at a plain space needs no pattern, which ``split`` would compile anew for each row.
+    spaced = F.regexp_replace(strip_apostrophes(text), f"[{_SEPARATORS_BUT_SPACE}]", " ")
+    pieces = F.split(F.rtrim(F.lower(spaced)), " ")
     return F.when(F.rlike(text, F.lit(_ONLY_SEPARATORS)), F.array()).otherwise(pieces)
 
 
+def letter_runs(text: Column | str) -> Column:
+    """The lower-cased text's runs of Unicode letters; digits and combining marks separate."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
 def apostrophe_forms(text: Column | str) -> Column:
     """The lower-cased words of a raw text that hold an ASCII apostrophe, which is kept."""
     return F.regexp_extract_all(F.lower(blank_punctuation(text)), F.lit(r"(?<!\S)[^\s']*+'\S*"), 0)

@@ -76,7 +76,7 @@ class SentimentModel:
         if not isinstance(last, MeanWordVector):
             return None
         class_scores = last.vectors.projected(self.classifier.weights)
-        return PipelineModel([*text_stages, MeanWordVector(class_scores, last.getInputCol())])
+        return PipelineModel([*text_stages, MeanWordVector(class_scores)])
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``probability``, an array in the classifier's label order."""

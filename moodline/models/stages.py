@@ -1,6 +1,6 @@
 """MLlib stages that lead from a raw text in ``spoken_words`` to its ``features``.
 
-Cleaning is a stage too, so a saved chain needs nothing but raw text.
+Cleaning is a stage too, so a saved chain needs nothing but raw text. Null counts as empty.
 """
 
 from __future__ import annotations
@@ -10,18 +10,18 @@ from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StopWordsRemover, StringIndexer, Tokenizer
-from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
     DefaultParamsWritable,
     DefaultParamsWriter,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.sql_text import literal
-from moodline.functions.text import PUNCTUATION
+from moodline.functions import text
+from moodline.functions.sql_text import is_one_of, literal
 from moodline.models.word_vectors import WordVectors
 
 
@@ -57,19 +57,44 @@ class _StageReader(DefaultParamsReader):
         return stage
 
 
-class MeanWordVector(StageWithFiles, HasInputCol):
-    """``WordVectors.average`` as a stage.
+class WordPieces(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``pieces``: what ``text_stages`` ends in, as one stage of native expressions."""
+
+    stopWords = Param(Params._dummy(), "stopWords", "words to drop", TypeConverters.toListString)
+
+    def __init__(self, stop_words: Iterable[str] = ()) -> None:
+        super().__init__()
+        self._set(stopWords=list(stop_words))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        kept = f"NOT {is_one_of('piece', self.getOrDefault(self.stopWords))}"
+        cut = dataset.withColumn("pieces", text.word_list(_text_or_empty()))
+        return cut.withColumn("pieces", F.expr(f"filter(pieces, piece -> {kept})"))
+
+
+class LetterRuns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``pieces``: the lower-cased text's runs of letters, stop words included."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("pieces", text.letter_runs(_text_or_empty()))
+
+
+def _text_or_empty() -> Column:
+    return F.coalesce("spoken_words", F.lit(""))
+
+
+class MeanWordVector(StageWithFiles):
+    """``WordVectors.average`` of the ``pieces`` as a stage.
 
     It computes what ``Word2VecModel`` does, but from any vector table of any size.
     """
 
-    def __init__(self, vectors: WordVectors | None = None, pieces: str = "pieces") -> None:
+    def __init__(self, vectors: WordVectors | None = None) -> None:
         super().__init__()
         self.vectors = vectors
-        self._set(inputCol=pieces)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.vectors.average(dataset, self.getInputCol())
+        return self.vectors.average(dataset, "pieces")
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
         self.vectors.table.write.parquet(folder)
@@ -84,8 +109,11 @@ def sql_stage(expression: str, output: str) -> SQLTransformer:
 
 
 def text_stages(stop_words: Iterable[str]) -> list[Transformer]:
-    """Clean, tokenise and drop stop words, ending in ``wo_stop_words``. Null counts as empty."""
-    apostrophe, punctuation = literal("'"), literal(f"[{PUNCTUATION}]")
+    """Clean, tokenise and drop stop words, ending in ``wo_stop_words``.
+
+    These are all built-in stages, so a saved chain of them loads in any of Spark's languages.
+    """
+    apostrophe, punctuation = literal("'"), literal(f"[{text.PUNCTUATION}]")
     without_apostrophes = f"replace(coalesce(spoken_words, ''), {apostrophe})"
     return [
         sql_stage(f"regexp_replace({without_apostrophes}, {punctuation}, ' ')", "cleaned_text"),
@@ -101,7 +129,7 @@ def text_stages(stop_words: Iterable[str]) -> list[Transformer]:
 
 def word2vec_features(vectors: WordVectors, stop_words: Iterable[str]) -> PipelineModel:
     """The mean vector of a text's cleaned pieces, stop words left out."""
-    return PipelineModel([*text_stages(stop_words), MeanWordVector(vectors, "wo_stop_words")])
+    return PipelineModel([WordPieces(stop_words), MeanWordVector(vectors)])
 
 
 def word_table_encoder(vectors: WordVectors) -> PipelineModel:
@@ -109,9 +137,7 @@ def word_table_encoder(vectors: WordVectors) -> PipelineModel:
 
     It stands in for a pretrained transformer where there is none.
     """
-    letters = literal(r"\p{L}+")
-    runs = f"regexp_extract_all(lower(coalesce(spoken_words, '')), {letters}, 0)"
-    return PipelineModel([sql_stage(runs, "letter_runs"), MeanWordVector(vectors, "letter_runs")])
+    return PipelineModel([LetterRuns(), MeanWordVector(vectors)])
 
 
 def text_and_label_chain(stop_words: Iterable[str], label: str) -> Pipeline:

@@ -5,6 +5,7 @@ Everything here works within a row, so nothing is shuffled or sorted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -70,7 +71,7 @@ def preview(finished: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def usable_features(encoded: DataFrame, width: int) -> DataFrame:
     """The rows whose first annotation holds exactly ``width`` finite numbers, as ``features``."""
     vector = F.get("sentence_embeddings.embeddings", 0)
-    # Spark orders NaN above infinity, so this one comparison rules out both.
-    all_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    # NaN is ordered above infinity, and a null element makes the outcome of the search null.
+    all_finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
     usable = encoded.where((F.size(vector) == width) & all_finite)
     return usable.withColumn("features", vector.cast("array<double>")).drop("sentence_embeddings")

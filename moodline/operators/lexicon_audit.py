@@ -77,13 +77,13 @@ def missed_phrases(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     after it compared. Overlapping matches all count.
     """
     phrases = scorer.lexicon.select(
-        F.col("word").alias("entry"), "valence", text.words(text.clean("word")).alias("phrase")
+        F.col("word").alias("entry"), "valence", text.words("word").alias("phrase")
     ).where(F.size("phrase") > 1)
     longest = phrases.agg(F.max(F.size("phrase"))).scalar()
 
     starts = (
         spoken_lines(dialogue)
-        .select("line_id", text.words(text.clean("spoken_words")).alias("words"))
+        .select("line_id", text.words("spoken_words").alias("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .select("line_id", "word", F.slice("words", F.col("at") + 1, longest).alias("ahead"))
     )

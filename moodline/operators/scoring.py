@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text
-from moodline.functions.arrays import evaluated_once, total
+from moodline.functions.arrays import total, unpack_once
 from moodline.functions.labels import STRICT, Thresholds, three_class
 from moodline.functions.sql_text import is_one_of
 from moodline.operators.dialogue import name_speakers, spoken_lines
@@ -73,26 +73,23 @@ class LexiconScorer:
         Adds ``cleaned``, ``tokens``, ``hits`` (structs of ``word`` and ``valence``), ``n_tokens``,
         ``n_hits`` and ``score``: the sum of the hits' valences, null without hits.
         """
+        is_token = f"NOT {is_one_of('w', self.stop_words)}"
         rows = (
-            texts.withColumn("cleaned", text.clean("spoken_words"))
-            .withColumn("_words", text.words("cleaned", text.MIN_TOKEN_LENGTH))
-            .withColumn(
-                "tokens", F.expr(f"filter(_words, w -> NOT {is_one_of('w', self.stop_words)})")
-            )
+            texts.withColumn("_words", text.words("spoken_words", text.MIN_TOKEN_LENGTH))
+            .withColumn("tokens", F.expr(f"filter(_words, w -> {is_token})"))
+            .withColumn("n_tokens", F.array_size("tokens").cast("bigint"))
         )
         if self.is_small:
-            rows = rows.withColumn("hits", evaluated_once(self._hits_among("_words")))
+            rows = rows.withColumn("hits", self._hits_among("_words"))
         else:
             hit = F.when(F.col("valence").isNotNull(), F.struct("word", "valence"))
             hits = F.collect_list(hit).alias("hits")
             rows = aggregate_matches(rows.drop("_words"), "tokens", self.lexicon, hits)
-        return rows.drop("_words").withColumns(
-            {
-                "n_tokens": F.array_size("tokens").cast("bigint"),
-                "n_hits": F.array_size("hits").cast("bigint"),
-                "score": F.when(F.array_size("hits") > 0, total("hits.valence")),
-            }
-        )
+        n_hits = F.array_size("hits").cast("bigint")
+        score = F.when(n_hits > 0, total("hits.valence"))
+        rows = rows.withColumn("_sums", F.struct(n_hits.alias("n_hits"), score.alias("score")))
+        cleaned = text.clean("spoken_words").alias("cleaned")
+        return rows.select("*", unpack_once("_sums"), cleaned).drop("_words", "_sums")
 
     def score_lines(self, dialogue: DataFrame) -> DataFrame:
         """``score`` for the dialogue rows that have a speaker and a text."""
@@ -100,7 +97,7 @@ class LexiconScorer:
 
     def hit_rows(self, dialogue: DataFrame) -> DataFrame:
         """One row per hit: ``word``, ``valence`` and the columns of its line but the text."""
-        long_words = text.words(text.clean("spoken_words"), text.MIN_TOKEN_LENGTH)
+        long_words = text.words("spoken_words", text.MIN_TOKEN_LENGTH)
         words = spoken_lines(dialogue).withColumn("word", F.explode(long_words))
         return self.join(words.drop("spoken_words").where(~self.is_stop_word("word")))
 

@@ -34,7 +34,7 @@ def speaker_totals(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
 
     One scan and one shuffle of partial sums. ``dialogue`` may be a stream.
     """
-    long_words = text.words(text.clean("spoken_words"), text.MIN_TOKEN_LENGTH)
+    long_words = text.words("spoken_words", text.MIN_TOKEN_LENGTH)
     words = spoken_lines(dialogue).select(
         "raw_char", F.posexplode_outer(long_words).alias("at", "word")
     )

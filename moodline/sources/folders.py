@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -90,13 +89,14 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset, and
     then gets a temporary folder.
     """
+    if named := spark.conf.get(_SHARED_FOLDER_SETTING, None):
+        return named.rstrip("/")
     context = spark.sparkContext
-    named = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="moodline-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -106,5 +106,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Evaluate a frame once into the shared folder, for steps that read it several times."""
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    file_system, location = _locate(spark, shared_folder(spark))
+    shared = file_system.makeQualified(location).toString()
+    # The context reads the setting only when it starts, and a session may have changed it since.
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{shared}/"):
+        spark.sparkContext.setCheckpointDir(shared)
     return frame.checkpoint()

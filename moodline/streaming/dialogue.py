@@ -10,8 +10,7 @@ from moodline.operators import speakers
 from moodline.operators.scoring import LexiconScorer, label_lines
 from moodline.plans.concurrency import write_all
 from moodline.plans.growing_corpus import GrowingCorpus
-from moodline.sources import folders
-from moodline.sources.sinks import persisted, read_if_present, write_parquet
+from moodline.sources.sinks import persisted, read_if_present
 from moodline.sources.transcripts import malformed_records, parse_records
 from moodline.streaming import micro_batches
 
@@ -64,30 +63,28 @@ def start_speaker_ranking(
     """
     counters = ("n_tokens", "n_hits", "valence_sum")
     totals = speakers.speaker_totals(dialogue, scorer).select("raw_char", *counters)
+    leaders = _leaders(folder)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        earlier = _leaders(changed.sparkSession, folder, batch_id - 1).select(changed.columns)
+        earlier = leaders.read(changed.sparkSession, before=batch_id).select(changed.columns)
         contenders = (
             speakers.most_talkative(changed, count)
             .unionByName(earlier)
             .groupBy("raw_char")
             .agg(*(F.max_by(counter, "n_tokens").alias(counter) for counter in counters))
         )
-        published = folders.version_folder(f"{folder}/leaders", batch_id)
-        write_parquet(speakers.leaderboard(contenders, count), published)
+        leaders.publish(speakers.leaderboard(contenders, count), batch_id)
 
     return micro_batches.start(totals, handle, folder, interval, output_mode="update")
 
 
-def _leaders(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    published = folders.version_folder(f"{folder}/leaders", batch_id)
-    return read_if_present(spark, _LEADERS_SCHEMA, published)
+def _leaders(folder: str) -> micro_batches.RunningResult:
+    return micro_batches.RunningResult(f"{folder}/leaders", _LEADERS_SCHEMA)
 
 
 def read_speaker_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The newest completely published ranking; empty before the first one."""
-    newest = folders.latest_version(spark, f"{folder}/leaders")
-    return speakers.ranking(_leaders(spark, folder, -1 if newest is None else newest))
+    return speakers.ranking(_leaders(folder).read(spark))
 
 
 def start_corpus_labelling(

@@ -1,12 +1,19 @@
-"""Starting a stream whose micro-batches are handled by batch code."""
+"""Streams whose micro-batches are handled by batch code."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moodline.sources import folders
+from moodline.sources.sinks import write_parquet
+
+_SLOTS = 10
+_BATCH_MARKER = "_batch-"
+
 
 def start(
     stream: DataFrame,
@@ -29,3 +36,32 @@ def start(
         .foreachBatch(handle)
         .start()
     )
+
+
+@dataclass(frozen=True)
+class RunningResult:
+    """A small table that each batch derives from the one before and publishes whole.
+
+    Batches take turns among a few folders. So readers never see a half-written table, a replayed
+    batch still finds its predecessor, and old versions do not pile up.
+    """
+
+    folder: str
+    schema: str
+
+    def publish(self, table: DataFrame, batch_id: int) -> None:
+        """Store the table as it stands after a batch."""
+        slot = f"{self.folder}/{batch_id % _SLOTS}"
+        write_parquet(table, slot)
+        folders.write_file(table.sparkSession, f"{slot}/{_BATCH_MARKER}{batch_id}")
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest published table, or the newest ``before`` a batch; empty if there is none."""
+        published = sorted(
+            (int(name.removeprefix(_BATCH_MARKER)), f"{self.folder}/{slot}")
+            for slot in folders.children(spark, self.folder)
+            for name in folders.children(spark, f"{self.folder}/{slot}")
+            if name.startswith(_BATCH_MARKER)
+        )
+        slots = [slot for batch_id, slot in published if before is None or batch_id < before]
+        return spark.read.schema(self.schema).parquet(*slots[-1:])

@@ -1,29 +1,21 @@
-"""Answering requests as they arrive, and counting the answers per hour.
-
-A copy of a request may come any time later, and no request is too late to count. So no watermark
-is safe, and ``dropDuplicates`` would keep every id in Spark's state for ever. Instead, each batch
-is checked against the stored results. Copies share their timestamps, so only the stored days that
-the batch touches need to be read.
-"""
+"""Answering requests as they arrive, and counting the answers per hour."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from moodline.functions.utc import utc_date, utc_hour
-from moodline.models.requests import answer, distinct_requests, is_answerable
+from moodline.models.requests import answer, is_answerable
 from moodline.models.sentiment import SentimentModel
 from moodline.plans.concurrency import in_parallel
-from moodline.sources import folders
-from moodline.sources.sinks import collect_bounded, persisted, read_if_present, replace_partitions
+from moodline.sources.sinks import persisted, read_if_present
 from moodline.streaming import micro_batches
+from moodline.streaming.request_log import RequestLog
 
 LATE_AFTER_SECONDS = 3600
 
@@ -39,46 +31,6 @@ _HOUR_KEY_SCHEMA = "hour_start timestamp, model_used string, predicted_label str
 _COUNTED_SCHEMA = f"request_id bigint, {_HOUR_KEY_SCHEMA}, is_late boolean"
 _HOURLY_SCHEMA = f"{_HOUR_KEY_SCHEMA}, n_requests bigint, n_late bigint"
 
-_MAX_DAYS_PER_BATCH = 100_000
-
-
-@dataclass(frozen=True)
-class _RequestTable:
-    """A table with at most one row per request, partitioned by ``day`` and ``batch``."""
-
-    folder: str
-    schema: str
-
-    def read_days(self, spark: SparkSession, days: list[str]) -> DataFrame:
-        """The rows of some days, without listing the files of any other."""
-        paths = [f"{self.folder}/day={day}" for day in days]
-        reader = spark.read.schema(f"{self.schema}, day string, batch bigint")
-        if present := [path for path in paths if folders.exists(spark, path)]:
-            reader = reader.option("basePath", self.folder)
-        return reader.parquet(*present)
-
-    def add(
-        self,
-        requests: DataFrame,
-        batch_id: int,
-        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> list[str]:
-        """Store what ``derive`` makes of the requests that are new, and return all their days.
-
-        A replayed batch ignores and then replaces the partitions of its first attempt.
-        """
-        touched = collect_bounded(requests.select("day").distinct(), _MAX_DAYS_PER_BATCH, "days")
-        days = [row.day for row in touched]
-        if days:
-            earlier = self.read_days(requests.sparkSession, days).where(F.col("batch") < batch_id)
-            new = distinct_requests(requests).join(earlier, "request_id", "left_anti")
-            # Ranges keep a day in few files, yet share a busy day out among tasks.
-            rows = derive(new.repartitionByRange("day", "request_id")).select(
-                *StructType.fromDDL(self.schema).names, "day", F.lit(batch_id).alias("batch")
-            )
-            replace_partitions(rows, self.folder, "day", "batch")
-        return days
-
 
 def start_answering(
     requests: DataFrame,
@@ -90,8 +42,8 @@ def start_answering(
 
     Requests without a text or a model name go to ``folder``/set_aside, also once each.
     """
-    answers = _RequestTable(f"{folder}/answers", _ANSWERS_SCHEMA)
-    set_aside = _RequestTable(f"{folder}/set_aside", _SET_ASIDE_SCHEMA)
+    answers = RequestLog(f"{folder}/answers", _ANSWERS_SCHEMA)
+    set_aside = RequestLog(f"{folder}/set_aside", _SET_ASIDE_SCHEMA)
     predict = partial(answer, models=models)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -118,10 +70,11 @@ def start_hourly_monitor(
 ) -> StreamingQuery:
     """Keep the requests per UTC hour of sending, model and predicted class in ``folder``/hourly.
 
-    ``n_late`` counts those that took over an hour to arrive. After each batch the days that it
-    touches are counted anew, which corrects past hours and makes a replay harmless.
+    ``n_late`` counts those that took over an hour to arrive. Each batch's new requests are added
+    to the hours in which they were sent, however long ago those are.
     """
-    counted = _RequestTable(f"{folder}/counted", _COUNTED_SCHEMA)
+    counted = RequestLog(f"{folder}/counted", _COUNTED_SCHEMA)
+    hourly = _hourly_counts(folder)
     delay_micros = F.unix_micros("received_at") - F.unix_micros("requested_at")
     countable = requests.where(is_answerable() & F.col("requested_at").isNotNull()).withColumns(
         {
@@ -133,17 +86,23 @@ def start_hourly_monitor(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            days = counted.add(batch, batch_id, partial(answer, models=models))
-        hourly = (
-            counted.read_days(batch.sparkSession, days)
-            .groupBy("day", *_HOUR_KEY)
-            .agg(F.count("*").alias("n_requests"), F.count_if("is_late").alias("n_late"))
+            new = counted.add(batch, batch_id, partial(answer, models=models))
+        additions = new.select(*_HOUR_KEY, F.lit(1), F.col("is_late").cast("int"))
+        corrected = (
+            hourly.read(batch.sparkSession, before=batch_id)
+            .union(additions)
+            .groupBy(*_HOUR_KEY)
+            .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late"))
         )
-        replace_partitions(hourly.repartition("day"), f"{folder}/hourly", "day")
+        hourly.publish(corrected, batch_id)
 
     return micro_batches.start(countable, handle, folder, interval)
 
 
+def _hourly_counts(folder: str) -> micro_batches.RunningResult:
+    return micro_batches.RunningResult(f"{folder}/hourly", _HOURLY_SCHEMA)
+
+
 def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly counts so far."""
-    return read_if_present(spark, _HOURLY_SCHEMA, f"{folder}/hourly")
+    return _hourly_counts(folder).read(spark)

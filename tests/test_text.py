@@ -14,7 +14,7 @@ from moodline.functions import annotations as annotate
 from moodline.functions import text
 from moodline.functions.arrays import occurrences
 from moodline.functions.sql_text import is_one_of, literal
-from moodline.models.stages import text_stages
+from moodline.models.stages import WordPieces, text_stages
 from moodline.sources.sinks import local_frame
 from tests import plain
 from tests.helpers import rows_of
@@ -56,7 +56,8 @@ def test_the_saved_stages_cut_like_the_expressions(spark, texts):
     frame = local_frame(spark, [(one,) for one in texts], "spoken_words string")
     staged = PipelineModel(text_stages(STOP_WORDS)).transform(frame)
     expression = text.remove_stop_words(text.word_list("spoken_words"), STOP_WORDS)
-    assert all(a == b for a, b in rows_of(staged.select("wo_stop_words", expression)))
+    cuts = WordPieces(STOP_WORDS).transform(staged).select("wo_stop_words", "pieces", expression)
+    assert all(a == b == c for a, b, c in rows_of(cuts))
 
 
 def test_null_texts_stay_null(spark):
