@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it, even inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def unpack_once(struct: Column | str) -> Column:
     """The fields of a costly struct as columns that can be filtered on without recomputing it.
 
@@ -27,31 +20,13 @@ def total(integers: Column | str) -> Column:
     return F.aggregate(integers, F.lit(0).cast("bigint"), lambda so_far, item: so_far + item)
 
 
-def occurrences(words: Column | str) -> Column:
-    """A generator of one (``word``, ``is_first``) row per element of an array.
-
-    ``is_first`` holds once per distinct word of the array, so that one aggregation can count both
-    occurrences and the rows that hold them, without a shuffle by row.
-    """
-
-    def flag_firsts(ordered: Column) -> Column:
-        return F.transform(
-            ordered,
-            lambda word, at: F.struct(
-                word.alias("word"), (~word.eqNullSafe(F.get(ordered, at - 1))).alias("is_first")
-            ),
-        )
-
-    return F.inline(bind(F.sort_array(words), flag_firsts))
-
-
-def start_offsets(segments: Column) -> Column:
-    """Where each non-empty string of an array starts when they are laid end to end, from 0.
+def start_offsets(pieces: Column) -> Column:
+    """Where each string of an array starts when they are joined by single spaces, from 0.
 
-    Numbering the characters within each segment and looking for the zeros is linear, whereas a
+    Numbering the characters within each piece and looking for the zeros is linear, whereas a
     running sum that appends to an array copies that array at every step.
     """
-    within = F.flatten(F.transform(segments, lambda part: F.sequence(F.lit(0), F.length(part) - 1)))
+    within = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.lit(0), F.length(piece))))
     return F.array_compact(F.transform(within, lambda number, at: F.when(number == 0, at)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodline.models.linear import LinearClassifier
 from moodline.models.stages import MeanWordVector, word2vec_features, word_table_encoder
 from moodline.models.word_vectors import WordVectors
+from moodline.sources.sinks import local_frame
 
 # The names under which the two model families are stored and asked for.
 WORD2VEC = "w2v"
@@ -50,15 +51,19 @@ class SentimentModel:
     ) -> SentimentModel:
         """Load the model called ``name`` from tables that hold several models."""
         classifier = LinearClassifier.from_table(model_classes.where(F.col("model_name") == name))
-        return cls(stored_features(model_vectors, name, stop_words), classifier)
+        features = stored_features(model_vectors, name, stop_words)
+        return cls(features, classifier)._prepared(model_vectors.sparkSession)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
         """Read what ``save`` wrote."""
-        return cls(
-            PipelineModel.load(f"{folder}/features"),
-            LinearClassifier.load(spark, f"{folder}/classifier"),
-        )
+        features = PipelineModel.load(f"{folder}/features")
+        return cls(features, LinearClassifier.load(spark, f"{folder}/classifier"))._prepared(spark)
+
+    def _prepared(self, spark: SparkSession) -> SentimentModel:
+        """Plan a prediction, which makes the stages read their files now and keep them."""
+        self.predict(local_frame(spark, [], "spoken_words string"))
+        return self
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write both parts below ``folder``, in place of earlier ones."""

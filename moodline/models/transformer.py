@@ -7,11 +7,12 @@ token, and its ``tokenizer.json``. Executors need ``onnxruntime`` and ``tokenize
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -54,39 +55,19 @@ class TransformerEncoder(StageWithFiles):
             raise ValueError(f"pooling must be one of {POOLINGS}, not {pooling!r}")
         self._set(maxTokens=max_tokens, batchTokens=batch_tokens, pooling=pooling)
         self.model_folder = model_folder
-        self._shipped: list[str] = []
-
-    def _ship(self, spark: SparkSession) -> list[str]:
-        """Have Spark deliver the model's files once per executor, and return their names there.
-
-        Spark keeps such files in one flat folder, so each model's files get names of their own.
-        """
-        if not self._shipped:
-            staging, prefix = folders.fresh_folder(spark, "encoder"), uuid.uuid4().hex
-            names = [f"{prefix}-{name}" for name in MODEL_FILES]
-            for source, name in zip(MODEL_FILES, names, strict=True):
-                folders.copy_file(spark, f"{self.model_folder}/{source}", f"{staging}/{name}")
-                spark.sparkContext.addFile(f"{staging}/{name}")
-            self._shipped = names
-        return self._shipped
+        self._encoders: dict[tuple, Callable[[Column], Column]] = {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        spark = dataset.sparkSession
-        for name in MODEL_FILES:
-            if not folders.exists(spark, f"{self.model_folder}/{name}"):
-                raise FileNotFoundError(f"the model folder {self.model_folder} has no {name}")
-        load = partial(
-            load_encoder,
-            *self._ship(spark),
-            max_tokens=self.getOrDefault(self.maxTokens),
-            batch_tokens=self.getOrDefault(self.batchTokens),
-            pooling=self.getOrDefault(self.pooling),
-        )
-        encode = predict_batch_udf(
-            load, return_type=ArrayType(DoubleType()), batch_size=_TEXTS_PER_CALL
-        )
+        # A Python worker keeps the network open for as long as the same function is used.
+        settings = tuple(map(self.getOrDefault, (self.maxTokens, self.batchTokens, self.pooling)))
+        if settings not in self._encoders:
+            self._encoders[settings] = predict_batch_udf(
+                partial(load_encoder, *_ship(dataset.sparkSession, self.model_folder), *settings),
+                return_type=ArrayType(DoubleType()),
+                batch_size=_TEXTS_PER_CALL,
+            )
         lowered = F.lower(F.coalesce("spoken_words", F.lit("")))
-        return dataset.withColumn("features", encode(lowered))
+        return dataset.withColumn("features", self._encoders[settings](lowered))
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
         for name in MODEL_FILES:
@@ -94,3 +75,17 @@ class TransformerEncoder(StageWithFiles):
 
     def load_files(self, spark: SparkSession, folder: str) -> None:
         self.model_folder = folder
+
+
+def _ship(spark: SparkSession, model_folder: str) -> list[str]:
+    """Have Spark deliver a model's files once per executor, and return their names there.
+
+    Spark keeps such files in one flat folder, so each model's files get names of their own.
+    """
+    staging, prefix = folders.fresh_folder(spark, "encoder"), uuid.uuid4().hex
+    for name in MODEL_FILES:
+        if not folders.exists(spark, f"{model_folder}/{name}"):
+            raise FileNotFoundError(f"the model folder {model_folder} has no {name}")
+        folders.copy_file(spark, f"{model_folder}/{name}", f"{staging}/{prefix}-{name}")
+        spark.sparkContext.addFile(f"{staging}/{prefix}-{name}")
+    return [f"{prefix}-{name}" for name in MODEL_FILES]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from moodline.functions.kernels import mean_vectors, to_lists, to_matrix
-from moodline.operators.word_join import aggregate_matches, join_words
+from moodline.operators.words import aggregate_matches, join_words
 
 # Every Python worker holds its own copy of a broadcast table.
 MAX_BROADCAST_BYTES = 256 << 20
@@ -115,10 +115,6 @@ class WordVectors:
     def _average_by_shuffle(self, rows: DataFrame, pieces: str) -> DataFrame:
         positions = (F.get("embedding", at) for at in range(self.shape.width))
         means = F.array(*(F.avg(F.coalesce(number, F.lit(0.0))) for number in positions))
-        return aggregate_matches(
-            rows,
-            pieces,
-            self.table.withColumnRenamed("token", "word"),
-            F.count("embedding").cast("int").alias("n_known"),
-            means.cast("array<double>").alias("features"),
-        )
+        aggregates = [F.count("embedding").cast("int").alias("n_known"), means.alias("features")]
+        table = self.table.withColumnRenamed("token", "word")
+        return aggregate_matches(rows, pieces, table, aggregates, table_is_small=False)

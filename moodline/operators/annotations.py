@@ -1,6 +1,7 @@
 """Tables of annotations, and plain vectors from an encoder's annotations.
 
-Everything here works within a row, so nothing is shuffled or sorted.
+An annotation is a stretch of a raw text. Its offsets count code points from 0 and include both
+ends. Everything here works within a row, so nothing is shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -9,38 +10,91 @@ import math
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.annotations import (
-    annotate_tokens,
-    assemble_document,
-    drop_stop_tokens,
-    normalise_tokens,
-)
-from moodline.functions.arrays import separate
+from moodline.functions.arrays import separate, start_offsets
+from moodline.functions.sql_text import is_one_of
+
+# The marks that are split off the edges of a word.
+EDGE_MARKS = ".,;:!?*-()\"'"
 
 SNIPPET_LENGTH = 30
 PREVIEW_ROWS = 20
 
+_LONG_TEXT_BYTES = 500
+
+
+def _spaced_texts(dialogue: DataFrame) -> DataFrame:
+    """The non-empty texts with all white space made spaces (``spaced``), and its ``pieces``.
+
+    A piece of a short text is placed by counting from the start of the text. That would be
+    quadratic in a long text, which therefore gets the ``starts`` of all its pieces at once.
+    """
+    spaced = F.regexp_replace("spoken_words", r"[\t\n\x0B\f\r]", " ")
+    is_long = F.octet_length("spaced") > _LONG_TEXT_BYTES
+    return (
+        dialogue.where(F.col("spoken_words") != "")
+        .withColumn("spaced", spaced)
+        .withColumn("pieces", F.split("spaced", " "))
+        .withColumn("starts", F.when(is_long, start_offsets(F.col("pieces"))))
+    )
+
+
+def _piece_start(number: Column) -> Column:
+    counted = F.length(F.call_function("substring_index", "spaced", F.lit(" "), number)) + 1
+    return F.when(number == 0, 0).otherwise(F.coalesce(F.get("starts", number), counted))
+
+
+def _annotation(kind: str, begin_at: Column, covered_text: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"), begin_at.alias("begin_at"), covered_text.alias("covered_text")
+    )
+
 
 def annotation_rows(dialogue: DataFrame) -> DataFrame:
-    """One row for the 'document' of every non-empty raw text and one for each 'token' in it."""
-    text = F.col("spoken_words")
-    annotations = F.concat(assemble_document(text), annotate_tokens(text))
-    return dialogue.where(text != "").select("line_id", F.inline(annotations))
-
-
-def clean_token_rows(dialogue: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """One row per word, reduced to its letters, that is no stop word, with its place in the text."""
-    text = F.col("spoken_words")
-    survivors = drop_stop_tokens(normalise_tokens(annotate_tokens(text)), stop_words)
-    rows = dialogue.where(text != "").select("line_id", F.posexplode(survivors).alias("at", "token"))
-    return rows.select(
-        "line_id",
-        (F.col("at") + 1).alias("token_no"),
-        F.col("token.covered_text").alias("clean_token"),
-        "token.begin_at",
+    """One row for the 'document' of every non-empty raw text and one for each 'token' in it.
+
+    Tokens keep their case. The marks before and after a word are tokens of their own.
+    """
+    number, start, piece, rest, word = map(F.col, ("number", "start", "piece", "rest", "word"))
+    n_leading, n_trailing = F.length(piece) - F.length(rest), F.length(rest) - F.length(word)
+    annotations = F.array(
+        _annotation("document", F.lit(0), F.when(number == 0, F.col("spoken_words"))),
+        _annotation("token", start, F.left(piece, n_leading)),
+        _annotation("token", start + n_leading, word),
+        _annotation("token", start + n_leading + F.length(word), F.right(rest, n_trailing)),
+    )
+    return (
+        _spaced_texts(dialogue)
+        .select("*", F.posexplode_outer("pieces").alias("number", "piece"))
+        .withColumns({"start": _piece_start(number), "rest": F.ltrim(piece, F.lit(EDGE_MARKS))})
+        .withColumn("word", F.rtrim(rest, F.lit(EDGE_MARKS)))
+        .select("line_id", F.inline(annotations))
+        .where(F.col("covered_text") != "")
+        .withColumn("end_at", F.col("begin_at") + F.length("covered_text") - 1)
+        .select("line_id", "kind", "begin_at", "end_at", "covered_text")
+    )
+
+
+def clean_token_rows(dialogue: DataFrame, stop_words: Iterable[str] = ()) -> DataFrame:
+    """One row per word, normalised to its letters, with the offset of the first of them.
+
+    Words without letters are dropped, and so are stop words, whatever their case.
+    """
+    survives = f"token != '' AND NOT {is_one_of('lower(token)', stop_words)}"
+    survivors = F.array_compact(F.expr(f"transform(tokens, (token, n) -> if({survives}, n, NULL))"))
+    number, first_letter = F.col("number"), F.substring("clean_token", 1, 1)
+    begin_at = _piece_start(number) + F.position(first_letter, F.get("pieces", number)) - 1
+    return (
+        _spaced_texts(dialogue)
+        .withColumn("tokens", F.split(F.regexp_replace("spaced", r"[^ \p{L}]+", ""), " "))
+        .withColumn("survivors", survivors)
+        .select("*", F.posexplode_outer("survivors").alias("at", "number"))
+        .where(number.isNotNull())
+        .withColumn("clean_token", F.get("tokens", number))
+        .withColumns({"token_no": F.col("at") + 1, "begin_at": begin_at})
+        .select("line_id", "token_no", "clean_token", "begin_at")
     )
 
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text
@@ -50,15 +50,19 @@ def speaker_vocabulary_sizes(
     The default has a standard error near 1%. These sketches stay sparse, and all but exact, for
     the many speakers who say little; ``approx_count_distinct`` would give each a full array.
     """
-    words = scorer.score_lines(dialogue).select(
-        "raw_char", F.inline(F.arrays_zip("tokens", "hits"))
-    )
-    return words.groupBy("raw_char").agg(
-        F.count("*").alias("n_tokens"),
-        *(
-            F.hll_sketch_estimate(F.hll_sketch_agg(column, log_registers)).alias(name)
-            for name, column in (("n_words", "tokens"), ("n_sentiment_words", "hits.word"))
-        ),
+
+    def distinct(words: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(words, log_registers))
+
+    word = F.col("word")
+    return (
+        scorer.token_valences(dialogue)
+        .groupBy("raw_char")
+        .agg(
+            F.count("*").alias("n_tokens"),
+            distinct(word).alias("n_words"),
+            distinct(F.when(F.col("valence").isNotNull(), word)).alias("n_sentiment_words"),
+        )
     )
 
 

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text
-from moodline.functions.arrays import occurrences
 from moodline.operators.dialogue import spoken_lines
 from moodline.operators.scoring import LexiconScorer
-from moodline.operators.word_join import join_words
+from moodline.operators.words import join_words, occurrences
 
 
 def entry_usage(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Hits, lines, speakers and contributed valence of every entry; zeros for dead entries."""
     used = (
-        scorer.score_lines(dialogue)
-        .select("raw_char", occurrences("hits.word"))
+        occurrences(scorer.score_lines(dialogue), "hits.word", "raw_char")
         .groupBy("word")
         .agg(
             F.count("*").alias("n_hits"),
@@ -32,8 +30,7 @@ def gap_words(dialogue: DataFrame, scorer: LexiconScorer, min_count: int = 5) ->
     """Recurring tokens that the lexicon lacks, with the mean score of the lines that hold them."""
     line_score = F.when(F.col("is_first"), F.col("score"))
     recurring = (
-        scorer.score_lines(dialogue)
-        .select("score", occurrences("tokens"))
+        occurrences(scorer.score_lines(dialogue), "tokens", "score")
         .groupBy("word")
         .agg(
             F.count("*").alias("n_occurrences"),

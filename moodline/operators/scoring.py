@@ -19,45 +19,56 @@ from moodline.functions.arrays import total, unpack_once
 from moodline.functions.labels import STRICT, Thresholds, three_class
 from moodline.functions.sql_text import is_one_of
 from moodline.operators.dialogue import name_speakers, spoken_lines
-from moodline.operators.word_join import aggregate_matches, join_words
+from moodline.operators.words import aggregate_matches, join_words
 
-MAX_SMALL_ENTRIES = 20_000
-MAX_SMALL_CHARACTERS = 1_000_000
+MAX_INLINE_ENTRIES = 20_000
+MAX_INLINE_CHARACTERS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+
+_HASH_TABLE_BYTES_PER_ENTRY = 80
 
 
 class LexiconScorer:
     """A lexicon (``word``, ``valence``; no word twice) and the stop list it is used with.
 
-    The lexicon's size is checked once. A small one goes to every task, so lines are scored where
-    they are read, without a shuffle. A larger one is joined by shuffling, with the same results.
-    The stop list defaults to MLlib's English one.
+    The lexicon is measured once, and its size picks one of three ways to the same results. A usual
+    one is written into the plan, so lines are scored where they are read. A larger one is
+    broadcast, and one too large for that is joined by shuffling. The stop list defaults to MLlib's
+    English one.
     """
 
     def __init__(
         self,
         lexicon: DataFrame,
         stop_words: Iterable[str] | None = None,
-        max_small_entries: int = MAX_SMALL_ENTRIES,
+        max_inline_entries: int = MAX_INLINE_ENTRIES,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> None:
+        if stop_words is None:
+            stop_words = text.english_stop_words()
         self.lexicon = lexicon.select("word", "valence")
-        self.stop_words = sorted(set(text.english_stop_words() if stop_words is None else stop_words))
-        self._max_small_entries = max_small_entries
+        self.stop_words = sorted(set(stop_words))
+        self._max_inline_entries = max_inline_entries
+        self._max_broadcast_bytes = max_broadcast_bytes
 
     @cached_property
-    def _small_lexicon(self) -> dict[str, int] | None:
-        entries = self.lexicon.take(self._max_small_entries + 1)
+    def _inline_valences(self) -> dict[str, int] | None:
+        entries = self.lexicon.take(self._max_inline_entries + 1)
         characters = sum(len(word) for word, _ in entries)
-        if len(entries) > self._max_small_entries or characters > MAX_SMALL_CHARACTERS:
+        if len(entries) > self._max_inline_entries or characters > MAX_INLINE_CHARACTERS:
             return None
         valences = dict(sorted(entries))
         if len(valences) < len(entries):
             raise ValueError("the lexicon lists a word twice")
         return valences
 
-    @property
+    @cached_property
     def is_small(self) -> bool:
-        """Whether the lexicon is within the bounds for sending it to every task."""
-        return self._small_lexicon is not None
+        """Whether the lexicon may be sent to every executor."""
+        if self._inline_valences is not None:
+            return True
+        size = F.sum(F.octet_length("word") + _HASH_TABLE_BYTES_PER_ENTRY)
+        return self.lexicon.agg(size).first()[0] <= self._max_broadcast_bytes
 
     def is_stop_word(self, column: str) -> Column:
         """Whether the named column holds a stop word."""
@@ -79,12 +90,13 @@ class LexiconScorer:
             .withColumn("tokens", F.expr(f"filter(_words, w -> {is_token})"))
             .withColumn("n_tokens", F.array_size("tokens").cast("bigint"))
         )
-        if self.is_small:
+        if self._inline_valences is not None:
             rows = rows.withColumn("hits", self._hits_among("_words"))
         else:
             hit = F.when(F.col("valence").isNotNull(), F.struct("word", "valence"))
-            hits = F.collect_list(hit).alias("hits")
-            rows = aggregate_matches(rows.drop("_words"), "tokens", self.lexicon, hits)
+            hits = [F.collect_list(hit).alias("hits")]
+            rows = rows.drop("_words")
+            rows = aggregate_matches(rows, "tokens", self.lexicon, hits, self.is_small)
         n_hits = F.array_size("hits").cast("bigint")
         score = F.when(n_hits > 0, total("hits.valence"))
         rows = rows.withColumn("_sums", F.struct(n_hits.alias("n_hits"), score.alias("score")))
@@ -95,19 +107,23 @@ class LexiconScorer:
         """``score`` for the dialogue rows that have a speaker and a text."""
         return self.score(spoken_lines(dialogue))
 
-    def hit_rows(self, dialogue: DataFrame) -> DataFrame:
-        """One row per hit: ``word``, ``valence`` and the columns of its line but the text."""
+    def token_valences(self, dialogue: DataFrame) -> DataFrame:
+        """One row per token: ``word``, ``valence`` or null, and its line's columns but the text."""
         long_words = text.words("spoken_words", text.MIN_TOKEN_LENGTH)
         words = spoken_lines(dialogue).withColumn("word", F.explode(long_words))
-        return self.join(words.drop("spoken_words").where(~self.is_stop_word("word")))
+        return self.join(words.drop("spoken_words").where(~self.is_stop_word("word")), "left")
+
+    def hit_rows(self, dialogue: DataFrame) -> DataFrame:
+        """The ``token_valences`` that are hits."""
+        return self.token_valences(dialogue).where(F.col("valence").isNotNull())
 
     def _hits_among(self, words: str) -> Column:
         """Look words up in one hash set per valence; a map literal would be searched linearly."""
         stop_words = set(self.stop_words)
-        matchable = [word for word in self._small_lexicon if word not in stop_words]
+        matchable = [word for word in self._inline_valences if word not in stop_words]
         groups = defaultdict(list)
         for word in matchable:
-            groups[self._small_lexicon[word]].append(word)
+            groups[self._inline_valences[word]].append(word)
         commonest, *others = sorted(groups, key=lambda valence: -len(groups[valence])) or [0]
         choices = [f"if({is_one_of('w', groups[other])}, {other}, NULL)" for other in others]
         valence = f"coalesce({', '.join([*choices, str(commonest)])})"

@@ -1,4 +1,4 @@
-"""Joining words to a table of words, whatever the table's size and the words' skew."""
+"""Counting words, and joining them to a table whatever its size and their skew."""
 
 from __future__ import annotations
 
@@ -10,6 +10,22 @@ from moodline.sources.folders import checkpoint
 SALTS = 16
 
 
+def occurrences(rows: DataFrame, words: str, *kept: str) -> DataFrame:
+    """One row per element of the array ``words``: ``word``, ``is_first`` and the ``kept`` columns.
+
+    ``is_first`` holds once per distinct word of an array, so that one aggregation can count both
+    occurrences and the rows that hold them, without a shuffle by row.
+    """
+    is_first = ~F.col("word").eqNullSafe(F.get("ordered", F.col("at") - 1))
+    # A plain explode of a column makes Catalyst add a size filter that computes the column again.
+    return (
+        rows.select(*kept, F.sort_array(words).alias("ordered"))
+        .select("*", F.posexplode_outer("ordered").alias("at", "word"))
+        .where(F.col("at").isNotNull())
+        .select(*kept, "word", is_first.alias("is_first"))
+    )
+
+
 def join_words(rows: DataFrame, table: DataFrame, how: str, table_is_small: bool) -> DataFrame:
     """Join on ``word``, where one word may fill a large share of ``rows``.
 
@@ -25,11 +41,11 @@ def join_words(rows: DataFrame, table: DataFrame, how: str, table_is_small: bool
 
 
 def aggregate_matches(
-    rows: DataFrame, words: str, table: DataFrame, *aggregates: Column
+    rows: DataFrame, words: str, table: DataFrame, aggregates: list[Column], table_is_small: bool
 ) -> DataFrame:
-    """Add aggregates over the table rows that match each row's array of ``words``, by shuffling.
+    """Add aggregates over the table rows that match each row's array of ``words``, by a join.
 
-    This is the way for tables too large to send to every task. The aggregates see one row per
+    This is the way for tables too large to consult within a row. The aggregates see one row per
     word occurrence, with nulls where the table lacks the word, and one row of nulls for an empty
     array. A row's own columns travel with its first word only, so a long text is shuffled once.
     """
@@ -41,7 +57,7 @@ def aggregate_matches(
     is_carrier = F.coalesce("_at", F.lit(0)) == 0
     exploded = exploded.withColumn("_row", F.when(is_carrier, F.col("_row")))
     regrouped = (
-        join_words(exploded, table, "left", table_is_small=False)
+        join_words(exploded, table, "left", table_is_small)
         .groupBy("_id")
         .agg(F.first("_row", ignorenulls=True).alias("_row"), *aggregates)
     )

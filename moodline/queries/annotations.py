@@ -47,17 +47,27 @@ FROM stretches WHERE covered_text <> ''
 """
 
 
+def normalised_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words reduced to their letters, stop words included, each with its place."""
+    return annotations.clean_token_rows(Inputs(spark, data_dir).dialogue)
+
+
+NORMALISED_TOKENS_SQL = rf"""
+SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY start)::INTEGER AS token_no,
+       clean_token, (start + length(regexp_extract(piece, '^\P{{L}}*')))::INTEGER AS begin_at
+FROM (SELECT *, regexp_replace(piece, '\P{{L}}', '', 'g') AS clean_token FROM {_PLACED_PIECES})
+WHERE clean_token <> ''
+"""
+
+
 def clean_token_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens reduced to their letters and without stop words, each with its place."""
     inputs = Inputs(spark, data_dir)
     return annotations.clean_token_rows(inputs.dialogue, inputs.stop_words)
 
 
-CLEAN_TOKENS_SQL = rf"""
-SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY start)::INTEGER AS token_no,
-       clean_token, (start + length(regexp_extract(piece, '^\P{{L}}*')))::INTEGER AS begin_at
-FROM (SELECT *, regexp_replace(piece, '\P{{L}}', '', 'g') AS clean_token FROM {_PLACED_PIECES})
-WHERE clean_token <> '' AND lower(clean_token) NOT IN (SELECT word FROM stop_words)
+CLEAN_TOKENS_SQL = f"""
+{NORMALISED_TOKENS_SQL} AND lower(clean_token) NOT IN (SELECT word FROM stop_words)
 """
 
 
@@ -75,3 +85,14 @@ SELECT encoded_id, left(spoken_words, 30) AS description, sent_multi,
        sentence_embeddings[4].embeddings::DOUBLE[] AS finished_4
 FROM encoded_lines
 """
+
+
+def embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snippet, label and first vector of the 20 earliest encoded lines, to look at."""
+    return annotations.preview(finished_embeddings(spark, data_dir).orderBy("encoded_id"))
+
+
+EMBEDDING_PREVIEW_SQL = f"""
+SELECT description, sent_multi, finished_1 FROM ({FINISHED_EMBEDDINGS_SQL})
+ORDER BY encoded_id LIMIT 20
+"""

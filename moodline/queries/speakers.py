@@ -9,6 +9,8 @@ from moodline.operators.dialogue import token_rows
 from moodline.plans.analysis import rank_speakers
 from moodline.queries import sql_parts as sql
 from moodline.queries.inputs import Inputs
+from moodline.sources.folders import fresh_folder
+from moodline.sources.sinks import write_parquet
 
 
 def speaker_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,12 @@ FROM {sql.TOP_SPEAKERS} WHERE n_hits > 0
 """
 
 
+def ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking written as a single file, for a charting tool, and read back."""
+    ranking = speaker_sentiment_ranking(spark, data_dir)
+    return write_parquet(ranking, fresh_folder(spark, "ranking"), single_file=True)
+
+
 def lines_per_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every speaker's number of lines, most talkative first."""
     return speakers.lines_per_speaker(Inputs(spark, data_dir).read("dialogue"))

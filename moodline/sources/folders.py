@@ -22,12 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -59,11 +57,6 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the job that wrote a folder got to its end."""
-    return exists(spark, f"{folder}/{_COMPLETION_MARKER}")
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare a folder finished, as Spark does for the folders it writes."""
     write_file(spark, f"{folder}/{_COMPLETION_MARKER}")
@@ -76,11 +69,8 @@ def version_folder(folder: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, folder: str) -> int | None:
     """The highest complete version in a folder. Half-written versions are passed over."""
-    versions = [int(name) for name in children(spark, folder) if name.isdigit()]
-    for version in sorted(versions, reverse=True):
-        if is_complete(spark, version_folder(folder, version)):
-            return version
-    return None
+    markers = matching(spark, f"{folder}/[0-9]*/{_COMPLETION_MARKER}")
+    return max((int(marker.split("/")[-2]) for marker in markers), default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:

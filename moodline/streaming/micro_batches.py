@@ -12,7 +12,7 @@ from moodline.sources import folders
 from moodline.sources.sinks import write_parquet
 
 _SLOTS = 10
-_BATCH_MARKER = "_batch-"
+_BATCH_MARKER = "/_batch-"
 
 
 def start(
@@ -53,15 +53,12 @@ class RunningResult:
         """Store the table as it stands after a batch."""
         slot = f"{self.folder}/{batch_id % _SLOTS}"
         write_parquet(table, slot)
-        folders.write_file(table.sparkSession, f"{slot}/{_BATCH_MARKER}{batch_id}")
+        folders.write_file(table.sparkSession, f"{slot}{_BATCH_MARKER}{batch_id}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest published table, or the newest ``before`` a batch; empty if there is none."""
-        published = sorted(
-            (int(name.removeprefix(_BATCH_MARKER)), f"{self.folder}/{slot}")
-            for slot in folders.children(spark, self.folder)
-            for name in folders.children(spark, f"{self.folder}/{slot}")
-            if name.startswith(_BATCH_MARKER)
-        )
+        markers = folders.matching(spark, f"{self.folder}/*{_BATCH_MARKER}*")
+        places = (marker.rsplit(_BATCH_MARKER, 1) for marker in markers)
+        published = sorted((int(batch_id), slot) for slot, batch_id in places)
         slots = [slot for batch_id, slot in published if before is None or batch_id < before]
         return spark.read.schema(self.schema).parquet(*slots[-1:])

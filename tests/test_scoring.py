@@ -111,11 +111,20 @@ def test_doubling_the_dialogue_doubles_sums_and_keeps_means(spark, odd):
     ],
 )
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_results(odd, operator):
-    shuffled = LexiconScorer(odd.scorer.lexicon, odd.stop_words, max_small_entries=3)
+    bounds = {"max_inline_entries": 3, "max_broadcast_bytes": 100}
+    shuffled = LexiconScorer(odd.scorer.lexicon, odd.stop_words, **bounds)
     assert odd.scorer.is_small and not shuffled.is_small
     assert_rows(operator(odd.dialogue, shuffled), operator(odd.dialogue, odd.scorer))
 
 
+def test_a_lexicon_too_large_for_the_plan_is_broadcast(spark, odd):
+    unused = spark.range(scoring.MAX_INLINE_ENTRIES).selectExpr("'unused' || id", "1")
+    scorer = LexiconScorer(odd.scorer.lexicon.union(unused), odd.stop_words)
+    assert scorer.is_small
+    expected = corpus.text_totals(odd.dialogue, odd.scorer)
+    assert_rows(corpus.text_totals(odd.dialogue, scorer), expected)
+
+
 def test_an_empty_lexicon_scores_nothing(spark, sketch):
     scorer = LexiconScorer(local_frame(spark, [], LEXICON_SCHEMA), stop_words=[])
     assert rows_of(scoring.completeness(sketch, scorer)) == [(12, 1, 1, 10, 8, 0, 0)]

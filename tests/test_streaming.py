@@ -59,11 +59,10 @@ def test_line_scores_and_quarantine(spark, odd, feed, folder):
     assert_rows(quarantined, [(9,), (10,), (11,), (12,), (13,)])
 
 
-@pytest.mark.parametrize(("count", "max_small_entries"), [(2, 1000), (30, 3)])
-def test_the_ranking_is_current_after_every_batch(
-    spark, odd, feed, folder, count, max_small_entries
-):
-    scorer = LexiconScorer(odd.scorer.lexicon, odd.stop_words, max_small_entries)
+@pytest.mark.parametrize(("count", "bound"), [(2, 1000), (30, 3)], ids=["broadcast", "shuffled"])
+def test_the_ranking_is_current_after_every_batch(spark, odd, feed, folder, count, bound):
+    bounds = {"max_inline_entries": bound, "max_broadcast_bytes": bound}
+    scorer = LexiconScorer(odd.scorer.lexicon, odd.stop_words, **bounds)
     assert dialogue.read_speaker_ranking(spark, folder).isEmpty()
     for so_far in feed(
         "dialogue", lambda lines: dialogue.start_speaker_ranking(lines, scorer, folder, count)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
+from itertools import count
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from moodline.functions import annotations as annotate
 from moodline.functions import text
-from moodline.functions.arrays import occurrences
 from moodline.functions.sql_text import is_one_of, literal
 from moodline.models.stages import WordPieces, text_stages
+from moodline.operators.annotations import annotation_rows, clean_token_rows
+from moodline.operators.words import occurrences
 from moodline.sources.sinks import local_frame
 from tests import plain
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
 from tests.odd_tables import STOP_WORDS, TEXTS
 
 ALPHABET = [*"abI7'_\"():;,.!?-*\\$’é́Б🙂𝒜  ", *plain.SPACES, "  ", "the", "The"]
@@ -69,40 +72,58 @@ def test_an_empty_stop_list_removes_nothing(spark):
     assert evaluate(spark, ["The end"], text.tokens("spoken_words", []))[0][1] == ["the", "end"]
 
 
+def numbered(spark, texts):
+    """The texts as dialogue, and as a last, long line all of them in a row."""
+    lines = list(enumerate([*texts, "".join(texts) * 3]))
+    return lines, local_frame(spark, lines, "line_id bigint, spoken_words string")
+
+
 def placed_pieces(written):
     return [(match.start(), match.group()) for match in re.finditer(f"[^{plain.SPACES}]+", written)]
 
 
 @given(many_texts)
 @example(TEXTS)
-def test_tokens_lie_where_their_offsets_say(spark, texts):
-    for written, tokens in evaluate(spark, texts, annotate.annotate_tokens(F.col("spoken_words"))):
-        expected = []
-        for _, piece in placed_pieces(written):
-            body = piece.strip(EDGE_MARKS)
-            expected += filter(None, piece.partition(body)) if body else [piece]
-        assert [token["covered_text"] for token in tokens] == expected
-        assert [written[token["begin_at"] : token["end_at"] + 1] for token in tokens] == expected
-        assert all(a["end_at"] < b["begin_at"] for a, b in zip(tokens, tokens[1:], strict=False))
+def test_annotations_lie_where_their_offsets_say(spark, texts):
+    lines, dialogue = numbered(spark, texts)
+    expected = [(n, "document", 0, len(written) - 1, written) for n, written in lines if written]
+    for line_id, written in lines:
+        for start, piece in placed_pieces(written):
+            word = piece.strip(EDGE_MARKS)
+            for token in filter(None, piece.partition(word or piece)):
+                expected.append((line_id, "token", start, start + len(token) - 1, token))
+                start += len(token)
+    assert_rows(annotation_rows(dialogue), expected)
 
 
 @given(many_texts)
 @example(TEXTS)
 def test_clean_tokens_begin_at_their_first_letter(spark, texts):
-    normalised = annotate.normalise_tokens(annotate.annotate_tokens(F.col("spoken_words")))
-    for written, tokens in evaluate(spark, texts, annotate.drop_stop_tokens(normalised, STOP_WORDS)):
-        expected = []
+    lines, dialogue = numbered(spark, texts)
+    expected = []
+    for line_id, written in lines:
+        numbers = count(1)
         for start, piece in placed_pieces(written):
             letters = "".join(filter(str.isalpha, piece))
             if letters and letters.lower() not in STOP_WORDS:
-                expected.append((start + piece.index(letters[0]), letters))
-        assert [(token["begin_at"], token["covered_text"]) for token in tokens] == expected
+                expected.append((line_id, next(numbers), letters, start + piece.index(letters[0])))
+    assert_rows(clean_token_rows(dialogue, STOP_WORDS), expected)
+
+
+@pytest.mark.parametrize("annotate", [annotation_rows, clean_token_rows])
+def test_annotating_a_book_takes_linear_time(spark, annotate):
+    book = local_frame(spark, [(1, "wörd " * 300_000)], "line_id bigint, spoken_words string")
+    started = time.monotonic()
+    assert annotate(book).agg(F.max("begin_at")).first()[0] == 5 * 299_999
+    # This takes about a second; counting from the start for every word would take many minutes.
+    assert time.monotonic() - started < 60
 
 
 def test_occurrences_flag_each_distinct_word_once(spark):
-    rows = evaluate(spark, ["b a b  a b  c"], occurrences(F.split("spoken_words", " ")))
-    assert Counter(word for _, word, _ in rows) == {"a": 2, "b": 3, "c": 1, "": 2}
-    assert sorted(word for _, word, is_first in rows if is_first) == ["", "a", "b", "c"]
+    arrays = [(["b", "a", "b", "", "a", "b", "", "c"],), ([],), (None,)]
+    rows = rows_of(occurrences(local_frame(spark, arrays, "words array<string>"), "words"))
+    assert Counter(word for word, _ in rows) == {"a": 2, "b": 3, "c": 1, "": 2}
+    assert sorted(word for word, is_first in rows if is_first) == ["", "a", "b", "c"]
 
 
 def test_sql_literals_survive_any_characters(spark):
