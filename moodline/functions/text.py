@@ -1,7 +1,6 @@
 """Cleaning a text and cutting it into words.
 
-In Spark's regular expressions ``\\s`` is exactly the ASCII white space, so no-break spaces and
-other Unicode separators stay inside words.
+White space means ASCII white space: no-break spaces and other Unicode separators stay inside words.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 # The punctuation marks that cleaning turns into spaces.
 PUNCTUATION = '_"():;,.!?-'
-WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_TOKEN_LENGTH = 3
 
 # Spelled out, a character class is one bit-set lookup; with \s in it, it is a chain of tests.

@@ -50,7 +50,7 @@ class Regression:
 
 
 DEFAULT_REGRESSION = Regression()
-FULLY_CONVERGED = Regression(tolerance=1e-12)
+FULLY_CONVERGED = Regression(tolerance=1e-10)
 
 
 @dataclass(frozen=True, eq=False)

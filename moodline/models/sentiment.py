@@ -26,7 +26,9 @@ def stored_vectors(model_vectors: DataFrame, name: str) -> WordVectors:
     return WordVectors.measure(model_vectors.where(F.col("model_name") == name))
 
 
-def stored_features(model_vectors: DataFrame, name: str, stop_words: Iterable[str]) -> PipelineModel:
+def stored_features(
+    model_vectors: DataFrame, name: str, stop_words: Iterable[str]
+) -> PipelineModel:
     """The feature stages of a model family over its stored vectors."""
     vectors = stored_vectors(model_vectors, name)
     if name == WORD2VEC:

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.draws import SEED, TRAIN, fold_no, split_name
@@ -138,8 +138,14 @@ def search_l2_strength(
         for strength in strengths
         for fold in range(1, folds + 1)
     }
-    held_out = _held_out_probabilities(rows, target, strengths, in_parallel(spark, fits))
-    held_out = write_parquet(held_out.select(key, "fold_no", "p_true"), f"{folder}/held_out")
+    classifiers = in_parallel(spark, fits)
+
+    def judge(fold: int) -> DataFrame:
+        p_true = _true_class_probabilities((classifiers[l2, fold] for l2 in strengths), target)
+        return rows.where(F.col("fold_no") == fold).select(key, "fold_no", p_true.alias("p_true"))
+
+    judged = reduce(DataFrame.unionByName, map(judge, range(1, folds + 1)))
+    held_out = write_parquet(judged, f"{folder}/held_out")
 
     losses = _mean_log_losses(held_out, len(strengths))
     best = min(range(len(strengths)), key=lambda at: (losses[at], -strengths[at]))
@@ -158,18 +164,13 @@ def search_l2_strength(
     )
 
 
-def _held_out_probabilities(
-    rows: DataFrame,
-    target: Target,
-    strengths: Sequence[float],
-    classifiers: Mapping[tuple[float, int], LinearClassifier],
-) -> DataFrame:
-    """Add ``p_true``, an array with an entry per strength, in one pass over the rows."""
-    per_strength = {strength: [] for strength in strengths}
-    for (strength, fold), classifier in classifiers.items():
-        own = F.get(classifier.probabilities("features"), classifier.class_index(target.column))
-        per_strength[strength].append(F.when(F.col("fold_no") == fold, own))
-    return rows.withColumn("p_true", F.array(*(F.coalesce(*p) for p in per_strength.values())))
+def _true_class_probabilities(classifiers: Iterable[LinearClassifier], target: Target) -> Column:
+    """An array of the probability that each classifier gives to a row's own label."""
+    chances = (
+        F.get(classifier.probabilities("features"), classifier.class_index(target.column))
+        for classifier in classifiers
+    )
+    return F.array(*chances)
 
 
 def _mean_log_losses(held_out: DataFrame, n_candidates: int) -> list[float]:

@@ -75,7 +75,8 @@ WITH vectors AS (
 ), nearest AS (
     SELECT word, valence, other.token AS neighbour,
            list_cosine_similarity(own.vector, other.vector) AS similarity
-    FROM lexicon JOIN vectors AS own ON own.token = word JOIN vectors AS other ON other.token <> word
+    FROM lexicon JOIN vectors AS own ON own.token = word
+    JOIN vectors AS other ON other.token <> word
 )
 SELECT nearest.word,
        row_number() OVER (
@@ -118,7 +119,9 @@ ENCODER_SENTENCE_VECTORS_SQL = _mean_vectors_sql(
 )
 
 
-def transformer_sentence_vectors(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
+def transformer_sentence_vectors(
+    spark: SparkSession, data_dir: str, model_folder: str
+) -> DataFrame:
     """One case-insensitive vector per labelled text, from the transformer in ``model_folder``."""
     texts = Inputs(spark, data_dir).spread("labelled_lines")
     return TransformerEncoder(model_folder).transform(texts).select("sentence_id", "features")

@@ -87,7 +87,8 @@ WITH {sql.SCORING}, signs AS (
     SELECT raw_char, count(*) FILTER (valence > 0) AS above, count(*) FILTER (valence < 0) AS below
     FROM hits GROUP BY raw_char
 )
-SELECT raw_char, n_tokens, n_hits, coalesce(above, 0) AS n_positive, coalesce(below, 0) AS n_negative,
+SELECT raw_char, n_tokens, n_hits,
+       coalesce(above, 0) AS n_positive, coalesce(below, 0) AS n_negative,
        n_hits / nullif(n_tokens, 0) AS coverage, valence_sum / nullif(n_hits, 0) AS mean_valence
 FROM speakers LEFT JOIN signs USING (raw_char)
 """

@@ -136,7 +136,9 @@ LISTED_ENTRIES = r"""(
            regexp_extract(line_text, '-?[0-5]$')::INTEGER AS valence
     FROM lexicon_lines WHERE regexp_full_match(line_text, '[^,\t]+[,\t]-?[0-5]')
 )"""
-NEW_EDITION = f"(SELECT word, arg_min(valence, line_no) AS valence FROM {LISTED_ENTRIES} GROUP BY 1)"
+NEW_EDITION = f"""(
+    SELECT word, arg_min(valence, line_no) AS valence FROM {LISTED_ENTRIES} GROUP BY word
+)"""
 
 _CSV_FIELD = '(?:"((?:[^"]|"")*)"|([^,"]*))'
 PARSED_RECORDS = f"""(

@@ -86,11 +86,12 @@ def sketch(spark):
         (11, "Ada", "bad day."),
         (12, "Bo", "?!"),
     ]
-    return local_frame(spark, rows, "line_id bigint, raw_character_text string, spoken_words string")
+    schema = "line_id bigint, raw_character_text string, spoken_words string"
+    return local_frame(spark, rows, schema)
 
 
 @pytest.fixture(scope="session")
 def sketch_scorer(spark):
-    valences = {"love": 3, "great": 3, "good": 3, "like": 2, "ok": 1, "no": -1, "sad": -2, "bad": -3}
-    entries = [*valences.items(), ("can't stand", -3)]
-    return LexiconScorer(local_frame(spark, entries, "word string, valence int"))
+    valences = {"love": 3, "great": 3, "good": 3, "like": 2, "ok": 1}
+    valences |= {"no": -1, "sad": -2, "bad": -3, "can't stand": -3}
+    return LexiconScorer(local_frame(spark, list(valences.items()), "word string, valence int"))

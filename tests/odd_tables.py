@@ -111,7 +111,8 @@ _FIXED_TABLES = ("lexicon", "lexicon_lines", "stop_words", "model_vectors", "mod
 
 def _dialogue() -> list[tuple]:
     spoken = [(SPEAKERS[n % len(SPEAKERS)], text) for n, text in enumerate(TEXTS * 2)]
-    spoken += [(None, "good"), ("Bo", None), (None, None), ("Mute", "?!"), ("Plain", "wooden table")]
+    spoken += [(None, "good"), ("Bo", None), (None, None)]
+    spoken += [("Mute", "?!"), ("Plain", "wooden table")]
     return [(n, *line, _START + timedelta(days=n % 4 * 29)) for n, line in enumerate(spoken)]
 
 

@@ -101,8 +101,9 @@ def test_metrics_of_a_worked_confusion_matrix(spark):
 
 
 def test_messages_show_five_decimals_with_halves_rounded_up(spark):
-    frame = local_frame(spark, [("neutral", [0.000005, 1e-9, 0.999995])], "a string, p array<double>")
-    shown = frame.select(round_probabilities(frame.p), prediction_message(frame.a, frame.p))
+    rows = [("neutral", [0.000005, 1e-9, 0.999995])]
+    frame = local_frame(spark, rows, "label string, p array<double>")
+    shown = frame.select(round_probabilities(frame.p), prediction_message(frame.label, frame.p))
     assert rows_of(shown) == [
         ([0.00001, 0.0, 1.0], "That sentence is neutral with confidence of 0.00001 0.00000 1.00000")
     ]

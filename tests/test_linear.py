@@ -75,7 +75,8 @@ def test_an_only_class_is_certain_also_after_reloading(spark, folder):
     rows = examples(spark, BINARY, ["positive"] * 2, [[1], [2]])
     fit_classifier(rows, BINARY).save(spark, folder)
     classifier = LinearClassifier.load(spark, folder)
-    predicted = classifier.predict(rows).select("predicted_label", *classifier.class_probabilities())
+    chances = classifier.class_probabilities()
+    predicted = classifier.predict(rows).select("predicted_label", *chances)
     assert rows_of(predicted) == [("positive", 0.0, None, 1.0)] * 2
 
 

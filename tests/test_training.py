@@ -108,7 +108,8 @@ def test_reloaded_models_predict_the_same_from_raw_text(spark, odd, folder):
 def test_the_test_labels_do_not_reach_the_classifier(spark, tiny, folder):
     corpus = tiny.read("labelled_lines")
     is_train = split_name("sentence_id") == "train"
-    spoiled = corpus.withColumn("sent_multi", F.when(is_train, corpus.sent_multi).otherwise("neutral"))
+    hidden = F.when(is_train, corpus.sent_multi).otherwise("neutral")
+    spoiled = corpus.withColumn("sent_multi", hidden)
     chances = []
     for rows in (corpus, spoiled):
         run = jobs.train_encoder_classifier(spark, rows, tiny.encoder(), folder, "sentence_id")

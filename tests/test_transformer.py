@@ -69,7 +69,7 @@ def token_shares(text, max_tokens):
 
 
 @pytest.mark.parametrize(("max_tokens", "batch_tokens"), [(512, 8192), (8, 20), (8, 1)])
-def test_whole_texts_are_encoded_whatever_the_batches(texts, model_folder, max_tokens, batch_tokens):
+def test_whole_texts_are_encoded_in_any_batches(texts, model_folder, max_tokens, batch_tokens):
     encoded = TransformerEncoder(model_folder, max_tokens, batch_tokens).transform(texts)
     assert_rows(encoded, [(text, token_shares(text, max_tokens)) for text in TEXTS])
 
