@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.models.linear import LinearClassifier
-from moodline.models.stages import MeanWordVector, word2vec_features, word_table_encoder
+from moodline.models.stages import (
+    MeanWordVector,
+    StageWithFiles,
+    word2vec_features,
+    word_table_encoder,
+)
 from moodline.models.word_vectors import WordVectors
+from moodline.sources import folders
 from moodline.sources.sinks import local_frame
 
 # The names under which the two model families are stored and asked for.
@@ -36,6 +42,11 @@ def stored_features(
     return word_table_encoder(vectors)
 
 
+def _pairing_marker(folder: str, features: PipelineModel) -> str:
+    """Written last, so that a save cut short cannot pair new features with an old classifier."""
+    return f"{folder}/classifier/_for-{features.uid}"
+
+
 @dataclass(frozen=True, eq=False)
 class SentimentModel:
     """Stages that add ``features`` to rows with ``spoken_words``, and the classifier on them."""
@@ -60,6 +71,8 @@ class SentimentModel:
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
         """Read what ``save`` wrote."""
         features = PipelineModel.load(f"{folder}/features")
+        if not folders.exists(spark, _pairing_marker(folder, features)):
+            raise ValueError(f"the classifier in {folder} was not saved with the features there")
         return cls(features, LinearClassifier.load(spark, f"{folder}/classifier"))._prepared(spark)
 
     def _prepared(self, spark: SparkSession) -> SentimentModel:
@@ -69,8 +82,13 @@ class SentimentModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write both parts below ``folder``, in place of earlier ones."""
+        for stage in self.features.stages:
+            source = stage.files_folder if isinstance(stage, StageWithFiles) else None
+            if source and folders.is_within(spark, source, f"{folder}/features"):
+                raise ValueError(f"saving to {folder} would delete the model's files in {source}")
         self.features.write().overwrite().save(f"{folder}/features")
         self.classifier.save(spark, f"{folder}/classifier")
+        folders.write_file(spark, _pairing_marker(folder, self.features))
 
     @cached_property
     def _folded_stages(self) -> PipelineModel | None:

@@ -26,15 +26,20 @@ from moodline.models.word_vectors import WordVectors
 
 
 class StageWithFiles(Transformer, DefaultParamsReadable, DefaultParamsWritable, ABC):
-    """A stage that saves files beside its parameters, so that its folder is self-contained."""
+    """A stage that saves files beside its parameters, so that its folder is self-contained.
+
+    ``files_folder`` is where the stage reads its files from, if it has any yet.
+    """
+
+    files_folder: str | None = None
 
     @abstractmethod
     def save_files(self, spark: SparkSession, folder: str) -> None:
         """Write the stage's files into a new folder."""
 
-    @abstractmethod
     def load_files(self, spark: SparkSession, folder: str) -> None:
         """Take up the files that ``save_files`` wrote."""
+        self.files_folder = folder
 
     def write(self) -> DefaultParamsWriter:
         return _StageWriter(self)
@@ -100,6 +105,7 @@ class MeanWordVector(StageWithFiles):
         self.vectors.table.write.parquet(folder)
 
     def load_files(self, spark: SparkSession, folder: str) -> None:
+        super().load_files(spark, folder)
         self.vectors = WordVectors.measure(spark.read.parquet(folder))
 
 

@@ -54,7 +54,7 @@ class TransformerEncoder(StageWithFiles):
         if pooling not in POOLINGS:
             raise ValueError(f"pooling must be one of {POOLINGS}, not {pooling!r}")
         self._set(maxTokens=max_tokens, batchTokens=batch_tokens, pooling=pooling)
-        self.model_folder = model_folder
+        self.files_folder = model_folder
         self._encoders: dict[tuple, Callable[[Column], Column]] = {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class TransformerEncoder(StageWithFiles):
         settings = tuple(map(self.getOrDefault, (self.maxTokens, self.batchTokens, self.pooling)))
         if settings not in self._encoders:
             self._encoders[settings] = predict_batch_udf(
-                partial(load_encoder, *_ship(dataset.sparkSession, self.model_folder), *settings),
+                partial(load_encoder, *_ship(dataset.sparkSession, self.files_folder), *settings),
                 return_type=ArrayType(DoubleType()),
                 batch_size=_TEXTS_PER_CALL,
             )
@@ -71,10 +71,7 @@ class TransformerEncoder(StageWithFiles):
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
         for name in MODEL_FILES:
-            folders.copy_file(spark, f"{self.model_folder}/{name}", f"{folder}/{name}")
-
-    def load_files(self, spark: SparkSession, folder: str) -> None:
-        self.model_folder = folder
+            folders.copy_file(spark, f"{self.files_folder}/{name}", f"{folder}/{name}")
 
 
 def _ship(spark: SparkSession, model_folder: str) -> list[str]:

@@ -22,6 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies below it, however the two are written."""
+    inner, outer = (
+        file_system.makeQualified(location).toString().rstrip("/") + "/"
+        for file_system, location in (_locate(spark, path), _locate(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern with wildcards."""
     file_system, location = _locate(spark, pattern)
@@ -97,9 +106,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Evaluate a frame once into the shared folder, for steps that read it several times."""
     spark = frame.sparkSession
-    file_system, location = _locate(spark, shared_folder(spark))
-    shared = file_system.makeQualified(location).toString()
+    shared, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     # The context reads the setting only when it starts, and a session may have changed it since.
-    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{shared}/"):
+    if in_use is None or not is_within(spark, in_use, shared):
         spark.sparkContext.setCheckpointDir(shared)
     return frame.checkpoint()

@@ -48,3 +48,17 @@ def test_models_too_large_to_broadcast_give_the_same_answers(odd, models, folder
         vocabulary_coverage(requests, w2v, odd.stop_words),
         vocabulary_coverage(requests, odd.vectors("w2v"), odd.stop_words),
     )
+
+
+def test_a_model_is_not_saved_over_the_files_that_it_reads(spark, models, folder):
+    models["w2v"].save(spark, folder)
+    with pytest.raises(ValueError, match="would delete"):
+        SentimentModel.load(spark, folder).save(spark, f"file:{folder}/")
+    assert SentimentModel.load(spark, folder).classifier.labels == ("positive", "negative")
+
+
+def test_a_half_replaced_model_is_not_loaded(spark, models, folder):
+    models["w2v"].save(spark, folder)
+    models["bert"].features.write().overwrite().save(f"{folder}/features")
+    with pytest.raises(ValueError, match="not saved with the features"):
+        SentimentModel.load(spark, folder)

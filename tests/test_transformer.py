@@ -77,11 +77,17 @@ def test_whole_texts_are_encoded_in_any_batches(texts, model_folder, max_tokens,
 def test_a_saved_stage_keeps_its_settings_and_its_network(texts, model_folder, folder):
     PipelineModel([TransformerEncoder(model_folder, pooling="first")]).save(folder)
     reloaded = PipelineModel.load(folder)
-    assert reloaded.stages[0].model_folder.startswith(folder)
+    assert reloaded.stages[0].files_folder.startswith(folder)
     only_first = [float(token == "[CLS]") for token in VOCABULARY]
     assert_rows(reloaded.transform(texts), [(text, only_first) for text in TEXTS])
 
 
+def test_a_single_text_is_encoded(spark, model_folder):
+    only = local_frame(spark, [("Bad day",)], "spoken_words string")
+    encoded = TransformerEncoder(model_folder).transform(only)
+    assert_rows(encoded, [("Bad day", token_shares("bad day", 512))])
+
+
 def test_bad_settings_are_refused(texts, tmp_path):
     with pytest.raises(ValueError, match="pooling"):
         TransformerEncoder(str(tmp_path), pooling="max")
