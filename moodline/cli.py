@@ -7,7 +7,9 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from moodline.functions.labels import STRICT, Thresholds
 from moodline.functions.text import english_stop_words
@@ -16,6 +18,7 @@ from moodline.models.skip_gram import SkipGram
 from moodline.models.stages import word_table_encoder
 from moodline.operators.speakers import TOP_SPEAKERS
 from moodline.plans import analysis, answering, labelling, training
+from moodline.plans.end_to_end import run_all_stages
 from moodline.sources.schemas import TABLE_SCHEMAS
 from moodline.streaming.requests import start_answering
 
@@ -28,9 +31,19 @@ def _stop_words(args: Arguments) -> list[str]:
     return args.stop_words.read_text(encoding="utf-8").lower().split()
 
 
-def _report(run: training.TrainingRun) -> None:
-    for metric, estimate in sorted(run.metrics.items()):
-        print(f"{metric}\t{estimate}")
+def _encoder(spark: SparkSession, args: Arguments) -> PipelineModel | str:
+    if args.transformer is not None:
+        return args.transformer
+    return word_table_encoder(stored_vectors(spark.read.parquet(args.word_table), ENCODER))
+
+
+def _requests(reader: DataFrameReader | DataStreamReader, args: Arguments) -> DataFrame:
+    return reader.schema(TABLE_SCHEMAS["scoring_requests"]).parquet(args.requests)
+
+
+def _report(model: str, metrics: dict[str, float | None]) -> None:
+    for metric, estimate in sorted(metrics.items()):
+        print(f"{model}\t{metric}\t{estimate}")
 
 
 def _rank(spark: SparkSession, args: Arguments) -> None:
@@ -61,16 +74,22 @@ def _train_word2vec(spark: SparkSession, args: Arguments) -> None:
     run = training.train_word2vec_classifier(
         spark, args.corpus, _stop_words(args), f"{args.models}/{WORD2VEC}", vectors=vectors
     )
-    _report(run)
+    _report(WORD2VEC, run.metrics)
 
 
 def _train_encoder(spark: SparkSession, args: Arguments) -> None:
     """Train the three-class model on a fixed sentence encoder."""
-    encoder = args.transformer or word_table_encoder(
-        stored_vectors(spark.read.parquet(args.word_table), ENCODER)
-    )
-    run = training.train_encoder_classifier(spark, args.corpus, encoder, f"{args.models}/{ENCODER}")
-    _report(run)
+    folder = f"{args.models}/{ENCODER}"
+    run = training.train_encoder_classifier(spark, args.corpus, _encoder(spark, args), folder)
+    _report(ENCODER, run.metrics)
+
+
+def _run_all(spark: SparkSession, args: Arguments) -> None:
+    """Label, train both models and answer the requests, skipping stages that are finished."""
+    inputs = args.dialogue, args.lexicon, _stop_words(args), _encoder(spark, args)
+    run = run_all_stages(spark, *inputs, _requests(spark.read, args), args.output)
+    for model, metrics in run.metrics.items():
+        _report(model, metrics)
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
@@ -83,13 +102,13 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
 
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a Parquet folder of requests."""
-    requests = spark.read.schema(TABLE_SCHEMAS["scoring_requests"]).parquet(args.requests)
-    answering.answer_requests(requests, answering.load_models(spark, args.models), args.output)
+    models = answering.load_models(spark, args.models)
+    answering.answer_requests(_requests(spark.read, args), models, args.output)
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Answer requests as their files land in a folder, resuming where the last run stopped."""
-    requests = spark.readStream.schema(TABLE_SCHEMAS["scoring_requests"]).parquet(args.requests)
+    requests = _requests(spark.readStream, args)
     models = answering.load_models(spark, args.models)
     start_answering(requests, models, args.output, args.interval).awaitTermination()
 
@@ -132,10 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     word2vec.add_argument("--passes", type=int, default=SkipGram.passes)
     word2vec.add_argument("--min-count", type=int, default=SkipGram.min_count)
 
-    encoder = command("train-encoder", _train_encoder, "corpus", "models")
-    source = encoder.add_mutually_exclusive_group(required=True)
-    source.add_argument("--transformer", help="folder with model.onnx and tokenizer.json")
-    source.add_argument("--word-table", help="Parquet table of vectors with the model name bert")
+    for with_encoder in (
+        command("train-encoder", _train_encoder, "corpus", "models"),
+        command("run-all", _run_all, "dialogue", "lexicon", "requests", "output"),
+    ):
+        source = with_encoder.add_mutually_exclusive_group(required=True)
+        source.add_argument("--transformer", help="folder with model.onnx and tokenizer.json")
+        source.add_argument("--word-table", help="Parquet table with the vectors of the model bert")
 
     ask = command("ask", _ask, "models")
     ask.add_argument("sentences", nargs="+")

@@ -33,9 +33,11 @@ def agreement(dialogue: DataFrame, models: dict[str, SentimentModel]) -> DataFra
     """
     columns = [f"{name}_label" for name in models]
     lines = dialogue.where(F.col("spoken_words").isNotNull()).select("spoken_words")
-    for column, model in zip(columns, models.values(), strict=True):
-        lines = model.predict(lines).withColumnRenamed("predicted_label", column)
-        lines = lines.drop("probability")
+    for name, model in models.items():
+        lines = model.weigh(lines, name)
+    for name, model in models.items():
+        lines = model.classifier.decide(lines, name)
+        lines = lines.withColumnRenamed("predicted_label", f"{name}_label")
 
     combinations = product(*(model.classifier.labels for model in models.values()), [0])
     schema = ", ".join([*(f"{column} string" for column in columns), "n_lines int"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import CLASSES, NEGATIVE, POSITIVE
-from moodline.functions.probabilities import softmax
 from moodline.models.word_vectors import multiply
 from moodline.sources.sinks import collect_bounded, local_frame, write_parquet
 
@@ -84,24 +85,32 @@ class LinearClassifier:
 
     def predict(self, rows: DataFrame, features: str = "features") -> DataFrame:
         """Add ``predicted_label`` and ``probability``, an array in the order of ``labels``."""
-        return self.decide(rows, multiply(features, self.weights))
-
-    def decide(self, rows: DataFrame, products: Column) -> DataFrame:
-        """``predict`` from each class's weights times features. Ties go to the earliest class."""
-        scores = self._scores(F.col("_products"))
-        winner = F.array_position(F.array(*scores), F.array_max(F.array(*scores))).cast("int")
-        decision = {
+        return self.decide(rows.withColumn("_products", self.weigh(features)), "_products")
+
+    def weigh(self, features: Column | str) -> Column:
+        """Each class's weights times the features, as an array."""
+        return multiply(features, self.weights)
+
+    def decide(self, rows: DataFrame, products: str) -> DataFrame:
+        """Turn a column from ``weigh`` into those of ``predict``. Ties go to the earliest class.
+
+        With several classifiers, weigh for all before deciding for any. Catalyst inlines whatever
+        lies between two Python functions, and the code then grows too long for the JVM to compile.
+        """
+        scores, odds, classes = F.col("_scores"), F.col("_odds"), range(len(self.labels))
+        intercepts = self.intercepts.tolist()
+        all_odds = reduce(add, (odds[at] for at in classes))
+        winner = F.array_position(scores, F.col("_top")).cast("int")
+        steps = {
+            "_scores": F.array(*(F.col(products)[at] + intercepts[at] for at in classes)),
+            "_top": F.array_max(scores),
+            "_odds": F.array(*(F.exp(scores[at] - F.col("_top")) for at in classes)),
             "predicted_label": F.element_at(F.lit(list(self.labels)), winner),
-            "probability": softmax(scores),
+            "probability": F.array(*(odds[at] / all_odds for at in classes)),
         }
-        return rows.withColumn("_products", products).withColumns(decision).drop("_products")
-
-    def probabilities(self, features: Column | str) -> Column:
-        """Only the ``probability`` of ``predict``, as an expression."""
-        return softmax(self._scores(multiply(features, self.weights)))
-
-    def _scores(self, products: Column) -> list[Column]:
-        return [products[at] + value for at, value in enumerate(self.intercepts.tolist())]
+        for name, step in steps.items():
+            rows = rows.withColumn(name, step)
+        return rows.drop(products, "_scores", "_top", "_odds")
 
     def class_index(self, label: Column | str) -> Column:
         """The position of a column's label in ``labels``, from 0."""

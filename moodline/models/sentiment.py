@@ -103,11 +103,14 @@ class SentimentModel:
         class_scores = last.vectors.projected(self.classifier.weights)
         return PipelineModel([*text_stages, MeanWordVector(class_scores)])
 
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and ``probability``, an array in the classifier's label order."""
+    def weigh(self, texts: DataFrame, output: str) -> DataFrame:
+        """Add each class's weights times the text's features, for ``LinearClassifier.decide``."""
         if self._folded_stages is None:
-            predicted = self.classifier.predict(self.features.transform(texts))
+            rows, products = self.features.transform(texts), self.classifier.weigh("features")
         else:
-            products = self._folded_stages.transform(texts)
-            predicted = self.classifier.decide(products, F.col("features"))
-        return predicted.select(*texts.columns, "predicted_label", "probability")
+            rows, products = self._folded_stages.transform(texts), F.col("features")
+        return rows.select(*texts.columns, products.alias(output))
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        """Add ``predicted_label`` and ``probability``, an array in the classifier's label order."""
+        return self.classifier.decide(self.weigh(texts, "_products"), "_products")

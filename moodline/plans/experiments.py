@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.draws import SEED, TRAIN, fold_no, split_name
@@ -97,9 +97,12 @@ def _compare(
         name: partial(fit_classifier, train, target, features=features)
         for name, (features, target) in variants.items()
     }
-    for name, classifier in in_parallel(spark, fits).items():
-        features, _ = variants[name]
-        rows = classifier.predict(rows, features).withColumnRenamed("predicted_label", name)
+    classifiers = in_parallel(spark, fits)
+    rows = rows.withColumns(
+        {name: classifiers[name].weigh(features) for name, (features, _) in variants.items()}
+    )
+    for name, classifier in classifiers.items():
+        rows = classifier.decide(rows, name).withColumnRenamed("predicted_label", name)
     rows = rows.drop("probability", *(features for features, _ in variants.values()))
     predictions = write_parquet(rows, f"{folder}/predictions")
 
@@ -141,8 +144,9 @@ def search_l2_strength(
     classifiers = in_parallel(spark, fits)
 
     def judge(fold: int) -> DataFrame:
-        p_true = _true_class_probabilities((classifiers[l2, fold] for l2 in strengths), target)
-        return rows.where(F.col("fold_no") == fold).select(key, "fold_no", p_true.alias("p_true"))
+        unseen = rows.where(F.col("fold_no") == fold)
+        fitted = [classifiers[strength, fold] for strength in strengths]
+        return _true_class_probabilities(unseen, fitted, target).select(key, "fold_no", "p_true")
 
     judged = reduce(DataFrame.unionByName, map(judge, range(1, folds + 1)))
     held_out = write_parquet(judged, f"{folder}/held_out")
@@ -159,18 +163,21 @@ def search_l2_strength(
         F.get(F.lit(list(strengths)), at).alias("l2_strength"),
         "fold_no",
         "p_true",
-        F.get(F.lit(losses), at).alias("cv_loss"),
+        F.get(F.lit(losses), at).cast("double").alias("cv_loss"),
         (at == best).alias("is_best"),
     )
 
 
-def _true_class_probabilities(classifiers: Iterable[LinearClassifier], target: Target) -> Column:
-    """An array of the probability that each classifier gives to a row's own label."""
-    chances = (
-        F.get(classifier.probabilities("features"), classifier.class_index(target.column))
-        for classifier in classifiers
-    )
-    return F.array(*chances)
+def _true_class_probabilities(
+    rows: DataFrame, classifiers: Iterable[LinearClassifier], target: Target
+) -> DataFrame:
+    """Add ``p_true``: an array of the probability that each classifier gives a row's own label."""
+    named = {f"_candidate_{at}": classifier for at, classifier in enumerate(classifiers)}
+    rows = rows.withColumns({name: named[name].weigh("features") for name in named})
+    for name, classifier in named.items():
+        own = F.get("probability", classifier.class_index(target.column))
+        rows = classifier.decide(rows, name).withColumn(name, own)
+    return rows.withColumn("p_true", F.array(*named))
 
 
 def _mean_log_losses(held_out: DataFrame, n_candidates: int) -> list[float]:

@@ -43,7 +43,9 @@ def stream_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "live-corpus")
     lines = inputs.stream("dialogue")
     dialogue.start_corpus_labelling(lines, inputs.scorer, folder).awaitTermination()
-    return GrowingCorpus(spark, folder).read().drop("n_lines", "last_delivery")
+    corpus = GrowingCorpus(spark, folder)
+    corpus.publish()
+    return corpus.read().drop("n_lines", "last_delivery")
 
 
 def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:

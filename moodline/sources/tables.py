@@ -47,12 +47,13 @@ class Tables:
         tasks = min(cores, size // _TASK_WORTHY_BYTES)
         return table.repartition(tasks, table.columns[0]) if tasks >= 2 * splits else table
 
-    def stream(self, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self, name: str, batch_bytes_per_core: int = 512 << 20) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A file stream refuses the plain path of a single file, but follows a pattern to it.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        batch_bytes = batch_bytes_per_core * self.spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     @cached_property
     def stop_words(self) -> list[str]:

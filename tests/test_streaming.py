@@ -106,7 +106,7 @@ def test_with_an_interval_a_job_keeps_running(spark, odd, folder):
 def test_a_table_that_is_a_folder_streams_in_bounded_batches(spark, odd, tmp_path, folder):
     tables = Tables(spark, str(tmp_path))
     odd.dialogue.repartition(3).write.parquet(tables.path("dialogue"))
-    lines = tables.stream("dialogue", max_bytes_per_batch=1)
+    lines = tables.stream("dialogue", batch_bytes_per_core=1)
     dialogue.start_corpus_labelling(lines, odd.scorer, folder).awaitTermination()
     stored = GrowingCorpus(spark, folder)
     assert len(stored.merged) == 3

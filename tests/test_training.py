@@ -85,7 +85,8 @@ def test_the_label_rules_are_compared_on_held_out_texts(sample, folder):
     ],
 )
 def test_no_texts_give_no_predictions(spark, empty, query):
-    assert rows_of(query(spark, empty.folder)) == []
+    result = query(spark, empty.folder)
+    assert rows_of(result) == [] and "void" not in dict(result.dtypes).values()
 
 
 def test_reloaded_models_predict_the_same_from_raw_text(spark, odd, folder):
