@@ -11,7 +11,7 @@ from moodline.functions.labels import POSITIVE, line_label
 from moodline.models.sentiment import SentimentModel
 from moodline.operators.dialogue import spoken_lines
 from moodline.operators.scoring import LexiconScorer
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 
 
 def speaker_sentiment(dialogue: DataFrame, model: SentimentModel) -> DataFrame:

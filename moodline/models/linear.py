@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from moodline.functions.labels import CLASSES, NEGATIVE, POSITIVE
 from moodline.models.word_vectors import multiply
-from moodline.sources.sinks import collect_bounded, local_frame, write_parquet
+from moodline.sources.local_rows import collect_bounded, local_frame
+from moodline.sources.sinks import write_parquet
 
 logger = logging.getLogger(__name__)
 

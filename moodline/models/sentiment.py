@@ -19,7 +19,7 @@ from moodline.models.stages import (
 )
 from moodline.models.word_vectors import WordVectors
 from moodline.sources import folders
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 
 # The names under which the two model families are stored and asked for.
 WORD2VEC = "w2v"

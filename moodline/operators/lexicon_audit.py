@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from moodline.operators.dialogue import spoken_lines
 from moodline.operators.scoring import LexiconScorer
 from moodline.operators.words import join_words, occurrences
 
+# Words that reverse the one after them, as they are spelled once apostrophes are gone.
+NEGATORS = ("no", "not", "never", "dont", "doesnt", "didnt", "isnt", "wasnt", "cant", "wont")
+
 
 def entry_usage(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Hits, lines, speakers and contributed valence of every entry; zeros for dead entries."""
@@ -56,8 +61,7 @@ def contraction_hits(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
         .agg(F.count("*").alias("n_hits"))
         .withColumn("word", text.strip_apostrophes("written_form"))
     )
-    is_token = (F.length("word") >= text.MIN_TOKEN_LENGTH) & ~scorer.is_stop_word("word")
-    return scorer.join(forms.where(is_token)).select(
+    return scorer.join(forms.where(scorer.is_token("word"))).select(
         "written_form",
         "word",
         "valence",
@@ -67,6 +71,30 @@ def contraction_hits(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     )
 
 
+def negated_hits(
+    dialogue: DataFrame, scorer: LexiconScorer, negators: Sequence[str] = NEGATORS
+) -> DataFrame:
+    """The lexicon words that ever directly follow a negator, as in "not good", and how often.
+
+    Scoring takes these hits at face value; ``misread_valence`` is what they add up to.
+    """
+    previous = F.get("words", F.col("at") - 1)
+    tokens = (
+        spoken_lines(dialogue)
+        .select(text.words("spoken_words").alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .select("word", previous.isin(list(negators)).alias("is_negated"))
+        .where(scorer.is_token("word"))
+    )
+    return (
+        scorer.join(tokens)
+        .groupBy("word", "valence")
+        .agg(F.count("*").alias("n_hits"), F.count_if("is_negated").alias("n_negated"))
+        .where(F.col("n_negated") > 0)
+        .withColumn("misread_valence", F.col("n_negated") * F.col("valence"))
+    )
+
+
 def missed_phrases(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """How often each entry of several words is spoken, though scoring can never match it.
 

@@ -13,6 +13,8 @@ from moodline.functions.kernels import nearest_in_tile
 NEIGHBOURS = 10
 BLOCK_ROWS = 2048
 
+_MAX_TASKS_PER_CORE = 8
+
 
 def _tiles(vectors: DataFrame, own: str, other: str, blocks: dict[str, int]) -> DataFrame:
     """Put each vector into one block on its own axis, and into every block on the other."""
@@ -37,7 +39,8 @@ def nearest_words(
         axis: max(1, math.ceil(side.count() / block_rows))
         for axis, side in (("row", words), ("column", candidates))
     }
-    tasks = blocks["row"] * blocks["column"]
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks["row"] * blocks["column"], _MAX_TASKS_PER_CORE * cores)
     word_tiles, candidate_tiles = (
         _tiles(side, own, other, blocks).repartition(tasks, *blocks).groupBy(*blocks)
         for side, own, other in ((words, "row", "column"), (candidates, "column", "row"))

@@ -74,6 +74,10 @@ class LexiconScorer:
         """Whether the named column holds a stop word."""
         return F.expr(is_one_of(column, self.stop_words))
 
+    def is_token(self, column: str) -> Column:
+        """Whether the word in the named column is long enough and no stop word."""
+        return (F.length(column) >= text.MIN_TOKEN_LENGTH) & ~self.is_stop_word(column)
+
     def join(self, words: DataFrame, how: str = "inner") -> DataFrame:
         """Join the lexicon's ``valence`` to rows with a ``word``."""
         return join_words(words, self.lexicon, how, self.is_small)
@@ -84,10 +88,10 @@ class LexiconScorer:
         Adds ``cleaned``, ``tokens``, ``hits`` (structs of ``word`` and ``valence``), ``n_tokens``,
         ``n_hits`` and ``score``: the sum of the hits' valences, null without hits.
         """
-        is_token = f"NOT {is_one_of('w', self.stop_words)}"
+        is_kept = f"NOT {is_one_of('w', self.stop_words)}"
         rows = (
             texts.withColumn("_words", text.words("spoken_words", text.MIN_TOKEN_LENGTH))
-            .withColumn("tokens", F.expr(f"filter(_words, w -> {is_token})"))
+            .withColumn("tokens", F.expr(f"filter(_words, w -> {is_kept})"))
             .withColumn("n_tokens", F.array_size("tokens").cast("bigint"))
         )
         if self._inline_valences is not None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import text
 from moodline.functions.labels import LINE_LABELS, line_label, two_class
+from moodline.functions.utc import utc_month
 from moodline.operators.dialogue import spoken_lines
 from moodline.operators.scoring import LexiconScorer
 
@@ -29,20 +30,21 @@ def lines_per_speaker(dialogue: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n_lines"), "raw_char")
 
 
-def speaker_totals(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
+def speaker_totals(dialogue: DataFrame, scorer: LexiconScorer, *within: str) -> DataFrame:
     """Per speaker: lines, tokens, hits, positive and negative hits, and the hits' valence sum.
 
-    One scan and one shuffle of partial sums. ``dialogue`` may be a stream.
+    Columns named in ``within`` split the totals further. This takes one scan and one shuffle of
+    partial sums, and ``dialogue`` may be a stream.
     """
     long_words = text.words("spoken_words", text.MIN_TOKEN_LENGTH)
     words = spoken_lines(dialogue).select(
-        "raw_char", F.posexplode_outer(long_words).alias("at", "word")
+        "raw_char", *within, F.posexplode_outer(long_words).alias("at", "word")
     )
     # Stop words are blanked, not dropped, so that every line keeps a first row to be counted by.
     tokens = words.withColumn("word", F.when(~scorer.is_stop_word("word"), F.col("word")))
     return (
         scorer.join(tokens, "left")
-        .groupBy("raw_char")
+        .groupBy("raw_char", *within)
         .agg(
             F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_lines"),
             F.count("word").alias("n_tokens"),
@@ -133,6 +135,19 @@ def token_profile(
     )
 
 
+def monthly_sentiment(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Each speaker's mean valence per UTC month with hits, and its ``shift`` from their usual."""
+    dated = dialogue.withColumn("month", utc_month("received_at"))
+    speaker, mean = Window.partitionBy("raw_char"), F.col("valence_sum") / F.col("n_hits")
+    overall = F.sum("valence_sum").over(speaker) / F.sum("n_hits").over(speaker)
+    return (
+        speaker_totals(dated, scorer, "month")
+        .where(F.col("n_hits") > 0)
+        .withColumns({"mean_valence": mean, "shift": mean - overall})
+        .select("raw_char", "month", "n_lines", "n_hits", "mean_valence", "shift")
+    )
+
+
 def label_mix(dialogue: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Each speaker's lines per label, and the positive share of the scored ones."""
     lines = scorer.score_lines(dialogue).withColumn("label", line_label(F.col("score")))

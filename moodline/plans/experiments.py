@@ -29,7 +29,8 @@ from moodline.operators.corpus import label_by_both_rules
 from moodline.plans.concurrency import in_parallel, write_all
 from moodline.plans.training import holdout_log
 from moodline.sources.folders import checkpoint
-from moodline.sources.sinks import collect_bounded, write_parquet
+from moodline.sources.local_rows import collect_bounded
+from moodline.sources.sinks import write_parquet
 
 logger = logging.getLogger(__name__)
 

@@ -17,8 +17,9 @@ from moodline.operators.corpus import label_texts, text_scores
 from moodline.operators.scoring import LexiconScorer
 from moodline.plans.concurrency import write_all
 from moodline.sources import folders
+from moodline.sources.local_rows import local_frame
 from moodline.sources.schemas import TABLE_SCHEMAS
-from moodline.sources.sinks import local_frame, write_parquet
+from moodline.sources.sinks import write_parquet
 
 _CORPUS_SCHEMA = "spoken_words string, weighted_sum bigint, sent_binary string, sent_multi string"
 _CHANGES_SCHEMA = (

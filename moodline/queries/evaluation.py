@@ -70,6 +70,18 @@ WINDOW from_top AS (PARTITION BY run_name ORDER BY score DESC)
 """
 
 
+def best_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold that separates each run's positives best, to compare with the usual 0.5."""
+    return roc.best_thresholds(roc_curve(spark, data_dir))
+
+
+BEST_THRESHOLDS_SQL = f"""
+SELECT run_name, threshold, tpr, fpr, tpr - fpr AS j_index FROM ({ROC_CURVE_SQL})
+WHERE j_index IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY j_index DESC, threshold DESC) = 1
+"""
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC area to within 0.0025, from one pass and at most 1,000 curve points."""
     return roc.approximate_roc_auc(roc.logged_outcomes(_log(spark, data_dir)))

@@ -101,6 +101,21 @@ WHERE length(word) >= 3 GROUP BY written_form, word, valence
 """
 
 
+def negated_lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each lexicon word directly follows a negator, which scoring does not notice."""
+    inputs = Inputs(spark, data_dir)
+    return lexicon_audit.negated_hits(inputs.dialogue, inputs.scorer)
+
+
+NEGATED_HITS_SQL = f"""
+WITH {sql.SCORING}
+SELECT word, valence, count(*) AS n_hits,
+       count(*) FILTER (pieces[place - 1] IN {lexicon_audit.NEGATORS}) AS n_negated,
+       n_negated * valence AS misread_valence
+FROM hits JOIN lines USING (line_id) GROUP BY word, valence HAVING n_negated > 0
+"""
+
+
 def missed_lexicon_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the entries of several words are spoken, which scoring can never match."""
     inputs = Inputs(spark, data_dir)

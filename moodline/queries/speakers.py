@@ -124,6 +124,24 @@ FROM (SELECT * FROM speakers ORDER BY n_lines DESC, raw_char LIMIT 30)
 """
 
 
+def speaker_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each speaker's mean valence month by month, to tell a temperament from a phase."""
+    inputs = Inputs(spark, data_dir)
+    return speakers.monthly_sentiment(inputs.dialogue, inputs.scorer)
+
+
+MONTHLY_SENTIMENT_SQL = f"""
+WITH {sql.SCORING}, months AS (
+    SELECT raw_char, strftime(make_timestamp(epoch_us(received_at)), '%Y-%m') AS month,
+           count(*) AS n_lines, sum(n_hits)::BIGINT AS n_hits,
+           sum(score) / sum(n_hits) AS mean_valence
+    FROM scored JOIN dialogue USING (line_id) GROUP BY 1, 2 HAVING count(score) > 0
+)
+SELECT months.*, mean_valence - valence_sum / speakers.n_hits AS shift
+FROM months JOIN speakers USING (raw_char)
+"""
+
+
 def speaker_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each speaker's positive, neutral, negative and unscored lines."""
     inputs = Inputs(spark, data_dir)

@@ -1,17 +1,16 @@
-"""Ways to keep a result: a Parquet folder, a named table, the cache or a short local list."""
+"""Ways to keep a result and to get it back: a Parquet folder, a named table or the cache."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodline.sources.folders import exists
+from moodline.sources.local_rows import local_frame
 
 
 def write_parquet(frame: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
@@ -31,10 +30,13 @@ def replace_partitions(frame: DataFrame, folder: str, *partition_by: str) -> Non
     writer.partitionBy(*partition_by).parquet(folder)
 
 
-def read_if_present(spark: SparkSession, schema: str, folder: str) -> DataFrame:
-    """The schema's columns of a Parquet folder; no rows if nothing has been written there yet."""
-    paths = [folder] if exists(spark, folder) else []
-    return spark.read.schema(schema).parquet(*paths).select(StructType.fromDDL(schema).names)
+def read_if_present(spark: SparkSession, schema: str, *folders: str, **options: str) -> DataFrame:
+    """The schema's columns of Parquet folders. A folder that was never written has no rows."""
+    present = [folder for folder in folders if exists(spark, folder)]
+    if not present:
+        return local_frame(spark, [], schema)
+    rows = spark.read.schema(schema).options(**options).parquet(*present)
+    return rows.select(StructType.fromDDL(schema).names)
 
 
 def save_table(frame: DataFrame, name: str, folder: str | None = None) -> DataFrame:
@@ -59,18 +61,3 @@ def persisted(
         yield frame
     finally:
         frame.unpersist()
-
-
-def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows of a frame that is short by its nature. A longer one is an error, never cut."""
-    rows = frame.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} {what}")
-    return rows
-
-
-def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few local rows as a frame. Going through Arrow spares every use a Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.sources.folders import size_in_bytes
+from moodline.sources.local_rows import collect_bounded
 from moodline.sources.schemas import TABLE_SCHEMAS
-from moodline.sources.sinks import collect_bounded
 
 MAX_STOP_WORDS = 20_000
 

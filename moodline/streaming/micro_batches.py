@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline.sources import folders
-from moodline.sources.sinks import write_parquet
+from moodline.sources.sinks import read_if_present, write_parquet
 
 _SLOTS = 10
 _BATCH_MARKER = "/_batch-"
@@ -61,4 +61,4 @@ class RunningResult:
         places = (marker.rsplit(_BATCH_MARKER, 1) for marker in markers)
         published = sorted((int(batch_id), slot) for slot, batch_id in places)
         slots = [slot for batch_id, slot in published if before is None or batch_id < before]
-        return spark.read.schema(self.schema).parquet(*slots[-1:])
+        return read_if_present(spark, self.schema, *slots[-1:])

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.models.requests import distinct_requests
-from moodline.sources import folders
-from moodline.sources.sinks import collect_bounded, replace_partitions
+from moodline.sources.local_rows import collect_bounded
+from moodline.sources.sinks import read_if_present, replace_partitions
 
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -74,8 +74,6 @@ class RequestLog:
 
     def _read(self, spark: SparkSession, partitions: list[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other."""
-        reader = spark.read.schema(f"{self.schema}, day string, batch bigint")
+        schema = f"{self.schema}, day string, batch bigint"
         paths = (f"{self.folder}/{partition}" for partition in partitions)
-        if present := [path for path in paths if folders.exists(spark, path)]:
-            reader = reader.option("basePath", self.folder)
-        return reader.parquet(*present)
+        return read_if_present(spark, schema, *paths, basePath=self.folder)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from moodline.operators.scoring import LexiconScorer
 from moodline.queries.inputs import Inputs
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests import odd_tables
 from tests.helpers import data_folder
 

@@ -8,7 +8,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from moodline.operators import distribution
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, rows_of
 
 many_scores = st.lists(st.integers(-40, 40), min_size=2, max_size=60)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline.functions.probabilities import prediction_message, round_probabilities
 from moodline.operators import confusion, roc
 from moodline.queries import evaluation
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests import plain
 from tests.helpers import assert_rows, rows_of
 

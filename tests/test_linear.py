@@ -15,7 +15,7 @@ from moodline.models.linear import (
 from moodline.operators.annotations import usable_features
 from moodline.plans.experiments import L2_STRENGTHS, search_l2_strength
 from moodline.queries import training
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests import plain
 from tests.helpers import assert_rows, rows_of
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline import LexiconScorer, Thresholds, analyse_dialogue, label_corpus, rank_speakers
 from moodline.operators import corpus, estimates, lexicon_audit, scoring, speakers
 from moodline.plans import analysis
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, rows_of
 
 LEXICON_SCHEMA = "word string, valence int"

@@ -18,7 +18,7 @@ from moodline.functions.sql_text import is_one_of, literal
 from moodline.models.stages import WordPieces, text_stages
 from moodline.operators.annotations import annotation_rows, clean_token_rows
 from moodline.operators.words import occurrences
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests import plain
 from tests.helpers import assert_rows, rows_of
 from tests.odd_tables import STOP_WORDS, TEXTS

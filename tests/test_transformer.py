@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from moodline import SentimentModel, TransformerEncoder, train_encoder_classifier
-from moodline.sources.sinks import local_frame
+from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows
 
 pytest.importorskip("onnxruntime")
