@@ -133,16 +133,18 @@ def _index_in(labels: Sequence[str], label: Column | str) -> Column:
     return (F.array_position(F.lit(list(labels)), column) - 1).cast("int")
 
 
-def label_order(rows: DataFrame, target: Target) -> tuple[str, ...]:
-    """The target's classes by falling frequency in ``rows``, ties by name."""
+def _label_counts(rows: DataFrame, target: Target) -> dict[str, int]:
+    """The rows in each of the target's classes, most frequent first, ties by name."""
     counts = dict(collect_bounded(rows.groupBy(target.column).count(), MAX_CLASSES, "labels"))
-    return _by_frequency(target, counts)
-
-
-def _by_frequency(target: Target, counts: dict[str, int]) -> tuple[str, ...]:
     if strangers := counts.keys() - set(target.classes):
         raise ValueError(f"{target.column} holds labels outside {target.classes}: {strangers}")
-    return tuple(sorted(target.classes, key=lambda label: (-counts.get(label, 0), label)))
+    order = sorted(target.classes, key=lambda label: (-counts.get(label, 0), label))
+    return {label: counts.get(label, 0) for label in order}
+
+
+def label_order(rows: DataFrame, target: Target) -> tuple[str, ...]:
+    """The target's classes by falling frequency in ``rows``, ties by name."""
+    return tuple(_label_counts(rows, target))
 
 
 def fit_classifier(
@@ -155,18 +157,15 @@ def fit_classifier(
     """Fit logistic regression: binomial for a two-class target, otherwise multinomial.
 
     ``labels`` orders the classes, by default as ``label_order`` does. A class that never occurs in
-    ``rows`` gets probability 0. ``rows`` is read three times, so store costly features first.
+    ``rows`` gets probability 0. The features are read twice, so store costly ones first.
     """
-    per_class = rows.groupBy(target.column).agg(F.count("*"), F.max(F.size(features)))
-    sizes = collect_bounded(per_class, MAX_CLASSES, "labels")
-    if not sizes:
+    counts = _label_counts(rows, target)
+    labels = tuple(labels or counts)
+    present = [label for label in labels if counts[label]]
+    if not present:
         logger.warning("no rows to fit %s on; all classes are equally likely", target.column)
-        sizes = [(label, 1, 0) for label in target.classes]
-    counts = {label: count for label, count, _ in sizes}
-    width = max(width for _, _, width in sizes)
-    frequency_order = _by_frequency(target, counts)
-    labels = tuple(labels or frequency_order)
-    present = [label for label in labels if label in counts]
+        return LinearClassifier(labels, np.zeros(len(labels)), np.zeros((len(labels), 0)))
+    width = rows.select(F.size(features)).first()[0]
 
     # With one class or no features, the class frequencies are the whole model.
     intercepts = np.log([counts[label] for label in present])

@@ -14,6 +14,7 @@ from moodline.models.linear import LinearClassifier
 from moodline.models.stages import (
     MeanWordVector,
     StageWithFiles,
+    averages_word_vectors,
     word2vec_features,
     word_table_encoder,
 )
@@ -97,9 +98,9 @@ class SentimentModel:
         Averaging and weighting are both linear, so the weights can be applied once per vocabulary
         word. A text then costs two or three additions per word instead of one per vector position.
         """
-        *text_stages, last = self.features.stages
-        if not isinstance(last, MeanWordVector):
+        if not averages_word_vectors(self.features):
             return None
+        *text_stages, last = self.features.stages
         class_scores = last.vectors.projected(self.classifier.weights)
         return PipelineModel([*text_stages, MeanWordVector(class_scores)])
 

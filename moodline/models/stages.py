@@ -146,6 +146,11 @@ def word_table_encoder(vectors: WordVectors) -> PipelineModel:
     return PipelineModel([LetterRuns(), MeanWordVector(vectors)])
 
 
+def averages_word_vectors(features: PipelineModel) -> bool:
+    """Whether a chain's features are means of word vectors, and so cheap and linear."""
+    return isinstance(features.stages[-1], MeanWordVector)
+
+
 def text_and_label_chain(stop_words: Iterable[str], label: str) -> Pipeline:
     """The text stages, then numbering ``label`` from 0 by falling frequency, ties by name."""
     indexer = StringIndexer(inputCol=label, outputCol="class_index", handleInvalid="keep")

@@ -14,7 +14,11 @@ from tests.helpers import data_folder
 
 # Every example is a Spark job, so there are few of them, each with many rows.
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -33,7 +33,7 @@ def field(number, value):
 
 
 def lookup_network(size):
-    """An ONNX model with a single Gather node. Element types: 1 is float and 7 is int64."""
+    """An ONNX model with a single Gather node. Types: 1 is float, 6 int32 and 7 int64."""
 
     def port(name, element_type):
         return field(1, name) + field(2, field(1, field(1, element_type)))
@@ -42,8 +42,8 @@ def lookup_network(size):
     table = field(1, size) * 2 + field(2, 1) + field(8, b"table")
     table += field(9, np.eye(size, dtype="<f4").tobytes())
     graph = field(1, node) + field(2, b"lookup") + field(5, table)
-    for name in (b"input_ids", b"attention_mask", b"token_type_ids"):
-        graph += field(11, port(name, 7))
+    for name, element_type in {b"input_ids": 7, b"attention_mask": 7, b"token_type_ids": 6}.items():
+        graph += field(11, port(name, element_type))
     return field(1, 8) + field(7, graph + field(12, port(b"states", 1))) + field(8, field(2, 13))
 
 
