@@ -16,14 +16,16 @@ MAX_CONCURRENT_JOBS = 6
 
 
 def in_parallel(
-    spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]
+    spark: SparkSession,
+    jobs: Mapping[Hashable, Callable[[], Any]],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> dict[Hashable, Any]:
-    """Call the functions at once and return their results under the same keys.
+    """Call the functions side by side and return their results under the same keys.
 
     Model fits and small writes are chains of short Spark jobs that leave most cores idle. The
     threads inherit the caller's job group, so cancelling it cancels them.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()
         }

@@ -1,13 +1,13 @@
 """Experiments that compare ways to train: penalties, label rules and feature families.
 
-Each computes its features once and fits its classifiers side by side.
+Each computes its features once for all of its fits.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,7 +26,7 @@ from moodline.models.linear import (
 )
 from moodline.operators import confusion
 from moodline.operators.corpus import label_by_both_rules
-from moodline.plans.concurrency import in_parallel, write_all
+from moodline.plans.concurrency import MAX_CONCURRENT_JOBS, in_parallel, write_all
 from moodline.plans.training import holdout_log
 from moodline.sources.folders import checkpoint
 from moodline.sources.local_rows import collect_bounded
@@ -87,18 +87,26 @@ def compare_feature_families(
     return _compare(examples, variants, folder)
 
 
+def _run_fits(
+    rows: DataFrame, fits: Mapping[Hashable, Callable[[], LinearClassifier]]
+) -> dict[Hashable, LinearClassifier]:
+    """Each fit caches its own copy of the rows, so only fits on few rows run side by side."""
+    spark = rows.sparkSession
+    is_large = rows.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    return in_parallel(spark, fits, at_once=1 if is_large else MAX_CONCURRENT_JOBS)
+
+
 def _compare(
     examples: DataFrame, variants: Mapping[str, tuple[str, Target]], folder: str
 ) -> Comparison:
     """Fit each variant's feature column and target, and predict into a column of its name."""
-    spark = examples.sparkSession
     rows = checkpoint(examples)
     train = rows.where(F.col("split_name") == TRAIN)
     fits = {
         name: partial(fit_classifier, train, target, features=features)
         for name, (features, target) in variants.items()
     }
-    classifiers = in_parallel(spark, fits)
+    classifiers = _run_fits(rows, fits)
     rows = rows.withColumns(
         {name: classifiers[name].weigh(features) for name, (features, _) in variants.items()}
     )
@@ -142,7 +150,7 @@ def search_l2_strength(
         for strength in strengths
         for fold in range(1, folds + 1)
     }
-    classifiers = in_parallel(spark, fits)
+    classifiers = _run_fits(rows, fits)
 
     def judge(fold: int) -> DataFrame:
         unseen = rows.where(F.col("fold_no") == fold)
