@@ -97,7 +97,7 @@ def main_text(html: str) -> str:
     for home, text in blocks:
         _award(home, text)
 
-    best = max(elements, key=lambda element: element.score)
+    best = max(_declared_part(elements) or elements, key=lambda element: element.score)
     if best.link_density >= _MENU_LINK_DENSITY:
         return ""
     kept = set(_article_parts(best, elements))
@@ -149,6 +149,20 @@ def _award(home: _Element, text: str) -> None:
             break
 
 
+def _declared_part(elements: list[_Element]) -> list[_Element]:
+    """The elements with text in an ``<article>`` that has a headline, or else in ``<main>``."""
+    headed = set()
+    for element in reversed(elements):
+        if element.in_article and (element.tag == "h1" or element in headed):
+            headed.add(element.parent)
+    inside = {element for element in headed if element.in_article}
+    inside = inside or {element for element in elements if element.tag == "main"}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return [element for element in elements if element in inside and element.characters]
+
+
 def _article_parts(best: _Element, elements: list[_Element]) -> list[_Element]:
     """The best container, widened to its ``<article>`` or bare wrappers, and fitting siblings."""
     scores = {element: element.score for element in elements}
@@ -228,10 +242,10 @@ class _Page(HTMLParser):
             ended, barriers = map(self._innermost, _ENDS_OPEN[tag])
             if ended > barriers:
                 self._close_from(ended)
-        if not self._open[-1][1].is_unread and (tag in _BLOCKS or tag == "br"):
+        if tag in _BLOCKS and self._open[-1][1].tag not in _UNREAD:
+            self._close_from(self._innermost(["p"]))
+        if (tag in _BLOCKS or tag == "br") and not self._open[-1][1].is_unread:
             self._end_block()
-            if tag != "br":
-                self._close_from(self._innermost(["p"]))
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append((tag, self._element(tag, dict(attrs))))
@@ -264,7 +278,9 @@ class _Page(HTMLParser):
             words = {word.lower() for word in _CLASS_WORD.findall(_STATE_CLASS.sub("", labels))}
             style = attributes.get("style") or ""
             is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
-        if parent.is_unread or tag in _UNREAD or is_hidden:
+        if parent.is_unread:
+            return _Element(parent.tag, parent, is_unread=True)
+        if tag in _UNREAD or is_hidden:
             return _Element(tag, parent, is_unread=True)
 
         is_marked = tag not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
