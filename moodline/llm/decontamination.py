@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from moodline.llm.arrays import as_lists, mix, offsets_of, ranges
 from moodline.llm.batches import Columns, map_texts, scan_texts
 from moodline.llm.frames import has_unique_ids, row_key, stored, without_keys
-from moodline.llm.words import distinct, fold, hash_words, split_words
+from moodline.llm.words import fold, hash_words, split_words
 
 MASKS = ("110111", "11001011")
 SPAN_WORDS = 16
@@ -172,8 +172,7 @@ def _passes_filter(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = split_words(fold(texts))
-    vocabulary, codes = distinct(words)
-    return hash_words(vocabulary)[0][codes], offsets
+    return hash_words(words), offsets
 
 
 def _seeds(

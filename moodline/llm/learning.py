@@ -49,8 +49,9 @@ def held_back(labels: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+    """The logistic function. An overflow on the way gives the right limit, 0."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -28,6 +28,8 @@ CONTEXT_SLOTS = 1 << 15
 _PARTS = 3
 _NON_ZEROS = 4
 _LONGEST_FORM = 12
+# The parts of a form that get an index vector: length, first byte, last two bytes, last byte.
+_FORM_TRAITS = (0x7F000000, 0x00FF0000, 0x0000FFFF, 0x000000FF)
 _WORDS_PER_STEP = 4096
 N_FEATURES = 2 * WIDTH + 2 * _PARTS + 1
 
@@ -55,10 +57,12 @@ class WordVectors:
 
     def of_words(self, words: pa.Array) -> np.ndarray:
         """The context, form and identity of each word: words by 3 by ``WIDTH``."""
-        for_slot, for_index = hash_words(words)
-        context = self.contexts[slots_of(for_slot, CONTEXT_SLOTS)]
-        form, identity = _index_vectors(*_form_hashes(words)), _index_vectors(for_index)
-        return np.stack([context, _unit(form), _unit(identity)], axis=1)
+        hashes, vectors = hash_words(words), np.empty((len(words), _PARTS, WIDTH), np.float32)
+        forms, codes = distinct(pa.array(_forms(words)))
+        vectors[:, 0] = self.contexts.take(slots_of(hashes, CONTEXT_SLOTS), axis=0)
+        vectors[:, 1] = _form_vectors(forms.to_numpy()).take(codes, axis=0)
+        vectors[:, 2] = _index_vectors(hashes) * _NON_ZEROS**-0.5
+        return vectors
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """``N_FEATURES`` numbers per text, from all its words; zeros for a wordless one.
@@ -87,11 +91,11 @@ def _sum_contexts(batches: Iterator[Columns]) -> Iterator[Columns]:
     for (texts,) in batches:
         words, offsets = split_words(texts)
         vocabulary, codes = distinct(words)
-        for_slot, for_index = hash_words(vocabulary)
-        rows = slots_of(for_slot, CONTEXT_SLOTS) * WIDTH
+        hashes = hash_words(vocabulary)
+        rows = slots_of(hashes, CONTEXT_SLOTS) * WIDTH
         adjacent = np.diff(owners_of(offsets)) == 0
         left, right = codes[:-1][adjacent], codes[1:][adjacent]
-        centres, neighbours = rows[np.r_[left, right]], for_index[np.r_[right, left]]
+        centres, neighbours = rows[np.r_[left, right]], hashes[np.r_[right, left]]
         for positions, signs in _non_zeros(neighbours):
             np.add.at(sums, centres + positions, signs)
     table = sums.reshape(CONTEXT_SLOTS, WIDTH)
@@ -107,25 +111,27 @@ def _non_zeros(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield number * quarter + (draw >> 2 & quarter - 1), (draw & 2) - 1
 
 
-def _index_vectors(*features: np.ndarray) -> np.ndarray:
-    vectors, rows = np.zeros((len(features[0]), WIDTH), np.float32), np.arange(len(features[0]))
-    for hashes in features:
-        for positions, signs in _non_zeros(hashes):
-            vectors[rows, positions] += signs
-    return vectors
+def _index_vectors(hashes: np.ndarray) -> np.ndarray:
+    vectors, rows = np.zeros(len(hashes) * WIDTH, np.float32), np.arange(len(hashes)) * WIDTH
+    for positions, signs in _non_zeros(hashes):
+        vectors[rows + positions] = signs
+    return vectors.reshape(-1, WIDTH)
 
 
-def _form_hashes(words: pa.Array) -> list[np.ndarray]:
-    """Hashes of each word's length and of the kinds of its first, last and last two bytes."""
+def _forms(words: pa.Array) -> np.ndarray:
+    """Four bytes per word: its length, and the kinds of its first, second last and last byte."""
     kinds = np.arange(256)
     for first, last in ("09", "AZ", "az", "\x80\xff"):
         kinds[ord(first) : ord(last) + 1] = ord(first)
     data, offsets = raw_bytes(words)
     starts, ends, lengths = offsets[:-1], offsets[1:], np.diff(offsets)
-    final = kinds[data[ends - 1]]
-    ending = final + 256 * kinds[data[np.maximum(ends - 2, starts)]] * (lengths > 1)
-    forms = [np.minimum(lengths, _LONGEST_FORM), kinds[data[starts]], final, ending]
-    return [mix(form * len(forms) + number) for number, form in enumerate(forms, 1)]
+    first, second_last, last = (kinds[data[at]] for at in (starts, ends - 2, ends - 1))
+    second_last *= lengths > 1
+    return np.minimum(lengths, _LONGEST_FORM) << 24 | first << 16 | second_last << 8 | last
+
+
+def _form_vectors(forms: np.ndarray) -> np.ndarray:
+    return _unit(sum(_index_vectors(mix(forms & trait | trait << 31)) for trait in _FORM_TRAITS))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -13,14 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from moodline.llm.arrays import (
     as_lists,
@@ -42,7 +41,8 @@ from moodline.llm.frames import (
     with_group_minimum,
     without_keys,
 )
-from moodline.llm.words import split_words
+from moodline.llm.hashing import xxh64
+from moodline.llm.words import raw_bytes, split_words
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -55,7 +55,8 @@ _LARGEST_DISTANCE = 6
 _VARIANT = np.dtype([("variant", "u8"), ("flip", "u2")])
 # 2^64 divided by the golden ratio: multiplying by it scatters values that differ in few bits.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_VARIANTS_PER_STEP = 1 << 21
+_VARIANTS_PER_STEP = 1 << 15
+_VARIANTS_PER_PACKING = 1 << 18
 _VARIANTS_PER_BUCKET = 1 << 19
 _VARIANTS_PER_TASK = 1 << 22
 
@@ -156,16 +157,14 @@ def _with_roots(prints: DataFrame, max_distance: int, passes: int) -> DataFrame:
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     words, offsets = split_words(pc.ascii_lower(texts))
-    joined = pc.binary_join(as_lists(words, offsets[[0, -1]]), " ")[0].as_buffer().to_pybytes()
+    joined, _ = raw_bytes(pc.binary_join(as_lists(words, offsets[[0, -1]]), " "))
     word_starts = offsets_of(pc.binary_length(words).to_numpy() + 1)
 
     n_words = np.diff(offsets)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first = ranges(offsets[:-1], n_shingles)
     after = first + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
-    extents = map(slice, memoryview(word_starts[first]), memoryview(word_starts[after] - 1))
-    digests = map(xxh64_intdigest, map(joined.__getitem__, extents), repeat(_SHINGLE_SEED))
-    hashes = np.fromiter(digests, np.uint64, len(first)).view(np.int64)
+    hashes = xxh64(joined, word_starts[first], word_starts[after] - 1, _SHINGLE_SEED).view(np.int64)
 
     prints, shingle_offsets = np.zeros(len(texts), np.int64), offsets_of(n_shingles)
     for bit in range(_BITS):
@@ -191,15 +190,22 @@ class _Ball:
         self, batches: Iterator[pa.RecordBatch], share: int, passes: int, buckets: int
     ) -> Iterator[pa.RecordBatch]:
         """Blocks of those variants of each fingerprint that belong to one pass."""
-        step = max(1, _VARIANTS_PER_STEP // len(self.flips))
         for batch in batches:
             prints = batch.column(0).to_numpy().view(np.uint64)
-            for start in range(0, len(prints), step):
-                variants = (prints[start : start + step, None] ^ self.flips).ravel()
-                slots = slots_of(variants * _SCATTER, passes * buckets) - share * buckets
-                due = np.flatnonzero((slots >= 0) & (slots < buckets))
-                records = records_of(_VARIANT, variants[due], due % len(self.flips))
-                yield pa.record_batch(pack(records, slots[due]), names=["bucket", "block"])
+            for some in self._portions(prints, passes * _VARIANTS_PER_PACKING):
+                steps = self._portions(some, _VARIANTS_PER_STEP)
+                records = np.concatenate([self._variants(few, share, passes) for few in steps])
+                slots = slots_of(records["variant"] * _SCATTER, passes * buckets) - share * buckets
+                yield pa.record_batch(pack(records, slots), names=["bucket", "block"])
+
+    def _portions(self, prints: np.ndarray, n_variants: int) -> list[np.ndarray]:
+        size = max(1, n_variants // len(self.flips))
+        return [prints[start : start + size] for start in range(0, len(prints), size)]
+
+    def _variants(self, prints: np.ndarray, share: int, passes: int) -> np.ndarray:
+        variants = (prints[:, None] ^ self.flips).ravel()
+        due = np.flatnonzero(slots_of(variants * _SCATTER, passes) == share)
+        return records_of(_VARIANT, variants[due], due % len(self.flips))
 
     def meet(self, _bucket: int, data: np.ndarray) -> Columns:
         """Link the senders of each variant to its hub, the smallest sender within r bits of it.

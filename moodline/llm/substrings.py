@@ -143,7 +143,7 @@ class _Windows:
     def _hash(self, texts: pa.Array, keys: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = split_words(texts)
         vocabulary, codes = distinct(words)
-        for_routing, for_counting = hash_words(vocabulary)
+        for_routing, for_counting = (hash_words(vocabulary, seed) for seed in (1, 2))
         n_windows = np.maximum(np.diff(offsets) - self.width + 1, 0)
         starts = ranges(offsets[:-1], n_windows)
 

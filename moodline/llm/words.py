@@ -9,9 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_128_digest
 
 from moodline.llm.arrays import offsets_of
+from moodline.llm.hashing import xxh64
 
 SPACE = 0x20
 
@@ -48,6 +48,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts)
     words, offsets = lists.flatten(), lists.offsets.to_numpy()
     filled = pc.binary_length(words).to_numpy() > 0
+    if filled.all():
+        return words, offsets.astype(np.int64)
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
@@ -69,10 +71,10 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy()
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """Two independent 64-bit hashes of each word, as the two rows of a matrix."""
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.frombuffer(b"".join(map(xxh3_128_digest, spellings)), np.uint64).reshape(-1, 2).T
+def hash_words(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word. Different seeds give independent hashes."""
+    data, offsets = raw_bytes(words)
+    return xxh64(data, offsets[:-1], offsets[1:], seed)
 
 
 class WordMemo:
