@@ -25,10 +25,10 @@ def export_word_vectors(
     The valences are only there to judge the vectors by; training sees neither them nor any label.
     """
     pieces = skip_gram.sentences(texts, stop_words)
-    vectors = skip_gram.learn_word_vectors(pieces, settings).table
+    words = folders.checkpoint(skip_gram.vocabulary(pieces, settings.min_count))
+    vectors = skip_gram.learn_word_vectors(pieces, settings, words).table
     table = (
-        skip_gram.vocabulary(pieces, settings.min_count)
-        .join(vectors.withColumnRenamed("token", "word"), "word")
+        words.join(vectors.withColumnRenamed("token", "word"), "word")
         .join(lexicon, "word", "left")
         .select("word", "n_occurrences", "valence", F.col("embedding").cast("array<double>"))
     )
