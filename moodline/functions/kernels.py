@@ -34,11 +34,14 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def mean_vectors(pieces: pa.Array, vocabulary: pd.Index, dimensions: np.ndarray) -> pa.Array:
+def mean_vectors(
+    pieces: pa.Array, vocabulary: pd.Index, dimensions: np.ndarray, joined: pa.Array | None = None
+) -> pa.Array:
     """Per list of pieces, how many are known and their mean vector, unknown ones being zero.
 
     ``dimensions`` has a row per vector position and a column per vocabulary word. Summing one
     position at a time keeps memory in step with the number of pieces, however wide the vectors.
+    ``joined`` lists, per row, the vectors of further known pieces that the vocabulary lacks.
     """
     lengths = pc.list_value_length(pieces).fill_null(0).to_numpy()
     coded = pc.list_flatten(pieces).dictionary_encode()
@@ -50,7 +53,12 @@ def mean_vectors(pieces: pa.Array, vocabulary: pd.Index, dimensions: np.ndarray)
     sums = np.empty((len(dimensions), len(pieces)))
     for at, dimension in enumerate(dimensions):
         sums[at] = np.bincount(owners, dimension[columns], len(pieces))
-    n_known = pa.array(np.bincount(owners, minlength=len(pieces)), pa.int32())
+    n_known = np.bincount(owners, minlength=len(pieces)).astype(np.int32)
+    if joined is not None:
+        counts = pc.list_value_length(joined).fill_null(0).to_numpy()
+        vectors = to_matrix(pc.list_flatten(joined), len(dimensions))
+        sums[:, counts > 0] += np.add.reduceat(vectors, (counts.cumsum() - counts)[counts > 0]).T
+        n_known += counts
     means = to_lists((sums / np.maximum(lengths, 1)).T)
     return pa.StructArray.from_arrays([n_known, means], ["n_known", "features"])
 

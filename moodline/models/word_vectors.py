@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from moodline.functions.kernels import mean_vectors, to_lists, to_matrix
-from moodline.operators.words import aggregate_matches, join_words
+from moodline.operators.words import heaviest, join_words
+from moodline.sources.folders import checkpoint
 
 # Every Python worker holds its own copy of a broadcast table.
 MAX_BROADCAST_BYTES = 256 << 20
 
 _INDEX_BYTES_PER_WORD = 100
+_LONGEST_FREQUENT_WORD = 100
 
 
 def multiply(vectors: Column | str, weights: np.ndarray) -> Column:
@@ -50,7 +52,8 @@ class WordVectors:
     """Rows of ``token`` (never twice) and ``embedding``, with their measured shape.
 
     A table within ``max_broadcast_bytes`` is broadcast, and texts are embedded where they are
-    read. A larger one is joined to the words by shuffling, with the same results.
+    read. Of a larger one only the most frequent words are broadcast and the others are joined, with
+    the same results.
     """
 
     table: DataFrame
@@ -68,10 +71,18 @@ class WordVectors:
         shape = TableShape(*(size or 0 for size in sizes))
         return cls(table.select("token", "embedding"), shape, max_broadcast_bytes)
 
-    def _fits(self, width: int) -> bool:
+    def _bytes_per_word(self, width: int) -> int:
         is_float = self.table.schema["embedding"].dataType.elementType == FloatType()
-        per_word = width * (4 if is_float else 8) + _INDEX_BYTES_PER_WORD
-        return self.shape.n_words * per_word + self.shape.token_bytes <= self.max_broadcast_bytes
+        return width * (4 if is_float else 8) + _INDEX_BYTES_PER_WORD
+
+    def _fits(self, width: int) -> bool:
+        size = self.shape.n_words * self._bytes_per_word(width) + self.shape.token_bytes
+        return size <= self.max_broadcast_bytes
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table is broadcast, so that averaging needs no shuffle."""
+        return self._fits(self.shape.width)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -91,30 +102,48 @@ class WordVectors:
         known = self.table.select(F.col("token").alias("word"), F.lit(True).alias("is_known"))
         return join_words(words, known, "left", table_is_small=self._fits(width=0))
 
-    def average(self, rows: DataFrame, pieces: str) -> DataFrame:
-        """Add ``n_pieces``, ``n_known`` and ``features`` for an array column of words.
+    def average(self, rows: DataFrame, pieces: str, output: str = "features") -> DataFrame:
+        """Add ``n_pieces``, ``n_known`` and the ``output`` vector for an array column of words.
 
-        ``features`` is the sum of the known pieces' vectors divided by the number of all pieces,
-        and all zeros if none is known.
+        It is the sum of the known pieces' vectors divided by the number of all pieces, and all
+        zeros if none is known.
         """
         rows = rows.withColumn("n_pieces", F.array_size(pieces))
-        if self._fits(self.shape.width):
-            return self._average_in_place(rows, pieces)
-        return self._average_by_shuffle(rows, pieces)
-
-    def _average_in_place(self, rows: DataFrame, pieces: str) -> DataFrame:
+        if self.is_small:
+            averaged = rows.withColumn("_mean", self._mean(pieces))
+        else:
+            averaged = self._with_rare_words_joined(rows, pieces)
+        vector = F.col("_mean.features").alias(output)
+        return averaged.select(*rows.columns, "_mean.n_known", vector)
+
+    def _mean(self, pieces: str, *joined: str) -> Column:
         shared = self._broadcast
 
         @F.arrow_udf("struct<n_known: int, features: array<double>>")
-        def mean_word_vector(batch: pa.Array) -> pa.Array:
-            return mean_vectors(batch, *shared.value)
-
-        averaged = rows.withColumn("_mean", mean_word_vector(pieces))
-        return averaged.select(*rows.columns, "_mean.*")
-
-    def _average_by_shuffle(self, rows: DataFrame, pieces: str) -> DataFrame:
-        positions = (F.get("embedding", at) for at in range(self.shape.width))
-        means = F.array(*(F.avg(F.coalesce(number, F.lit(0.0))) for number in positions))
-        aggregates = [F.count("embedding").cast("int").alias("n_known"), means.alias("features")]
-        table = self.table.withColumnRenamed("token", "word")
-        return aggregate_matches(rows, pieces, table, aggregates, table_is_small=False)
+        def mean_word_vector(*batches: pa.Array) -> pa.Array:
+            return mean_vectors(batches[0], *shared.value, *batches[1:])
+
+        return mean_word_vector(pieces, *joined)
+
+    def _with_rare_words_joined(self, rows: DataFrame, pieces: str) -> DataFrame:
+        """Add ``_mean``, from as many broadcast words as fit and a join for the remaining ones.
+
+        Frequent words make up most occurrences, so few vectors are shuffled and no key is hot.
+        """
+        # The checkpoint pins the generated ids; a retried task could otherwise number rows anew.
+        numbered = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+        words = numbered.select("_id", F.explode(pieces).alias("token"))
+
+        per_word = self._bytes_per_word(self.shape.width) + _LONGEST_FREQUENT_WORD
+        short = words.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
+        counts = checkpoint(short.groupBy("token").count())
+        frequent = heaviest(counts, F.col("count"), self.max_broadcast_bytes // per_word)
+        frequent = F.broadcast(frequent.select("token"))
+
+        rare = words.join(frequent, "token", "left_anti").join(self.table, "token")
+        # Collecting before the shuffle would only add a sort.
+        rare = rare.repartition("_id")
+        rare = rare.groupBy("_id").agg(F.collect_list("embedding").alias("_rare"))
+        in_place = replace(self, table=self.table.join(frequent, "token", "left_semi"))
+        mean = in_place._mean(pieces, "_rare")
+        return numbered.join(rare, "_id", "left").withColumn("_mean", mean)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from moodline.sources.folders import checkpoint
 
 SALTS = 16
 
+_BANDS_PER_DOUBLING = 8
+
 
 def occurrences(rows: DataFrame, words: str, *kept: str) -> DataFrame:
     """One row per element of the array ``words``: ``word``, ``is_first`` and the ``kept`` columns.
@@ -26,6 +30,20 @@ def occurrences(rows: DataFrame, words: str, *kept: str) -> DataFrame:
     )
 
 
+def heaviest(rows: DataFrame, weight: Column, max_rows: int) -> DataFrame:
+    """All rows from some positive weight upwards, chosen so that at most ``max_rows`` are left.
+
+    The cut comes from a logarithmic histogram of the weights, so no task sorts the rows.
+    """
+    band = F.floor(F.log2(weight) * _BANDS_PER_DOUBLING)
+    lowest, room = math.inf, max_rows
+    for number, size in sorted(rows.groupBy(band).count().collect(), reverse=True):
+        if size > room:
+            break
+        lowest, room = number, room - size
+    return rows.where(band >= lowest)
+
+
 def join_words(rows: DataFrame, table: DataFrame, how: str, table_is_small: bool) -> DataFrame:
     """Join on ``word``, where one word may fill a large share of ``rows``.
 
