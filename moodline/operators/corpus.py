@@ -6,7 +6,7 @@ scores n-fold. Texts keep their case and spacing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import INCLUSIVE, STRICT, Thresholds, three_class, two_class
@@ -38,8 +38,12 @@ def label_texts(scores: DataFrame, thresholds: Thresholds = STRICT) -> DataFrame
 
     The mean is a scalar subquery, so it stays in the plan and shares the shuffle of the scores.
     """
+    return label_against(scores, scores.agg(F.avg("weighted_sum")).scalar(), thresholds)
+
+
+def label_against(scores: DataFrame, mean: Column, thresholds: Thresholds = STRICT) -> DataFrame:
+    """``label_texts`` for a mean score that is already known."""
     score = F.col("weighted_sum")
-    mean = scores.agg(F.avg(score)).scalar()
     return scores.withColumns(
         {"sent_binary": two_class(score, mean), "sent_multi": three_class(score, thresholds)}
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodline.plans.growing_corpus import GrowingCorpus
+from moodline.plans.growing_corpus import read_corpus
 from moodline.queries import sql_parts as sql
 from moodline.queries.inputs import Inputs
 from moodline.queries.speakers import SENTIMENT_RANKING_SQL
@@ -43,9 +43,7 @@ def stream_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "live-corpus")
     lines = inputs.stream("dialogue")
     dialogue.start_corpus_labelling(lines, inputs.scorer, folder).awaitTermination()
-    corpus = GrowingCorpus(spark, folder)
-    corpus.publish()
-    return corpus.read().drop("n_lines", "last_delivery")
+    return read_corpus(spark, folder).drop("n_lines", "last_delivery")
 
 
 def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
