@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _ESCAPES = {code: f"\\u{code:04x}" for code in range(128) if not chr(code).isalnum()}
 
 
@@ -22,6 +25,11 @@ def is_one_of(name: str, values: Iterable[str]) -> str:
     return f"({name} IN ({listed}))" if listed else "false"
 
 
+def filter_by(array: Column | str, test: str) -> Column:
+    """The elements of an array that pass a ``test`` written as an SQL lambda function."""
+    return F.call_function("filter", array, F.expr(test))
+
+
 def double_array(values: Iterable[float]) -> str:
     """An array of finite doubles."""
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

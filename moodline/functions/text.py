@@ -11,6 +11,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodline.functions.sql_text import filter_by, is_one_of
+
 # The punctuation marks that cleaning turns into spaces.
 PUNCTUATION = '_"():;,.!?-'
 MIN_TOKEN_LENGTH = 3
@@ -58,7 +60,7 @@ def remove_stop_words(pieces: Column | str, stop_words: Iterable[str]) -> Column
     Cleaning has deleted the apostrophes by then, so "don't" survives as "dont".
     """
     possible = [word for word in stop_words if "'" not in word]
-    return F.filter(pieces, lambda piece: ~piece.isin(possible))
+    return filter_by(pieces, f"piece -> NOT {is_one_of('piece', possible)}")
 
 
 def tokens(text: Column | str, stop_words: Iterable[str]) -> Column:

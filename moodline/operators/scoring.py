@@ -58,17 +58,18 @@ class LexiconScorer:
         if len(entries) > self._max_inline_entries or characters > MAX_INLINE_CHARACTERS:
             return None
         valences = dict(sorted(entries))
-        if len(valences) < len(entries):
-            raise ValueError("the lexicon lists a word twice")
+        _refuse_repeats(len(entries), len(valences))
         return valences
 
     @cached_property
     def is_small(self) -> bool:
-        """Whether the lexicon may be sent to every executor."""
+        """Whether the lexicon may be sent to every executor. A repeated word is an error."""
         if self._inline_valences is not None:
             return True
         size = F.sum(F.octet_length("word") + _HASH_TABLE_BYTES_PER_ENTRY)
-        return self.lexicon.agg(size).first()[0] <= self._max_broadcast_bytes
+        n_bytes, *counts = self.lexicon.agg(size, F.count("*"), F.count_distinct("word")).first()
+        _refuse_repeats(*counts)
+        return n_bytes <= self._max_broadcast_bytes
 
     def is_stop_word(self, column: str) -> Column:
         """Whether the named column holds a stop word."""
@@ -137,6 +138,11 @@ class LexiconScorer:
         )
 
 
+def _refuse_repeats(n_entries: int, n_words: int) -> None:
+    if n_words < n_entries:
+        raise ValueError("the lexicon lists a word twice")
+
+
 def label_lines(
     dialogue: DataFrame, scorer: LexiconScorer, thresholds: Thresholds = STRICT
 ) -> DataFrame:

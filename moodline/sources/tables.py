@@ -8,11 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.sources.folders import size_in_bytes
-from moodline.sources.local_rows import collect_bounded
 from moodline.sources.schemas import TABLE_SCHEMAS
 
-MAX_STOP_WORDS = 20_000
-
 # By default Spark cuts no scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed text that is worth a task of its own.
@@ -58,5 +55,4 @@ class Tables:
     @cached_property
     def stop_words(self) -> list[str]:
         """The stop list, which jobs take as a setting."""
-        rows = collect_bounded(self.read("stop_words"), MAX_STOP_WORDS, "stop words")
-        return sorted(row.word for row in rows)
+        return sorted(self.read("stop_words").toArrow()["word"].to_pylist())

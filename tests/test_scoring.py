@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from moodline import LexiconScorer, Thresholds, analyse_dialogue, label_corpus, rank_speakers
 from moodline.operators import corpus, estimates, lexicon_audit, scoring, speakers
+from moodline.operators.dialogue import token_rows
 from moodline.plans import analysis
 from moodline.sources.local_rows import local_frame
+from moodline.sources.tables import Tables
 from tests.helpers import assert_rows, rows_of
 
 LEXICON_SCHEMA = "word string, valence int"
@@ -130,10 +132,21 @@ def test_an_empty_lexicon_scores_nothing(spark, sketch):
     assert rows_of(scoring.completeness(sketch, scorer)) == [(12, 1, 1, 10, 8, 0, 0)]
 
 
-def test_a_lexicon_with_a_repeated_word_is_refused(spark, sketch):
-    scorer = LexiconScorer(local_frame(spark, [("good", 3), ("good", 1)], LEXICON_SCHEMA))
+@pytest.mark.parametrize("bounds", [(9, 999), (1, 999), (1, 0)], ids=["plan", "broadcast", "join"])
+def test_a_lexicon_with_a_repeated_word_is_refused(spark, sketch, bounds):
+    lexicon = local_frame(spark, [("good", 3), ("good", 1)], LEXICON_SCHEMA)
     with pytest.raises(ValueError, match="twice"):
-        scorer.score_lines(sketch)
+        LexiconScorer(lexicon, [], *bounds).score_lines(sketch)
+
+
+def test_a_stop_list_may_be_very_long(spark, sketch, sketch_scorer, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    words = spark.range(25_000).selectExpr("if(id = 24999, 'bad', 'unused' || id) AS word")
+    words.write.parquet(tables.path("stop_words"))
+    long = LexiconScorer(sketch_scorer.lexicon, tables.stop_words)
+    short = LexiconScorer(sketch_scorer.lexicon, ["bad"])
+    assert_rows(corpus.text_scores(sketch, long), corpus.text_scores(sketch, short))
+    assert_rows(token_rows(sketch, long.stop_words), token_rows(sketch, ["bad"]))
 
 
 def test_the_report_replaces_an_earlier_one_and_names_its_inputs(
