@@ -31,6 +31,10 @@ def _stop_words(args: Arguments) -> list[str]:
     return args.stop_words.read_text(encoding="utf-8").lower().split()
 
 
+def _csv_options(args: Arguments) -> dict[str, bool | str | None]:
+    return {"multi_line": args.multi_line, "quarantine": args.quarantine}
+
+
 def _encoder(spark: SparkSession, args: Arguments) -> PipelineModel | str:
     if args.transformer is not None:
         return args.transformer
@@ -49,28 +53,39 @@ def _report(model: str, metrics: dict[str, float | None]) -> None:
 def _rank(spark: SparkSession, args: Arguments) -> None:
     """Print the most talkative speakers, most positive first."""
     ranking = analysis.rank_speakers(
-        spark, args.dialogue, args.lexicon, _stop_words(args), args.count
+        spark, args.dialogue, args.lexicon, _stop_words(args), args.count, **_csv_options(args)
     )
     ranking.show(args.count, truncate=False)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Write the whole dialogue analysis as one report."""
-    analysis.analyse_dialogue(spark, args.dialogue, args.lexicon, args.output, _stop_words(args))
+    analysis.analyse_dialogue(
+        spark, args.dialogue, args.lexicon, args.output, _stop_words(args), **_csv_options(args)
+    )
+
+
+def _tokenise(spark: SparkSession, args: Arguments) -> None:
+    """Write one row per token, with the file and line where it stands."""
+    analysis.tokenise_files(
+        spark, args.dialogue, _stop_words(args), folder=args.output, **_csv_options(args)
+    )
 
 
 def _label(spark: SparkSession, args: Arguments) -> None:
     """Write the labelled corpus that training reads."""
     thresholds = Thresholds(args.low, args.high, args.inclusive)
-    sources = args.dialogue, args.lexicon
+    paths = args.dialogue, args.lexicon, args.corpus
     labelling.label_corpus(
-        spark, *sources, args.corpus, _stop_words(args), thresholds, args.single_file
+        spark, *paths, _stop_words(args), thresholds, args.single_file, **_csv_options(args)
     )
 
 
 def _train_word2vec(spark: SparkSession, args: Arguments) -> None:
     """Train the two-class model on word vectors learned from the corpus."""
-    vectors = SkipGram(width=args.width, passes=args.passes, min_count=args.min_count)
+    vectors = SkipGram(
+        width=args.width, passes=args.passes, min_count=args.min_count, partitions=args.partitions
+    )
     run = training.train_word2vec_classifier(
         spark, args.corpus, _stop_words(args), f"{args.models}/{WORD2VEC}", vectors=vectors
     )
@@ -87,7 +102,8 @@ def _train_encoder(spark: SparkSession, args: Arguments) -> None:
 def _run_all(spark: SparkSession, args: Arguments) -> None:
     """Label, train both models and answer the requests, skipping stages that are finished."""
     inputs = args.dialogue, args.lexicon, _stop_words(args), _encoder(spark, args)
-    run = run_all_stages(spark, *inputs, _requests(spark.read, args), args.output)
+    requests = _requests(spark.read, args)
+    run = run_all_stages(spark, *inputs, requests, args.output, **_csv_options(args))
     for model, metrics in run.metrics.items():
         _report(model, metrics)
 
@@ -114,9 +130,9 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 
 _PATHS = {
-    "dialogue": "CSV file or folder with a header and the columns speaker and text",
+    "dialogue": "CSV file or folder with the header raw_character_text,spoken_words",
     "lexicon": "headerless word list: a word, a comma or tab, and a valence per line",
-    "corpus": "Parquet folder of the labelled corpus",
+    "corpus": "folder of the labelled corpus; training also reads a growing one",
     "models": "folder that holds the models, as w2v and bert",
     "requests": "Parquet folder of scoring requests",
     "output": "folder for the result",
@@ -133,12 +149,16 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         for path in paths:
             own.add_argument(path, help=_PATHS[path])
+        if "dialogue" in paths:
+            own.add_argument("--multi-line", action="store_true", help="fields hold line breaks")
+            own.add_argument("--quarantine", help="folder for malformed transcript lines")
         return own
 
     rank = command("rank", _rank, "dialogue", "lexicon")
     rank.add_argument("--count", type=int, default=TOP_SPEAKERS, help="number of speakers")
 
     command("analyse", _analyse, "dialogue", "lexicon", "output")
+    command("tokenise", _tokenise, "dialogue", "output")
 
     label = command("label", _label, "dialogue", "lexicon", "corpus")
     label.add_argument("--low", type=int, default=STRICT.low, help="lower end of neutral")
@@ -150,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     word2vec.add_argument("--width", type=int, default=SkipGram.width)
     word2vec.add_argument("--passes", type=int, default=SkipGram.passes)
     word2vec.add_argument("--min-count", type=int, default=SkipGram.min_count)
+    word2vec.add_argument("--partitions", type=int, default=SkipGram.partitions)
 
     for with_encoder in (
         command("train-encoder", _train_encoder, "corpus", "models"),

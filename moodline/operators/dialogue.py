@@ -35,15 +35,17 @@ def tokenised_lines(dialogue: DataFrame, stop_words: Iterable[str]) -> DataFrame
     return lines.withColumn("wo_stop_words", text.remove_stop_words("word_list", stop_words))
 
 
-def token_rows(dialogue: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """One row per token occurrence, numbered from 1 within its line."""
+def token_rows(
+    dialogue: DataFrame, stop_words: Iterable[str], place: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """One row per token occurrence, numbered from 1 within the line that ``place`` identifies."""
     exploded = spoken_lines(dialogue).select(
-        "line_id",
+        *place,
         "raw_char",
         F.posexplode(text.tokens("spoken_words", stop_words)).alias("at", "word"),
     )
     return exploded.select(
-        "line_id",
+        *place,
         (F.col("at") + 1).alias("token_no"),
         "raw_char",
         "word",

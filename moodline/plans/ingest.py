@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline.operators.dialogue import name_speakers
 from moodline.plans.concurrency import in_parallel
 from moodline.sources.sinks import save_table, write_parquet
-from moodline.sources.transcripts import malformed_records, parse_records
+from moodline.sources.transcripts import malformed_records, parse_once
 from moodline.sources.word_lists import accepted_entries, check_lexicon_lines, rejected_lines
 
 
@@ -21,7 +21,7 @@ def ingest_transcripts(
 
     Both replace earlier ones. Returns every record with its ``status`` and fields.
     """
-    parsed = name_speakers(parse_records(records))
+    parsed = name_speakers(parse_once(records))
     accepted = parsed.where(F.col("status") == "ok").drop("status", "record_text")
     writes = {
         "table": partial(save_table, accepted, table, f"{folder}/dialogue"),

@@ -22,12 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder or lies below it, however the two are written."""
-    inner, outer = (
-        file_system.makeQualified(location).toString().rstrip("/") + "/"
-        for file_system, location in (_locate(spark, path), _locate(spark, folder))
-    )
+    inner, outer = (qualified(spark, either).rstrip("/") + "/" for either in (path, folder))
     return inner.startswith(outer)
 
 
@@ -45,6 +48,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names a path has below the root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, with its parent folders."""
     file_system, location = _locate(spark, path)

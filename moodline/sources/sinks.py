@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodline.sources.folders import exists
+from moodline.sources.folders import exists, qualified
 from moodline.sources.local_rows import local_frame
 
 
@@ -46,7 +46,7 @@ def save_table(frame: DataFrame, name: str, folder: str | None = None) -> DataFr
     """
     writer = frame.write.mode("overwrite").format("parquet")
     if folder is not None:
-        writer = writer.option("path", folder)
+        writer = writer.option("path", qualified(frame.sparkSession, folder))
     writer.saveAsTable(name)
     return frame.sparkSession.table(name)
 

@@ -21,7 +21,10 @@ def test_from_files_to_answers(spark, odd, tmp_path, capsys):
         main(["--stop-words", f"{tmp_path}/stop.txt", *arguments])
         return capsys.readouterr().out
 
-    ranking = run("rank", *inputs)
+    run("tokenise", inputs[0], f"{tmp_path}/tokens", "--quarantine", f"{tmp_path}/bad")
+    assert spark.read.parquet(f"{tmp_path}/tokens").count() == 240
+    assert spark.read.parquet(f"{tmp_path}/bad").isEmpty()
+    ranking = run("rank", *inputs, "--multi-line")
     assert ranking.index("Ada") < ranking.index("Bo")
     run("analyse", *inputs, report)
     assert spark.read.parquet(report).select("section").distinct().count() == 5
