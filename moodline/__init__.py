@@ -1,18 +1,22 @@
 """Sentiment analytics for spoken lines, on Apache Spark."""
 
 from moodline.functions.labels import Thresholds
+from moodline.models.annotators import annotation_chain
 from moodline.models.linear import Regression
 from moodline.models.sentiment import SentimentModel
 from moodline.models.skip_gram import SkipGram
 from moodline.models.transformer import TransformerEncoder
 from moodline.operators.scoring import LexiconScorer
-from moodline.plans.analysis import analyse_dialogue, rank_speakers
+from moodline.plans.analysis import analyse_dialogue, rank_speakers, tokenise_files
 from moodline.plans.answering import answer_requests, answer_sentences, load_models
 from moodline.plans.end_to_end import run_all_stages
+from moodline.plans.growing_corpus import GrowingCorpus, read_corpus
 from moodline.plans.labelling import label_corpus
 from moodline.plans.training import train_encoder_classifier, train_word2vec_classifier
+from moodline.sources.transcripts import read_transcripts
 
 __all__ = [
+    "GrowingCorpus",
     "LexiconScorer",
     "Regression",
     "SentimentModel",
@@ -20,12 +24,16 @@ __all__ = [
     "Thresholds",
     "TransformerEncoder",
     "analyse_dialogue",
+    "annotation_chain",
     "answer_requests",
     "answer_sentences",
     "label_corpus",
     "load_models",
     "rank_speakers",
+    "read_corpus",
+    "read_transcripts",
     "run_all_stages",
+    "tokenise_files",
     "train_encoder_classifier",
     "train_word2vec_classifier",
 ]

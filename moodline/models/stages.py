@@ -1,6 +1,7 @@
-"""MLlib stages that lead from a raw text in ``spoken_words`` to its ``features``.
+"""MLlib stages that lead from a raw text to its feature vector.
 
-Cleaning is a stage too, so a saved chain needs nothing but raw text. Null counts as empty.
+Cleaning is a stage too, so a saved chain needs nothing but raw text. Null counts as empty. Every
+stage takes the names of its input and output column, and is saved with them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StopWordsRemover, StringIndexer, Tokenizer
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -25,7 +27,35 @@ from moodline.functions.sql_text import is_one_of, literal
 from moodline.models.word_vectors import WordVectors
 
 
-class StageWithFiles(Transformer, DefaultParamsReadable, DefaultParamsWritable, ABC):
+class ColumnStage(
+    Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable, ABC
+):
+    """A stage that derives one column from another."""
+
+    def __init__(self, input_col: str = "spoken_words", output_col: str = "pieces") -> None:
+        super().__init__()
+        self._set(inputCol=input_col, outputCol=output_col)
+
+    def _text_or_empty(self) -> Column:
+        return F.coalesce(self.getInputCol(), F.lit(""))
+
+
+class StopWordStage(ColumnStage, ABC):
+    """A stage that is saved with a stop list."""
+
+    stopWords = Param(Params._dummy(), "stopWords", "words to drop", TypeConverters.toListString)
+
+    def __init__(
+        self,
+        stop_words: Iterable[str] = (),
+        input_col: str = "spoken_words",
+        output_col: str = "pieces",
+    ) -> None:
+        super().__init__(input_col, output_col)
+        self._set(stopWords=list(stop_words))
+
+
+class StageWithFiles(ColumnStage, ABC):
     """A stage that saves files beside its parameters, so that its folder is self-contained.
 
     ``files_folder`` is where the stage reads its files from, if it has any yet.
@@ -62,44 +92,39 @@ class _StageReader(DefaultParamsReader):
         return stage
 
 
-class WordPieces(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``pieces``: what ``text_stages`` ends in, as one stage of native expressions."""
-
-    stopWords = Param(Params._dummy(), "stopWords", "words to drop", TypeConverters.toListString)
-
-    def __init__(self, stop_words: Iterable[str] = ()) -> None:
-        super().__init__()
-        self._set(stopWords=list(stop_words))
+class WordPieces(StopWordStage):
+    """Adds what ``text_stages`` ends in, as one stage of native expressions."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        kept = f"NOT {is_one_of('piece', self.getOrDefault(self.stopWords))}"
-        cut = dataset.withColumn("pieces", text.word_list(_text_or_empty()))
-        return cut.withColumn("pieces", F.expr(f"filter(pieces, piece -> {kept})"))
+        pieces = text.word_list(self._text_or_empty())
+        kept = text.remove_stop_words(pieces, self.getOrDefault(self.stopWords))
+        return dataset.withColumn(self.getOutputCol(), kept)
 
 
-class LetterRuns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``pieces``: the lower-cased text's runs of letters, stop words included."""
+class LetterRuns(ColumnStage):
+    """Adds the lower-cased text's runs of letters, stop words included."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("pieces", text.letter_runs(_text_or_empty()))
-
-
-def _text_or_empty() -> Column:
-    return F.coalesce("spoken_words", F.lit(""))
+        return dataset.withColumn(self.getOutputCol(), text.letter_runs(self._text_or_empty()))
 
 
 class MeanWordVector(StageWithFiles):
-    """``WordVectors.average`` of the ``pieces`` as a stage.
+    """``WordVectors.average`` of a column of pieces as a stage.
 
     It computes what ``Word2VecModel`` does, but from any vector table of any size.
     """
 
-    def __init__(self, vectors: WordVectors | None = None) -> None:
-        super().__init__()
+    def __init__(
+        self,
+        vectors: WordVectors | None = None,
+        input_col: str = "pieces",
+        output_col: str = "features",
+    ) -> None:
+        super().__init__(input_col, output_col)
         self.vectors = vectors
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.vectors.average(dataset, "pieces")
+        return self.vectors.average(dataset, self.getInputCol(), self.getOutputCol())
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
         self.vectors.table.write.parquet(folder)
@@ -114,43 +139,58 @@ def sql_stage(expression: str, output: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {expression} AS {output} FROM __THIS__")
 
 
-def text_stages(stop_words: Iterable[str]) -> list[Transformer]:
-    """Clean, tokenise and drop stop words, ending in ``wo_stop_words``.
+def text_stages(
+    stop_words: Iterable[str], input_col: str = "spoken_words", output_col: str = "wo_stop_words"
+) -> list[Transformer]:
+    """Clean, tokenise and drop stop words.
 
     These are all built-in stages, so a saved chain of them loads in any of Spark's languages.
     """
     apostrophe, punctuation = literal("'"), literal(f"[{text.PUNCTUATION}]")
-    without_apostrophes = f"replace(coalesce(spoken_words, ''), {apostrophe})"
+    without_apostrophes = f"replace(coalesce(`{input_col}`, ''), {apostrophe})"
     return [
         sql_stage(f"regexp_replace({without_apostrophes}, {punctuation}, ' ')", "cleaned_text"),
         Tokenizer(inputCol="cleaned_text", outputCol="word_list"),
         StopWordsRemover(
             inputCol="word_list",
-            outputCol="wo_stop_words",
+            outputCol=output_col,
             stopWords=list(stop_words),
             caseSensitive=True,
         ),
     ]
 
 
-def word2vec_features(vectors: WordVectors, stop_words: Iterable[str]) -> PipelineModel:
+def word2vec_features(
+    vectors: WordVectors,
+    stop_words: Iterable[str],
+    input_col: str = "spoken_words",
+    output_col: str = "features",
+) -> PipelineModel:
     """The mean vector of a text's cleaned pieces, stop words left out."""
-    return PipelineModel([WordPieces(stop_words), MeanWordVector(vectors)])
+    mean = MeanWordVector(vectors, output_col=output_col)
+    return PipelineModel([WordPieces(stop_words, input_col), mean])
 
 
-def word_table_encoder(vectors: WordVectors) -> PipelineModel:
+def word_table_encoder(
+    vectors: WordVectors, input_col: str = "spoken_words", output_col: str = "features"
+) -> PipelineModel:
     """A fixed sentence encoder: the mean vector of the lower-cased text's runs of letters.
 
     It stands in for a pretrained transformer where there is none.
     """
-    return PipelineModel([LetterRuns(), MeanWordVector(vectors)])
+    return PipelineModel([LetterRuns(input_col), MeanWordVector(vectors, output_col=output_col)])
 
 
 def averages_word_vectors(features: PipelineModel) -> bool:
-    """Whether a chain's features are means of word vectors, and so cheap and linear."""
+    """Whether a chain's features are means of word vectors, and so linear in them."""
     return isinstance(features.stages[-1], MeanWordVector)
 
 
+def is_cheap(features: PipelineModel) -> bool:
+    """Whether computing a chain's features again costs less than storing them."""
+    return averages_word_vectors(features) and features.stages[-1].vectors.is_small
+
+
 def text_and_label_chain(stop_words: Iterable[str], label: str) -> Pipeline:
     """The text stages, then numbering ``label`` from 0 by falling frequency, ties by name."""
     indexer = StringIndexer(inputCol=label, outputCol="class_index", handleInvalid="keep")

@@ -1,11 +1,13 @@
 """Sentence vectors from a pretrained transformer such as BERT (Devlin et al. 2019).
 
 The user supplies a folder with ``model.onnx``, whose first output is the hidden state of every
-token, and its ``tokenizer.json``. Executors need ``onnxruntime`` and ``tokenizers``.
+token, and its ``tokenizer.json``; a ``config.json`` may state the longest input. Executors need
+``onnxruntime`` and ``tokenizers``.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -19,22 +21,25 @@ from pyspark.sql.types import ArrayType, DoubleType
 from moodline.functions.onnx_encoding import POOLINGS, load_encoder
 from moodline.models.stages import StageWithFiles
 from moodline.sources import folders
+from moodline.sources.local_rows import collect_bounded
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
+CONFIG_FILE = "config.json"
+DEFAULT_MAX_TOKENS = 512
 
 # Texts per call to the encoder, which sorts them by length so that batches need little padding.
 _TEXTS_PER_CALL = 2048
 
 
 class TransformerEncoder(StageWithFiles):
-    """A stage that adds ``features``: one case-insensitive vector for all of ``spoken_words``.
+    """A stage that adds one case-insensitive vector for each whole text.
 
     A text longer than the network can take is cut into windows, and their vectors are averaged by
-    length, so no part of it is ignored.
+    length, so no part of it is ignored. ``max_tokens`` defaults to what the model's folder states.
     """
 
     maxTokens = Param(
-        Params._dummy(), "maxTokens", "longest input of the network", TypeConverters.toInt
+        Params._dummy(), "maxTokens", "longest input; 0 takes the model's own", TypeConverters.toInt
     )
     batchTokens = Param(
         Params._dummy(), "batchTokens", "most padded tokens per network run", TypeConverters.toInt
@@ -46,32 +51,56 @@ class TransformerEncoder(StageWithFiles):
     def __init__(
         self,
         model_folder: str | None = None,
-        max_tokens: int = 512,
+        max_tokens: int | None = None,
         batch_tokens: int = 8192,
         pooling: str = "mean",
+        input_col: str = "spoken_words",
+        output_col: str = "features",
     ) -> None:
-        super().__init__()
+        super().__init__(input_col, output_col)
         if pooling not in POOLINGS:
             raise ValueError(f"pooling must be one of {POOLINGS}, not {pooling!r}")
-        self._set(maxTokens=max_tokens, batchTokens=batch_tokens, pooling=pooling)
+        self._set(maxTokens=max_tokens or 0, batchTokens=batch_tokens, pooling=pooling)
         self.files_folder = model_folder
         self._encoders: dict[tuple, Callable[[Column], Column]] = {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        vectors = self.encode(dataset.sparkSession, F.col(self.getInputCol()))
+        return dataset.withColumn(self.getOutputCol(), vectors)
+
+    def encode(self, spark: SparkSession, texts: Column) -> Column:
+        """The vector of each text. Null counts as empty."""
         # A Python worker keeps the network open for as long as the same function is used.
         settings = tuple(map(self.getOrDefault, (self.maxTokens, self.batchTokens, self.pooling)))
         if settings not in self._encoders:
+            files = _ship(spark, self.files_folder)
+            max_tokens = settings[0] or _longest_input(spark, self.files_folder)
             self._encoders[settings] = predict_batch_udf(
-                partial(load_encoder, *_ship(dataset.sparkSession, self.files_folder), *settings),
+                partial(load_encoder, *files, max_tokens, *settings[1:]),
                 return_type=ArrayType(DoubleType()),
                 batch_size=_TEXTS_PER_CALL,
             )
-        lowered = F.lower(F.coalesce("spoken_words", F.lit("")))
-        return dataset.withColumn("features", self._encoders[settings](lowered))
+        return self._encoders[settings](F.coalesce(texts, F.lit("")))
 
     def save_files(self, spark: SparkSession, folder: str) -> None:
-        for name in MODEL_FILES:
-            folders.copy_file(spark, f"{self.files_folder}/{name}", f"{folder}/{name}")
+        for name in (*MODEL_FILES, CONFIG_FILE):
+            if name in MODEL_FILES or folders.exists(spark, f"{self.files_folder}/{name}"):
+                folders.copy_file(spark, f"{self.files_folder}/{name}", f"{folder}/{name}")
+
+
+def unpack_model(files: DataFrame, folder: str) -> str:
+    """Lay out a model that is kept as rows of ``file_name`` and ``content``; returns ``folder``."""
+    names = [*MODEL_FILES, CONFIG_FILE]
+    wanted = files.where(F.col("file_name").isin(names))
+    for row in collect_bounded(wanted, len(names), "model files"):
+        folders.write_file(files.sparkSession, f"{folder}/{row.file_name}", row.content)
+    return folder
+
+
+def _longest_input(spark: SparkSession, model_folder: str) -> int:
+    path = f"{model_folder}/{CONFIG_FILE}"
+    config = json.loads(folders.read_file(spark, path)) if folders.exists(spark, path) else {}
+    return config.get("max_position_embeddings", DEFAULT_MAX_TOKENS)
 
 
 def _ship(spark: SparkSession, model_folder: str) -> list[str]:

@@ -99,18 +99,24 @@ def clean_token_rows(dialogue: DataFrame, stop_words: Iterable[str] = ()) -> Dat
 
 
 def finish_embeddings(
-    encoded: DataFrame, max_annotations: int = 4, keep: StorageLevel | None = None
+    encoded: DataFrame,
+    max_annotations: int = 4,
+    keep: StorageLevel | None = None,
+    id_col: str = "encoded_id",
+    text_col: str = "spoken_words",
+    label_col: str = "sent_multi",
+    input_col: str = "sentence_embeddings",
 ) -> DataFrame:
-    """Unpack ``sentence_embeddings`` into the columns ``finished_1``, ``finished_2``...
+    """Unpack an encoder's annotations into the columns ``finished_1``, ``finished_2``...
 
     Rows on which the encoder failed stay, with nulls. ``description`` is a snippet to recognise the
     text by. With ``keep``, the result is persisted at that level until the caller releases it.
     """
-    vectors = F.col("sentence_embeddings.embeddings").cast("array<array<double>>")
+    vectors = F.col(input_col).embeddings.cast("array<array<double>>")
     finished = encoded.select(
-        "encoded_id",
-        F.substring("spoken_words", 1, SNIPPET_LENGTH).alias("description"),
-        "sent_multi",
+        id_col,
+        F.substring(text_col, 1, SNIPPET_LENGTH).alias("description"),
+        label_col,
         F.coalesce(F.array_size(vectors), F.lit(0)).alias("n_annotations"),
         *separate(vectors, "finished", max_annotations),
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodline.models.annotators import annotation_chain
 from moodline.operators import annotations
 from moodline.queries import sql_parts as sql
 from moodline.queries.inputs import Inputs
+from moodline.sources.folders import fresh_folder
 
 _PLACED_PIECES = f"""(
     SELECT line_id, piece,
@@ -71,6 +75,26 @@ CLEAN_TOKENS_SQL = f"""
 """
 
 
+def saved_annotation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested sentence's tokens and vector, from a chain that was saved and reloaded."""
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "annotation-stages")
+    chain = annotation_chain("sentence", inputs.stop_words, inputs.transformer_folder)
+    chain.write().overwrite().save(folder)
+    requests = inputs.spread("scoring_requests").withColumnRenamed("spoken_words", "sentence")
+    sentences = requests.select("request_id", "sentence").dropna().distinct()
+    annotated = PipelineModel.load(folder).transform(sentences)
+    return annotated.select(
+        "request_id",
+        "sentence",
+        F.col("token.result").alias("tokens"),
+        F.col("token.begin_at").alias("token_begins"),
+        F.col("token.end_at").alias("token_ends"),
+        F.col("normalized.result").alias("normalized"),
+        F.col("clean_tokens.result").alias("clean_tokens"),
+        "features",
+    )
+
+
 def finished_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's nested output as plain vector columns, beside a snippet of each text."""
     return annotations.finish_embeddings(Inputs(spark, data_dir).read("encoded_lines"))

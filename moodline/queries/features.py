@@ -119,12 +119,11 @@ ENCODER_SENTENCE_VECTORS_SQL = _mean_vectors_sql(
 )
 
 
-def transformer_sentence_vectors(
-    spark: SparkSession, data_dir: str, model_folder: str
-) -> DataFrame:
-    """One case-insensitive vector per labelled text, from the transformer in ``model_folder``."""
-    texts = Inputs(spark, data_dir).spread("labelled_lines")
-    return TransformerEncoder(model_folder).transform(texts).select("sentence_id", "features")
+def transformer_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One case-insensitive vector per labelled text, from the supplied transformer."""
+    inputs = Inputs(spark, data_dir)
+    encoder = TransformerEncoder(inputs.transformer_folder)
+    return encoder.transform(inputs.spread("labelled_lines")).select("sentence_id", "features")
 
 
 def saved_text_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from moodline.models.sentiment import ENCODER, MODEL_NAMES, SentimentModel, stored_vectors
 from moodline.models.stages import word_table_encoder
+from moodline.models.transformer import unpack_model
 from moodline.models.word_vectors import WordVectors
 from moodline.operators.scoring import LexiconScorer
 from moodline.plans.concurrency import in_parallel
+from moodline.sources.folders import fresh_folder
 from moodline.sources.tables import Tables
 
 
@@ -36,6 +38,11 @@ class Inputs(Tables):
         """The word table that stands in for a pretrained sentence encoder."""
         return word_table_encoder(self.vectors(ENCODER))
 
+    @cached_property
+    def transformer_folder(self) -> str:
+        """The supplied transformer, laid out as a model folder."""
+        return unpack_model(self.read("transformer_files"), fresh_folder(self.spark, "transformer"))
+
     def model(self, name: str) -> SentimentModel:
         """One saved model."""
         tables = self.read("model_vectors"), self.read("model_classes")

@@ -71,11 +71,10 @@ def encoder_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame
     return _three_class_training(inputs, inputs.encoder())
 
 
-def transformer_classifier_training(
-    spark: SparkSession, data_dir: str, model_folder: str
-) -> DataFrame:
-    """``encoder_classifier_training`` on the pretrained transformer in ``model_folder``."""
-    return _three_class_training(Inputs(spark, data_dir), model_folder)
+def transformer_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``encoder_classifier_training`` on the sentence vectors of the supplied transformer."""
+    inputs = Inputs(spark, data_dir)
+    return _three_class_training(inputs, inputs.transformer_folder)
 
 
 def binary_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,4 +29,5 @@ TABLE_SCHEMAS = {
         "prediction_id bigint, run_name string, true_label string, predicted_label string, "
         "probability array<double>"
     ),
+    "transformer_files": "file_name string, content binary",
 }

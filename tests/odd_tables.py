@@ -197,6 +197,7 @@ def write(folder: Path, empty: bool = False) -> str:
         "model_vectors": vectors,
         "model_classes": classes,
         "holdout_predictions": _holdout_predictions(),
+        "transformer_files": [],
     }
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from moodline import train_encoder_classifier
+from moodline.models.stages import word_table_encoder
+from moodline.models.word_vectors import WordVectors
 from moodline.queries import annotations as annotated
 from moodline.queries import corpus, dialogue, evaluation, lexicon, predictions, speakers
+from moodline.sources.tables import Tables
 
 
 @pytest.fixture
@@ -69,6 +74,42 @@ def test_the_dialogue_is_read_and_tokenised_once(final_plan, query):
     assert count(plan, r"regexp_extract_all\(") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (evaluation.roc_auc, "holdout_predictions"),
+        (evaluation.roc_curve, "holdout_predictions"),
+        (evaluation.best_decision_thresholds, "holdout_predictions"),
+        (evaluation.confusion_matrix, "holdout_predictions"),
+        (dialogue.dialogue_csv_ingest, "dialogue_csv"),
+        (corpus.labelled_corpus_from_files, "dialogue_csv"),
+    ],
+)
+def test_all_jobs_of_a_query_together_read_its_input_once(spark, tiny, monkeypatch, query, table):
+    read, n_rows, n_read = Tables.read, tiny.read(table).count(), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def read_and_count(tables, name):
+        rows = read(tables, name)
+        return rows.mapInArrow(count_rows, rows.schema) if name == table else rows
+
+    monkeypatch.setattr(Tables, "read", read_and_count)
+    query(spark, tiny.folder).toArrow()
+    assert n_read.value == n_rows
+
+
+def test_training_joins_a_large_vector_table_once(spark, odd, folder, monkeypatch):
+    calls, average = [], WordVectors.average
+    monkeypatch.setattr(WordVectors, "average", lambda *args: calls.append(1) or average(*args))
+    encoder = word_table_encoder(replace(odd.vectors("bert"), max_broadcast_bytes=500))
+    train_encoder_classifier(spark, odd.read("labelled_lines"), encoder, folder, "sentence_id")
+    assert len(calls) == 1
+
+
 def test_extreme_lines_are_cut_down_before_the_shuffle(final_plan):
     assert count(final_plan(speakers.speaker_extreme_lines), "^WindowGroupLimit.*Partial") == 1
 

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moodline import LexiconScorer, rank_speakers
+from moodline import LexiconScorer, rank_speakers, read_corpus, train_encoder_classifier
+from moodline.operators.corpus import label_texts, text_scores
 from moodline.plans.growing_corpus import GrowingCorpus
 from moodline.queries import corpus, streams
 from moodline.sources.schemas import TABLE_SCHEMAS
@@ -34,12 +35,13 @@ def feed(spark, odd, tmp_path, monkeypatch):
 
         return start(stream, handle_and_fail, *settings, **options)
 
-    def deliver(table, start_job):
+    def deliver(table, start_job, shares=None):
         rows, inbox = pq.read_table(odd.path(table)), Path(tmp_path, "inbox")
         inbox.mkdir()
         stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(str(inbox))
         for part in range(PARTS):
-            pq.write_table(rows[part::PARTS], inbox / f"{part}.parquet")
+            share = shares[part] if shares else slice(part, None, PARTS)
+            pq.write_table(rows[share], inbox / f"{part}.parquet")
             if part == 1:
                 with monkeypatch.context() as patch:
                     patch.setattr(micro_batches, "start", start_and_fail)
@@ -71,10 +73,17 @@ def test_the_ranking_is_current_after_every_batch(spark, odd, feed, folder, coun
         assert rows_of(dialogue.read_speaker_ranking(spark, folder)) == rows_of(expected)
 
 
-def test_the_corpus_equals_a_full_build(spark, odd, feed, folder):
-    list(feed("dialogue", lambda lines: dialogue.start_corpus_labelling(lines, odd.scorer, folder)))
-    stored = GrowingCorpus(spark, folder).read().drop("n_lines", "last_delivery")
-    assert_matches_sql(stored, odd.folder, corpus.LABELLED_CORPUS_SQL)
+def test_the_stored_corpus_equals_a_full_build_after_every_batch(spark, odd, feed, folder):
+    def start(lines):
+        return dialogue.start_corpus_labelling(lines, odd.scorer, folder)
+
+    # One large batch, and two small ones that say some of its lines again.
+    for so_far in feed("dialogue", start, [slice(None), slice(0, None, 4), slice(1, None, 9)]):
+        stored = read_corpus(spark, folder).drop("n_lines", "last_delivery")
+        assert_rows(stored, label_texts(text_scores(so_far, odd.scorer)))
+    run = train_encoder_classifier(spark, folder, odd.encoder(), f"{folder}-model")
+    columns = "spoken_words", "sent_multi"
+    assert_rows(run.predictions.select(*columns), stored.select(*columns))
 
 
 def test_each_request_is_answered_or_set_aside_once(spark, odd, feed, folder):
