@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +17,39 @@ _HELD_BACK_EVERY = 5
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, id_col: str, text_col: str
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    per_class: bool = False,
 ) -> DataFrame:
-    """Up to ``max_examples`` distinct texts, at most half from each class: ``example``, ``text``, ``label``.
+    """Up to ``max_examples`` distinct texts as ``example`` (a hash), ``text`` and ``label``.
 
     ``labels`` has the id and a ``label`` of 0 or 1. Other labels, null ids and ids with both labels
-    are passed over. The choice follows hashes of the ids, so it is the same on any cluster, and
-    ``example`` is a hash of the text. Only ids are shuffled before the choice is made.
+    are passed over. With ``per_class`` each class may fill half of the sample, so a rare one is not
+    crowded out. The choice follows hashes of the ids, and only ids are shuffled to make it.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    rows, label = docs.select(id_col, text_of(text_col)).toDF("id", "text"), F.col("label")
     known = (
-        labels.select(F.col(id_col).alias("id"), F.col("label").cast("int"))
-        .join(rows.select("id"), "id", "left_semi")
+        labels.select(F.col(id_col).alias("id"), label.cast("int"))
+        .join(rows.select("id").distinct(), "id", "left_semi")
         .groupBy("id")
-        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+        .agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("label"))
+    )
+    strata = [[0], [1]] if per_class else [[0, 1]]
+    drawn = (
+        known.where(label.isin(own)).orderBy(F.xxhash64("id")).limit(max_examples // len(strata))
+        for own in strata
     )
-    negatives, positives = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_examples // 2)
-        for label in (0, 1)
+    sample = (
+        rows.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
+        .groupBy("id", "label")
+        .agg(F.min("text").alias("text"))
+        .groupBy("text")
+        .agg(F.round(F.avg(label)).cast("int").alias("label"))
     )
-    chosen = rows.join(F.broadcast(negatives.union(positives)), "id")
-    one_per_id = chosen.groupBy("id", "label").agg(F.min("text").alias("text"))
-    one_per_text = one_per_id.groupBy("text").agg(F.round(F.avg("label")).cast("int").alias("label"))
-    return stored(one_per_text.select(F.xxhash64("text").alias("example"), "*"), "labelled-sample")
+    return stored(sample.select(F.xxhash64("text").alias("example"), "*"), "labelled-sample")
 
 
 def held_back(labels: np.ndarray) -> np.ndarray:

@@ -65,9 +65,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from all texts, and from at most ``max_examples`` rows of ``labels`` (id, ``label``).
 
-    Label 1 is good. Only the text is an input. Both classes weigh the same, so a probability is for
-    even prior odds. With labels of one class the model always gives that class, and without any
-    usable label it always gives 0.5.
+    Label 1 is good, and only the text is an input. With labels of one class the model always gives
+    that class, and without any usable label it always gives 0.5.
     """
     vectors = learn_word_vectors(docs, text_col)
 
@@ -82,7 +81,8 @@ def fit_quality_model(
     held = held_back(targets)
     spread = features if len(features) else np.zeros((1, N_FEATURES))
     centre, scale = spread.mean(axis=0), spread.std(axis=0) + 0.01
-    network = _train((features[~held] - centre) / scale, targets[~held], np.random.default_rng(seed))
+    inputs = (features[~held] - centre) / scale
+    network = _train(inputs, targets[~held], np.random.default_rng(seed))
     model = QualityModel(vectors, centre, scale, network)
     return replace(model, temperature=fit_temperature(model.logits(features[held]), targets[held]))
 
@@ -97,7 +97,8 @@ def score_quality(
     """Per input row its ``keep`` columns and a score from 0 to 1 for its whole text.
 
     A null text is scored as an empty one, and equal texts get equal scores. Repeated rows and null
-    ids pass through, an empty table gives no rows, and the score replaces a kept column of its name.
+    ids pass through, an empty table gives no rows, and the score replaces a kept column of its
+    name. Nothing is shuffled.
     """
     return map_texts(
         docs, lambda texts: [model.probabilities(texts)], f"`{score_col}` double", text_col, keep
@@ -125,10 +126,9 @@ def _train(inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator)
         "output": np.zeros(_HIDDEN_UNITS),
         "output_bias": np.zeros(1),
     }
-    classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
     optimiser = Adam(network, _RATE, _DECAY, _STEPS)
-    for _ in range(_STEPS if classes else 0):
-        batch = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
+    for _ in range(_STEPS if len(labels) else 0):
+        batch = random.integers(len(labels), size=_BATCH)
         hidden, logits = _forward(network, inputs[batch])
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
         hidden_errors = np.outer(errors, network["output"]) * (hidden > 0)

@@ -4,8 +4,9 @@ Each word enters as a word embedding beside the mean embedding of its character
 as toxic as its worst window, so one insult in a very long text is not diluted.
 
 Labels belong to whole texts, so training has to find the windows to blame. It starts from the
-windows around *cue words*, which occur in toxic texts far more often than chance allows. Then the
-network picks the worst window of every sampled text, and learns from those as well.
+windows around *cues*: words, or the stems of rare words, that occur in toxic texts far more often
+than chance allows. Then the network picks the worst window of every sampled text, and learns from
+those as well.
 """
 
 from __future__ import annotations
@@ -42,9 +43,10 @@ MAX_EXAMPLES = 12_000
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
-_MAX_CUE_WORDS = 8192
+_MAX_CUES = 8192
 _MAX_COMMON_WORDS = 8192
 _MIN_COMMON_TEXTS = 5
+_STEM_LENGTH = 5
 _GRAM_LENGTH = 4
 _GRAM_SLOTS = 1 << 14
 _EMBEDDING_WIDTH = 8
@@ -65,7 +67,7 @@ _WINDOWS = "example bigint, label int, words array<string>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words that have an embedding of their own (from row 1 on), and all weights."""
+    """The words and stems that have an embedding of their own (from row 1 on), and all weights."""
 
     vocabulary: pa.Array
     weights: Parameters
@@ -89,8 +91,9 @@ class ToxicityModel:
         return outputs
 
     def word_rows(self, words: pa.Array) -> np.ndarray:
-        """Each word's row among the word embeddings; 0 for an unknown word."""
-        return pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
+        """Each word's row among the word embeddings, or else its stem's, or else 0."""
+        rows = (pc.index_in(terms, self.vocabulary) for terms in (words, _stems(words)))
+        return pc.coalesce(*rows).fill_null(-1).to_numpy() + 1
 
     def embed(self, rows: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
         """The network's input for words with these rows and character n-grams."""
@@ -112,7 +115,7 @@ def fit_toxicity_model(
     Only the text is an input. Spark reads the sampled texts whole, and at most four windows of each
     are collected. Without any usable label the model finds nothing toxic.
     """
-    sample = labelled_sample(docs, labels, max_examples, id_col, text_col)
+    sample = labelled_sample(docs, labels, max_examples, id_col, text_col, per_class=True)
     random = np.random.default_rng(seed)
     vocabulary, evidence = _vocabulary(sample)
 
@@ -124,8 +127,9 @@ def fit_toxicity_model(
     model = ToxicityModel(vocabulary, weights)
 
     gathered = []
-    for choose in (partial(_cue_windows, model, evidence), partial(_worst_windows, model)):
-        windows = scan_texts(sample, choose, _WINDOWS, "text", "example", "label")
+    for choose in (_cue_windows, _worst_windows):
+        step = partial(choose, model, evidence)
+        windows = scan_texts(sample, step, _WINDOWS, "text", "example", "label")
         gathered.append(windows.toArrow().sort_by("example"))
         _train(model, pa.concat_tables(gathered), random)
     return model
@@ -136,50 +140,62 @@ def score_toxicity(
 ) -> DataFrame:
     """Per input row its ``keep`` columns and a ``score`` from 0 to 1, over all windows of its text.
 
-    Case and punctuation are ignored. A null or wordless text is scored as one empty window. Repeated
-    rows and null ids pass through, an empty table gives no rows, and the score replaces a kept
-    column of its name. Nothing is shuffled.
+    Case and punctuation are ignored. A null or wordless text is scored as one empty window.
+    Repeated rows and null ids pass through, an empty table gives no rows, and the score replaces a
+    kept column of its name. Nothing is shuffled.
     """
-    return map_texts(docs, lambda texts: [model.probabilities(texts)], "score double", text_col, keep)
+
+    def score(texts: pa.Array) -> Columns:
+        return [model.probabilities(texts)]
+
+    return map_texts(docs, score, "score double", text_col, keep)
 
 
 def _vocabulary(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The cue words and the common words, and the evidence against each embedding row.
+    """The cues and the common words, and the evidence against each embedding row.
 
-    The evidence is the log-likelihood ratio for a word's share of toxic texts exceeding the overall
-    share. A cue word needs more than the logarithm of the number of words tried; others have 0.
+    The evidence is the log-likelihood ratio for a term's share of toxic texts exceeding the overall
+    share. A cue needs more than the logarithm of the number of terms tried; other rows have 0.
     """
-    layout = "word string, texts bigint, toxic bigint"
-    counts = scan_texts(sample, _count_texts, layout, "text", "label").groupBy("word")
-    counts = stored(counts.agg(*(F.sum(n).alias(n) for n in ("texts", "toxic"))), "word-labels")
-    tried, share = counts.agg(F.count_if(F.col("texts") > 1), F.sum("toxic") / F.sum("texts")).first()
-
-    texts, toxic, share = F.col("texts"), F.col("toxic"), share or 0.0
-    terms = [(toxic, texts * share), (texts - toxic, texts * (1 - share))]
-    ratio = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in terms)
-    is_cue = (toxic > texts * share) & (ratio > math.log(tried + 1))
-    rated = counts.withColumn("evidence", F.when(is_cue, ratio).otherwise(0.0))
-    cues = rated.where(is_cue).orderBy(F.desc("evidence"), "word").limit(_MAX_CUE_WORDS)
-    common = rated.where(~is_cue & (texts - toxic >= _MIN_COMMON_TEXTS))
-    common = common.orderBy(F.desc("texts"), "word").limit(_MAX_COMMON_WORDS)
-    chosen = cues.union(common).toArrow().sort_by("word")
-    return chosen["word"].combine_chunks().cast(pa.string()), np.r_[0, chosen["evidence"].to_numpy()]
+    texts, toxic = F.col("texts"), F.col("toxic")
+    layout = "term string, texts bigint, toxic bigint"
+    counts = scan_texts(sample, _count_texts, layout, "text", "label").groupBy("term")
+    counts = stored(counts.agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic")), "terms")
+    tried, share = counts.agg(F.count_if(texts > 1), F.sum(toxic) / F.sum(texts)).first()
+
+    by_chance = texts * (share or 0.0)
+    ratio = sum(
+        F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0)
+        for seen, expected in ((toxic, by_chance), (texts - toxic, texts - by_chance))
+    )
+    is_cue = (toxic > by_chance) & (ratio > math.log(tried + 1))
+    is_common = ~is_cue & ~F.col("term").endswith("*") & (texts - toxic >= _MIN_COMMON_TEXTS)
+    rated = counts.where(F.length("term") <= _LONGEST_TRAINING_WORD)
+    rated = rated.withColumn("evidence", F.when(is_cue, ratio).otherwise(0.0))
+    cues = rated.where(is_cue).orderBy(F.desc("evidence"), "term").limit(_MAX_CUES)
+    common = rated.where(is_common).orderBy(texts.desc(), "term").limit(_MAX_COMMON_WORDS)
+    terms, evidence = cues.union(common).select("term", "evidence").toArrow().sort_by("term")
+    return terms.combine_chunks().cast(pa.string()), np.r_[0, evidence.to_numpy()]
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), "*", "")
 
 
 def _count_texts(batches: Iterator[Columns]) -> Iterator[Columns]:
+    """For each word and stem, the number of texts and of toxic texts that hold it."""
     for texts, labels in batches:
         words, offsets = split_words(fold(texts))
-        vocabulary, codes = distinct(words)
-        pairs = np.sort(owners_of(offsets) << 32 | codes)
-        owners, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-        in_toxic = codes[labels.to_numpy()[owners] == 1]
-        yield [vocabulary, *(np.bincount(some, minlength=len(vocabulary)) for some in (codes, in_toxic))]
+        for terms, codes in map(distinct, (words, _stems(words))):
+            pairs = np.sort(owners_of(offsets) << 32 | codes)
+            owners, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+            yield [terms, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])]
 
 
 def _cue_windows(
     model: ToxicityModel, evidence: np.ndarray, batches: Iterator[Columns]
 ) -> Iterator[Columns]:
-    """A window around each text's strongest cue word, and two random ones of each clean text.
+    """A window around each text's strongest cue, and two random ones of each clean text.
 
     Half of the windows are shortened, as those at the end of a text are.
     """
@@ -201,13 +217,21 @@ def _cue_windows(
             yield [examples.take(rows[wanted]), labels.take(rows[wanted]), lists]
 
 
-def _worst_windows(model: ToxicityModel, batches: Iterator[Columns]) -> Iterator[Columns]:
-    """The window that decides each text's score."""
+def _worst_windows(
+    model: ToxicityModel, evidence: np.ndarray, batches: Iterator[Columns]
+) -> Iterator[Columns]:
+    """The window that decides each text's score.
+
+    In a toxic text that lacks all cues the choice would be a blind guess, and teach only noise.
+    """
     for texts, examples, labels in batches:
         words, offsets = split_words(fold(texts))
         starts, ends, window_offsets = _all_windows(offsets)
-        worst = list_argmax(model.window_logits(words, starts, ends), window_offsets)
-        yield [examples, labels, _word_lists(words, starts[worst], ends[worst])]
+        has_cue = list_sums(evidence[model.word_rows(words)], offsets) > 0
+        rows = np.flatnonzero(has_cue | (labels.to_numpy() == 0) | (not evidence.any()))
+        worst = list_argmax(model.window_logits(words, starts, ends), window_offsets)[rows]
+        lists = _word_lists(words, starts[worst], ends[worst])
+        yield [examples.take(rows), labels.take(rows), lists]
 
 
 def _train(model: ToxicityModel, windows: pa.Table, random: np.random.Generator) -> None:
@@ -230,16 +254,17 @@ def _train(model: ToxicityModel, windows: pa.Table, random: np.random.Generator)
         inputs = model.embed(rows, own_grams, offsets_of(n_grams[used])).reshape(*grid.shape, -1)
 
         gradients, d_inputs = recurrent.gradients(model.weights, inputs.mT, mask, labels[batch])
-        d_words, d_spelling = np.hsplit(d_inputs.mT.reshape(len(used), -1), 2)
-        d_grams = np.repeat(d_spelling / np.maximum(n_grams[used], 1)[:, None], n_grams[used], axis=0)
         optimiser.step(gradients)
-        # Plain gradient steps: Adam would move a rare row as far as a frequent one, and memorise it.
-        np.subtract.at(model.weights["words"], rows, _EMBEDDING_RATE * d_words)
-        np.subtract.at(model.weights["grams"], own_grams, _EMBEDDING_RATE * d_grams.astype(np.float32))
+
+        # Embeddings take plain steps: Adam would move a rare row as far as a frequent one.
+        for_words, for_spelling = np.hsplit(_EMBEDDING_RATE * d_inputs.mT.reshape(len(used), -1), 2)
+        for_spelling /= np.maximum(n_grams[used], 1)[:, None]
+        np.subtract.at(model.weights["words"], rows, for_words)
+        np.subtract.at(model.weights["grams"], own_grams, for_spelling.repeat(n_grams[used], 0))
 
 
 def _all_windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of overlapping windows that cover each text, and each text's offset to them."""
+    """Starts and ends of the overlapping windows that cover each text, and each text's offset."""
     counts = 1 + -(-np.maximum(np.diff(offsets) - WINDOW_WORDS, 0) // STRIDE_WORDS)
     starts = np.repeat(offsets[:-1], counts) + STRIDE_WORDS * ranges(0, counts)
     ends = np.minimum(starts + WINDOW_WORDS, np.repeat(offsets[1:], counts))
@@ -247,8 +272,9 @@ def _all_windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _word_lists(words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    taken = pc.utf8_slice_codeunits(words.take(ranges(starts, ends - starts)), 0, _LONGEST_TRAINING_WORD)
-    return as_lists(taken, offsets_of(ends - starts))
+    taken = words.take(ranges(starts, ends - starts))
+    bounded = pc.utf8_slice_codeunits(taken, 0, _LONGEST_TRAINING_WORD)
+    return as_lists(bounded, offsets_of(ends - starts))
 
 
 def _with_padding(words: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -49,7 +49,7 @@ def test_the_sample_is_bounded_balanced_and_free_of_bad_labels(spark):
     docs = documents(spark, [*((no, f"text {no}") for no in range(50)), (7, "text 7"), (None, "x")])
     labels = [*((no, 0) for no in range(10, 50)), (7, 1), (7, 1), (99, 1), (None, 1)]
     labels += [(1, None), (2, 5), (3, 0), (3, 1)]
-    sample = learning.labelled_sample(docs, labelled(spark, labels), 10, "doc_id", "text")
+    sample = learning.labelled_sample(docs, labelled(spark, labels), 10, per_class=True)
     assert_rows(sample.groupBy("label").count(), [(0, 5), (1, 1)])
     assert_rows(sample.where("label = 1").select("text"), [("text 7",)])
 
@@ -87,7 +87,8 @@ def test_unseen_junk_is_dropped_and_unseen_prose_stays(spark, quality_model):
 
 def test_the_recurrent_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network = {k: draw.normal(0, 0.5, v.shape) for k, v in recurrent.new_network(3, 2, draw).items()}
+    layout = recurrent.new_network(3, 2, draw)
+    network = {name: draw.normal(0, 0.5, weights.shape) for name, weights in layout.items()}
     inputs, labels = draw.normal(size=(5, 3, 4)), np.array([0, 1, 1, 0])
     mask = np.arange(5)[:, None] < np.array([5, 2, 1, 0])
 
@@ -148,9 +149,12 @@ def test_models_from_no_labels_or_one_class(spark):
 
 @pytest.mark.parametrize(
     ("query", "column", "fold", "floor"),
-    [(queries.quality_scores, "quality", (3, 1), 0.98), (queries.toxicity_scores, "toxic", (5, 0), 0.9)],
+    [
+        (queries.quality_scores, "quality", (3, 1), 0.98),
+        (queries.toxicity_scores, "toxic", (5, 0), 0.9),
+    ],
 )
-def test_the_queries_recall_both_classes_among_held_out_documents(spark, query, column, fold, floor):
+def test_the_queries_recall_both_classes_among_held_out_texts(spark, query, column, fold, floor):
     folder = data_folder("sf0.1")
     truth = {row["doc_id"]: row[column] for row in table(folder, "labels")}
     rows, outcomes = rows_of(query(spark, folder)), {0: [], 1: []}
