@@ -69,9 +69,9 @@ def decode(
     ids_col: str = "token_ids",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per input row its ``keep`` columns and the ``decoded_text`` of its ids, special ones included.
+    """Per input row its ``keep`` columns and the ``decoded_text`` of its ids.
 
-    Null and unknown ids are skipped, and a null list gives an empty text.
+    Special tokens are spelled out, null and unknown ids are skipped, and a null list gives an empty text.
     """
     keep = unshadowed(keep, ["decoded_text"])
     schema = StructType([*rows.select(*keep).schema, StructField("decoded_text", StringType())])
@@ -118,7 +118,8 @@ class BpeTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         split = [self._words(text) for text in texts.to_numpy(zero_copy_only=False)]
-        specials = pa.array([[number] for number in self._special_ids.values()], pa.list_(pa.int32()))
+        special_ids = pa.array(self._special_ids.values(), pa.int32())
+        specials = as_lists(special_ids, np.arange(len(special_ids) + 1))
         words, rows = distinct(pa.array(list(chain(self._special_ids, *split)), pa.string()))
         table = pa.concat_arrays([specials, self._merges.encode(words[len(specials) :])])
         return _concatenate(table.take(rows[len(specials) :]), offsets_of(list(map(len, split))))

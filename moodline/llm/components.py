@@ -45,6 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    pointing = edges.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(edges.select("root", F.lit(False)))
     nodes = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import unpack_once
 from moodline.llm.arrays import as_lists, mix, offsets_of, ranges
 from moodline.llm.batches import Columns, map_texts, scan_texts
 from moodline.llm.frames import has_unique_ids, row_key, stored, without_keys
@@ -31,7 +32,7 @@ MAX_SUBSTITUTIONS = 3
 MIN_ITEM_WORDS = 8
 MAX_BROADCAST_SEEDS = 1_000_000
 
-_SEEDS = "seeds array<struct<seed: bigint, at: int>>"
+_HASHED = "words array<bigint>, seeds array<struct<seed: bigint, at: int>>"
 _SALTS = 32
 _FILTER_CELLS_PER_SEED = 4
 _MAX_FILTER_CELLS = 1 << 22
@@ -46,7 +47,7 @@ def find_overlaps(
     text_col: str = "text",
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
-    """Each aligned stretch in which a text overlaps an item of ``benchmark`` (``item_id``, ``text``).
+    """Each aligned stretch in which a text overlaps a benchmark item (``item_id``, ``text``).
 
     The columns are the id, ``item_id``, ``start`` and ``end`` (word positions in the text from 0,
     the end excluded), ``item_start`` and ``n_matched``. Items with the same words count as one,
@@ -68,10 +69,9 @@ def contamination_report(
     columns are ignored. With an empty benchmark all rows are clean; an empty table gives no rows.
     """
     key = row_key(id_col, text_col, has_unique_ids(docs, id_col))
-    totals = (
-        _overlaps(docs, key, text_col, benchmark, MAX_BROADCAST_SEEDS)
-        .groupBy("key")
-        .agg(F.count_distinct(F.struct("item_id")).alias("items"), F.sum("n_matched").alias("words"))
+    overlaps = _overlaps(docs, key, text_col, benchmark, MAX_BROADCAST_SEEDS)
+    totals = overlaps.groupBy("key").agg(
+        F.count_distinct(F.struct("item_id")).alias("items"), F.sum("n_matched").alias("words")
     )
     rows = docs.select(key, id_col).toDF("key", "id").join(totals, "key", "left")
     return rows.select(
@@ -94,7 +94,7 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, key: Column, text_col: str, benchmark: DataFrame, max_broadcast_seeds: int
 ) -> DataFrame:
-    hashed = map_texts(benchmark, _hash_items, f"words array<bigint>, {_SEEDS}", "text", ["item_id"])
+    hashed = map_texts(benchmark, _hash_items, _HASHED, "text", ["item_id"])
     items = stored(
         hashed.where(F.size("words") >= MIN_ITEM_WORDS)
         .groupBy(F.col("words").alias("item_words"), "seeds")
@@ -107,13 +107,13 @@ def _overlaps(
     join = partial(_join_benchmark, broadcast=n_seeds <= max_broadcast_seeds)
 
     scan = partial(_regions, cells=_seed_filter(item_seeds, n_seeds))
-    layout = f"key bigint, offset int, words array<bigint>, {_SEEDS}"
+    layout = f"key bigint, offset int, {_HASHED}"
     regions = scan_texts(docs, scan, layout, text_col, key)
     regions = stored(regions.withColumn("region", F.struct("key", "offset")), "seed-regions")
     hits = join(regions.select("region", F.inline("seeds")), item_seeds, "seed")
     diagonals = hits.select("region", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-    candidates = diagonals.distinct().join(regions.select("region", "words"), "region")
-    return _verified(join(candidates, items.drop("seeds"), "item")).distinct()
+    candidates = join(diagonals.distinct(), items.drop("seeds"), "item")
+    return _verified(candidates.join(regions.select("region", "words").distinct(), "region"))
 
 
 def _join_benchmark(rows: DataFrame, side: DataFrame, on: str, broadcast: bool) -> DataFrame:
@@ -130,22 +130,24 @@ def _verified(candidates: DataFrame) -> DataFrame:
     span = F.least(F.size("item_words"), F.lit(SPAN_WORDS))
     needed = (span - F.floor(span * MAX_SUBSTITUTIONS / SPAN_WORDS)).cast("int")
     shift, matches = F.col("shift"), F.col("matches")
-    agreeing = F.transform("words", lambda word, at: F.when(word == F.get("item_words", at - shift), at))
-    dense = F.transform(matches, lambda at, no: F.when(F.get(matches, no + needed - 1) - at < span, no))
+
+    def if_matched(word: Column, at: Column) -> Column:
+        return F.when(word == F.get("words", at + shift), at + shift)
+
+    def if_dense(at: Column, number: Column) -> Column:
+        return F.when(F.get(matches, number + needed - 1) - at < span, number)
+
     first, last = F.array_min("dense"), F.array_max("dense") + needed - 1
+    stretch = F.struct(
+        (F.col("region.offset") + matches[first]).alias("start"),
+        (F.col("region.offset") + matches[last] + 1).alias("end"),
+        (matches[first] - shift).alias("item_start"),
+        (last - first + 1).alias("n_matched"),
+    )
     return (
-        candidates.withColumn("matches", F.array_compact(agreeing))
-        .withColumn("dense", dense)
-        .select(
-            "region.key",
-            "item_id",
-            (F.col("region.offset") + matches[first]).alias("start"),
-            (F.col("region.offset") + matches[last] + 1).alias("end"),
-            (matches[first] - shift).alias("item_start"),
-            (last - first + 1).alias("n_matched"),
-        )
-        # A plain filter would be pushed down and compute the matches anew for each of their elements.
-        .select(F.inline_outer(F.array(F.struct("*"))))
+        candidates.withColumn("matches", F.array_compact(F.transform("item_words", if_matched)))
+        .withColumn("dense", F.transform(matches, if_dense))
+        .select("region.key", "item_id", unpack_once(stretch))
         .where(F.isnotnull("n_matched"))
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -14,7 +12,6 @@ SALTS = 4096
 MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BANDS_PER_DOUBLING = 8
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -84,17 +81,3 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
 
 def _salt(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(SALTS))
-
-
-def heaviest(rows: DataFrame, weight: Column, max_rows: int) -> DataFrame:
-    """All rows from some positive weight upwards, that weight chosen to leave at most ``max_rows``.
-
-    The cut comes from a logarithmic histogram of the weights, so no task sorts the rows.
-    """
-    band = F.floor(F.log2(weight) * _BANDS_PER_DOUBLING)
-    lowest, room = math.inf, max_rows
-    for number, size in sorted(rows.groupBy(band).count().collect(), reverse=True):
-        if size > room:
-            break
-        lowest, room = number, room - size
-    return rows.where(band >= lowest)

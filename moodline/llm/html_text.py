@@ -29,6 +29,7 @@ _COMPOUNDS = _names("blockquote details dl figure hgroup ol table tbody tfoot th
 _FURNITURE = _names("aside dialog fieldset footer form header menu nav search")
 _CONTAINERS = _names("article center div hr main section td")
 _BLOCKS = _PARAGRAPHS | _COMPOUNDS | _FURNITURE | _CONTAINERS
+_LISTING = _names("div ol section ul")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _UNREAD = _names("audio button canvas datalist object select svg template video") | set(_RAW_TEXT)
@@ -133,7 +134,7 @@ class _Element:
 
     @property
     def is_link_list(self) -> bool:
-        return self.tag in ("div", "ol", "section", "ul") and self.link_density >= _MENU_LINK_DENSITY
+        return self.tag in _LISTING and self.link_density >= _MENU_LINK_DENSITY
 
 
 def _award(home: _Element, text: str) -> None:

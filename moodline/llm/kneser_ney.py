@@ -36,7 +36,7 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Level(NamedTuple):
-    """One order: each n-gram's discounted share, and what each history leaves to the order below."""
+    """One order: each n-gram's discounted share, and what each history leaves to shorter ones."""
 
     gram_hashes: np.ndarray
     shares: np.ndarray

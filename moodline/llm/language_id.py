@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from moodline.functions.kernels import to_lists, to_matrix
 from moodline.llm.arrays import list_sums
 from moodline.llm.batches import Columns, map_texts, scan_texts, text_of
-from moodline.llm.frames import heaviest, stored
+from moodline.llm.frames import stored
 from moodline.llm.kneser_ney import KneserNey, character_grams
 from moodline.llm.words import WordMemo, distinct, split_words
+from moodline.operators.words import heaviest
 from moodline.sources.local_rows import collect_bounded
 
 UNDETERMINED = "und"
@@ -52,13 +53,14 @@ class LanguageModels:
     temperature: float = 1.0
 
     def reader(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """A function from texts to their numbers of symbols and bits per symbol in each language."""
+        """A function from texts to their symbol counts and their cross-entropy by each model."""
         memo, width = WordMemo(self._word_bits), len(self.models) + 1
 
         def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words, offsets = split_words(texts)
             table, rows = memo(words)
-            sums = np.array([list_sums(one.take(rows), offsets) for one in to_matrix(table, width).T])
+            columns = to_matrix(table, width).T
+            sums = np.array([list_sums(column.take(rows), offsets) for column in columns])
             return sums[0], (sums[1:] / np.maximum(sums[0], 1)).T
 
         return read
@@ -148,8 +150,9 @@ def identify_languages(
 def _count_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
     for columns in batches:
         table = pa.table(columns, names=["text", "lang", "in_trial"])
-        groups = table.group_by(["lang", "in_trial"], use_threads=False).aggregate([("text", "list")])
-        for lang, in_trial, texts in zip(*groups.select(["lang", "in_trial", "text_list"]), strict=True):
+        grouping = table.group_by(["lang", "in_trial"], use_threads=False)
+        groups = grouping.aggregate([("text", "list")]).select(["lang", "in_trial", "text_list"])
+        for lang, in_trial, texts in zip(*groups.columns, strict=True):
             words, occurrences = split_words(texts.values)[0].value_counts().flatten()
             grams, offsets = character_grams(words)
             seen, codes = distinct(pa.array(grams.view(np.int64)))

@@ -6,6 +6,7 @@ also a piece, so every word has a path. The lattices of many words lie in one fl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -20,6 +21,7 @@ from moodline.llm.words import raw_bytes
 
 # SentencePiece writes the space before a word as this character.
 _WORD_START = "▁"
+_IN_WORD = re.compile(rb" ?\S*")
 _BYTES_PER_LATTICE = 1 << 17
 
 
@@ -42,9 +44,10 @@ class SubwordModel:
         match no word and are left out.
         """
         pieces = {bytes([byte]): min(weights.values()) for byte in range(256)} | dict(weights)
-        pieces = {p: w for p, w in pieces.items() if p == b" " or p.split() == [p.removeprefix(b" ")]}
+        pieces = {piece: weight for piece, weight in pieces.items() if _IN_WORD.fullmatch(piece)}
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
-        nodes = {prefix: at for at, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        breadth_first = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+        nodes = {prefix: number for number, prefix in enumerate(breadth_first)}
         steps = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in nodes if prefix])
         log_weights = np.full(len(nodes), -np.inf)
         log_weights[[nodes[piece] for piece in pieces]] = np.log(list(pieces.values()))

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from moodline.llm.arrays import as_lists, list_sums, offsets_of
 from moodline.llm.batches import Columns, map_texts, scan_texts
-from moodline.llm.frames import has_unique_ids, heaviest, row_key, stored
+from moodline.llm.frames import has_unique_ids, row_key, stored
 from moodline.llm.lattice import SubwordModel
 from moodline.llm.words import distinct, split_words
+from moodline.operators.words import heaviest
 
 ADAPTATION_STEPS = 2
 MAX_BROADCAST_WORDS = 1 << 18
@@ -66,10 +67,11 @@ def score_documents(
 
     counts = count_words(rows)
     n_ends = rows.where("training").count()
-    n_words, n_distinct = counts.agg(F.sum("n_training"), F.count_if(F.col("n_training") > 0)).first()
+    learned = counts.where("n_training > 0")
+    n_words, n_distinct = learned.agg(F.sum("n_training"), F.count("*")).first()
     train_tokens = (n_words or 0) + n_ends
     base_total = train_tokens + SMOOTHING * (n_distinct + (n_ends > 0) + 1)
-    model, n_pieces = adapt(vocabulary, counts, adaptation_steps)
+    model, n_pieces = adapt(vocabulary, learned, adaptation_steps)
     # A text is a run of pieces that may end after any of them.
     end_chance = (n_ends + 1) / (max(n_pieces + n_ends, train_tokens) + 2)
     continuing = SubwordModel(model.steps, model.log_weights + math.log1p(-end_chance))
@@ -94,12 +96,12 @@ def count_words(rows: DataFrame) -> DataFrame:
     return stored(partial_counts.groupBy("word").agg(*totals), "word-counts")
 
 
-def adapt(vocabulary: SubwordModel, counts: DataFrame, steps: int) -> tuple[SubwordModel, float]:
-    """The pieces reweighted to fit the training words, and how many pieces those are expected to be."""
+def adapt(vocabulary: SubwordModel, words: DataFrame, steps: int) -> tuple[SubwordModel, float]:
+    """The pieces reweighted to fit rows of ``word`` and ``n_training``, and their expected uses."""
     model, expected = vocabulary, np.zeros(len(vocabulary.log_weights))
-    words = counts.where("n_training > 0")
     for _ in range(steps):
-        shares = scan_texts(words, partial(_expect, model), "node int, n double", "word", "n_training")
+        expect = partial(_expect, model)
+        shares = scan_texts(words, expect, "node int, n double", "word", "n_training")
         used = shares.groupBy("node").agg(F.sum("n")).toArrow()
         expected = np.bincount(used[0].to_numpy(), used[1].to_numpy(), len(expected))
         model = vocabulary.reweighted(expected, _PRIOR_PIECES)
@@ -155,4 +157,5 @@ def _sum_frequent(frequent: pa.Table, texts: pa.Array) -> Columns:
     rows = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
     columns = (np.append(frequent[name].to_numpy(), 0.0) for name in _WORD_SCORES)
     sums = [list_sums(column[rows], offsets) for column in columns]
-    return [*sums, np.diff(offsets), as_lists(words.filter(rows < 0), offsets_of(rows < 0)[offsets])]
+    rare = as_lists(words.filter(rows < 0), offsets_of(rows < 0)[offsets])
+    return [*sums, np.diff(offsets), rare]

@@ -73,14 +73,15 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     cut = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by subword lattices and by words. A tenth is held out."""
-    held_out = _held_out(*_LIKELIHOOD_FOLD)
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*_LIKELIHOOD_FOLD)
     vocabulary = SubwordModel.from_sentencepiece(tokenizer_file(SUBWORD_FILE))
-    scores = lm_scoring.score_documents(read_table(spark, data_dir, "documents"), vocabulary, ~held_out)
+    scores = lm_scoring.score_documents(docs, vocabulary, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
@@ -99,7 +100,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's closest language, and whether it is too far from it. A quarter is held out."""
+    """Each document's closest language, and whether that is rejected. A quarter is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*_LANGUAGE_FOLD)
     models = language_id.fit_language_models(docs.where(~held_out))
     return language_id.identify_languages(docs, models).select(

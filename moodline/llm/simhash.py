@@ -113,7 +113,8 @@ def drop_near_duplicates(
     """
     unique_ids = has_unique_ids(docs, id_col)
     key = row_key(id_col, text_col, unique_ids)
-    full_id = F.struct(F.isnull(id_col).alias("absent"), F.col(id_col).alias("own"), key.alias("key"))
+    rank = F.isnull(id_col).alias("absent"), F.col(id_col).alias("own")
+    full_id = F.struct(*rank, key.alias("key"))
     rows = docs.select(full_id.alias("id"), F.col(text_col).alias("text"))
     grouped = _with_roots(fingerprints(rows, shingle_words, keep=["id"]), max_distance, passes)
     ranked = with_group_minimum(grouped, "root", "id", "smallest")

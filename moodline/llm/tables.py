@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moodline.sources.folders import size_in_bytes
 
@@ -13,7 +14,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 # By default Spark cuts no scan into splits smaller than this.
@@ -23,9 +24,9 @@ _TASK_WORTHY_BYTES = 512 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One that is too small to give every core a split is spread over the cores."""
+    """A table's declared columns. One too small to give every core a split is spread over them."""
     path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(CORPUS_SCHEMAS[name]).parquet(path)
+    table = spark.read.parquet(path).to(StructType.fromDDL(CORPUS_SCHEMAS[name]))
     size = size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_WORTHY_BYTES)
     splits = size // _SMALLEST_SPLIT_BYTES + 1

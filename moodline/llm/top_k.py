@@ -41,7 +41,7 @@ def top_k(
     vector_col: str = "vector",
     values_per_shard: int = VALUES_PER_SHARD,
 ) -> DataFrame:
-    """Each query's ``k`` best candidates (all, if fewer): ``query_id``, ``rank``, the id, ``score``.
+    """Each query's ``k`` best candidates (all, if fewer): ``query_id``, ``rank``, id, ``score``.
 
     Both tables have an integer id and a vector of integers. A candidate with the query's own id is
     left out, and ties go to the smaller id. Rows with a null id, vector or component take no part,
@@ -50,7 +50,8 @@ def top_k(
     a score beyond 64 bits is an error.
     """
     queries, candidates = (_usable(rows, id_col, vector_col) for rows in (queries, candidates))
-    sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, candidates)]
+    extent = F.count("*"), F.max(F.size("vector"))
+    sizes = [rows.agg(*extent).first() for rows in (queries, candidates)]
     rows_per_part = max(values_per_shard // max(width or 1 for _, width in sizes), 1)
     n_blocks, n_shards = (max(math.ceil(count / rows_per_part), 1) for count, _ in sizes)
 

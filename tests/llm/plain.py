@@ -12,7 +12,8 @@ from tests.llm.corpora import ascii_lower, words_of
 def simhash(text: str | None, shingle_words: int = 4) -> int:
     words = words_of(ascii_lower(text))
     starts = range(max(len(words) - shingle_words + 1, bool(words)))
-    hashes = [xxh64_intdigest(" ".join(words[at : at + shingle_words]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + shingle_words]) for at in starts)
+    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))
     return sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(hashes))
 
@@ -24,7 +25,8 @@ def groups(prints: list[int], max_distance: int = 4) -> list[int]:
         reached = [] if first in firsts else [first]
         for at in reached:
             firsts[at] = first
-            near = (no for no, x in enumerate(prints) if (x ^ prints[at]).bit_count() <= max_distance)
+            distances = ((other ^ prints[at]).bit_count() for other in prints)
+            near = (no for no, distance in enumerate(distances) if distance <= max_distance)
             reached.extend(set(near) - set(reached))
     return [firsts[at] for at in range(len(prints))]
 
@@ -35,6 +37,7 @@ def unrepeated_words(texts: list[str | None], width: int = 35) -> list[list[str]
     windows = [[tuple(w[at : at + width]) for at in range(len(w) - width + 1)] for w in split]
     counts, kept = Counter(window for own in windows for window in own), []
     for words, own in zip(split, windows, strict=True):
-        gone = {at + no for at, window in enumerate(own) if counts[window] > 1 for no in range(width)}
+        repeated = (at for at, window in enumerate(own) if counts[window] > 1)
+        gone = {at + no for at in repeated for no in range(width)}
         kept.append([word for at, word in enumerate(words) if at not in gone])
     return kept

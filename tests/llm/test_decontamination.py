@@ -27,7 +27,7 @@ def alignments(words: list[str], item: list[str]) -> list[tuple]:
     for shift in range(-len(item), len(words)):
         places = range(max(shift, 0), min(shift + len(item), len(words)))
         same = [at for at in places if words[at] == item[at - shift]]
-        dense = [no for no in range(len(same) - needed + 1) if same[no + needed - 1] - same[no] < span]
+        dense = [no for no, end in enumerate(same[needed - 1 :]) if end - same[no] < span]
         if dense and len(item) >= 8:
             first, last = dense[0], dense[-1] + needed - 1
             found.append((same[first], same[last] + 1, same[first] - shift, last - first + 1))

@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from moodline.llm import arrays, blocks, frames, words
 from moodline.llm.batches import map_texts, sized_batches
 from moodline.llm.components import component_roots
+from moodline.operators.words import heaviest
 from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, words_of
@@ -89,14 +90,14 @@ def test_a_hot_group_is_spread_over_all_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(5, 8005).withColumn("group", F.col("id") % 2)
     named = frames.with_group_minimum(rows, "group", "id", "first")
-    tasks = named.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set("first")).collect()
-    assert all(size < 1500 and sorted(firsts) == [5, 6] for _, size, firsts in tasks)
+    tasks = named.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set("first"))
+    assert all(size < 1500 and sorted(firsts) == [5, 6] for _, size, firsts in tasks.collect())
 
 
 def test_the_heaviest_rows_never_exceed_their_bound(spark):
     rows = local_frame(spark, [(n,) for n in (1, 1, 1, 5, 5, 40, 900)], "n bigint")
     for bound, expected in {0: [], 3: [40, 900], 7: [1, 1, 1, 5, 5, 40, 900]}.items():
-        assert_rows(frames.heaviest(rows, F.col("n"), bound), [(n,) for n in expected])
+        assert_rows(heaviest(rows, F.col("n"), bound), [(n,) for n in expected])
 
 
 def test_components_follow_long_chains_and_ignore_loops_and_repeats(spark):

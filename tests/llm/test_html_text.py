@@ -69,7 +69,10 @@ PAGES = {
         f'<p>{A}<span hidden>no</span><p style="display: none">{C}<p>{B}<svg><text>no</svg>',
         [A, B],
     ),
-    "misnested tags": (f"<div><b><p>{A}</b> More.</p></i></span><p><b>{B}<br></div>", [f"{A} More.", B]),
+    "misnested tags": (
+        f"<div><b><p>{A}</b> More.</p></i></span><p><b>{B}<br></div>",
+        [f"{A} More.", B],
+    ),
     "a cut-off tag": (f'{BODY}<a href="/x', [A, B]),
     "a cut-off comment": (f"{BODY}<!-- a > b", [A, B]),
     "odd declarations": (f"<![bogus]><?xml?><p>&#{'9' * 5000};", ["�"]),
@@ -97,7 +100,8 @@ PIECES = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&x ", "<!
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), max_size=40))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
-    assert all(block and block == block.strip() for block in main_text("".join(pieces)).splitlines())
+    blocks = main_text("".join(pieces)).splitlines()
+    assert all(block and block == block.strip() for block in blocks)
 
 
 def test_odd_rows_each_give_one_row(spark):

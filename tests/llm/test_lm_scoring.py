@@ -88,7 +88,8 @@ def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark):
     rows = [*enumerate(ODD_TEXTS), *((no, prose(no, 50)) for no in range(10, 40))]
     rows += [rows[-1], (39, "the same id"), (None, "no id at all"), (41, prose("long", 30_000))]
     tokens = [[*words_of(ascii_lower(text)), " "] for _, text in rows]
-    counts = Counter(t for (no, _), own in zip(rows, tokens, strict=True) if (no or 0) % 3 for t in own)
+    learned = (own for (no, _), own in zip(rows, tokens, strict=True) if (no or 0) % 3)
+    counts = Counter(token for own in learned for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = [
         (no, len(own), sum(t in counts for t in own), counts.total())
@@ -107,8 +108,9 @@ def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark):
 def test_adaptation_makes_held_out_texts_likelier(spark, vocabulary):
     texts = [prose(no, 200) for no in range(60)]
     docs = documents(spark, enumerate([*texts, texts[-1][::-1]]))
+    early = F.col("doc_id") < 50
     before, after = (
-        dict(score_documents(docs, vocabulary, F.col("doc_id") < 50, steps)["doc_id", "score"].collect())
+        {row.doc_id: row.score for row in score_documents(docs, vocabulary, early, steps).collect()}
         for steps in (0, 2)
     )
     assert all(after[no] > before[no] for no in range(50, 60)) and after[59] > after[60]

@@ -47,7 +47,8 @@ def test_the_whole_run_equals_its_stages_by_brute_force(spark):
     accepted = {row[0] for row in rows_of(queries.quality_scores(spark, FOLDER)) if row[3]}
     texts = {doc["doc_id"]: doc["text"] for doc in table(FOLDER, "documents")}
     good = sorted(accepted)
-    distinct = [good[at] for at in sorted(set(plain.groups([plain.simhash(texts[no]) for no in good])))]
+    firsts = plain.groups([plain.simhash(texts[no]) for no in good])
+    distinct = [good[at] for at in sorted(set(firsts))]
     kept = plain.unrepeated_words([texts[no] for no in distinct])
     cut = {no: " ".join(words) for no, words in zip(distinct, kept, strict=True) if words}
     items = [" ".join(words_of(item["text"])) for item in table(FOLDER, "benchmark")]

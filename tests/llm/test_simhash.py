@@ -24,7 +24,7 @@ def signed(value: int) -> int:
 def test_fingerprints_follow_the_majority_of_shingle_bits(spark, shingle_words):
     texts = [*ODD_TEXTS, "a b c d e", "a b c d " * 9, LONG]
     prints = simhash.fingerprints(documents(spark, enumerate(texts)), shingle_words)
-    assert_rows(prints, [(no, signed(plain.simhash(t, shingle_words))) for no, t in enumerate(texts)])
+    assert_rows(prints, enumerate(signed(plain.simhash(text, shingle_words)) for text in texts))
 
 
 @pytest.mark.parametrize(("max_distance", "passes"), [(0, 1), (1, 1), (3, 1), (4, 3)])

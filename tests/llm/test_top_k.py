@@ -17,6 +17,8 @@ from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, data_folder, rows_of
 from tests.llm.corpora import sql_rows
 
+SMALL_VECTORS = st.lists(st.integers(-2, 2), max_size=4)
+
 
 def brute_force(asked: dict, vectors: dict, k: int) -> list[tuple]:
     rows = []
@@ -34,7 +36,7 @@ def frame(spark, rows):
 
 @pytest.mark.parametrize("scale", [1, 2**23 + 1, 2**28 + 1])
 @settings(max_examples=150)
-@given(st.lists(st.lists(st.integers(-2, 2), max_size=4), min_size=1, max_size=30), st.integers(1, 5))
+@given(st.lists(SMALL_VECTORS, min_size=1, max_size=30), st.integers(1, 5))
 def test_a_shard_is_searched_exactly_despite_ties_and_large_numbers(scale, rows, k):
     vectors = {no: [value * scale + no % 2 for value in row] for no, row in enumerate(rows)}
     lists = pa.array(vectors.values(), pa.list_(pa.int64()))
@@ -46,23 +48,25 @@ def test_a_shard_is_searched_exactly_despite_ties_and_large_numbers(scale, rows,
 def test_reading_stops_once_no_outsider_can_qualify(monkeypatch):
     vectors = np.random.default_rng(0).integers(-9, 9, (2000, 8)).astype(float)
     vectors[[5, 700]] = 500
-    rounds, read = [], top_k._read_sorted_lists
-    monkeypatch.setattr(top_k, "_read_sorted_lists", lambda v: (rounds.append(1) or r for r in read(v)))
+    rounds = list(top_k._read_sorted_lists(vectors))
+    unread = iter(rounds)
+    monkeypatch.setattr(top_k, "_read_sorted_lists", lambda _: unread)
     assert sorted(top_k._leaders(np.ones((1, 8)), vectors, 2)[0]) == [5, 700]
-    assert len(rounds) <= 2 < len(list(read(vectors)))
+    assert len(list(unread)) >= len(rounds) - 2 > 0
 
 
 def test_many_shards_and_blocks_give_the_same_as_all_pairs(spark):
     draw = random.Random(0)
-    vectors = {no: [draw.randint(-9, 9) for _ in range(6)] if no % 3 else [9] * 6 for no in range(300)}
+    vectors = {no: draw.choices(range(-9, 10), k=6) if no % 3 else [9] * 6 for no in range(300)}
     asked = {no: vector for no, vector in vectors.items() if no % 2}
-    found = top_k.top_k(frame(spark, asked.items()), frame(spark, vectors.items()), values_per_shard=400)
-    assert_rows(found, brute_force(asked, vectors, 10))
+    sides = frame(spark, asked.items()), frame(spark, vectors.items())
+    assert_rows(top_k.top_k(*sides, values_per_shard=400), brute_force(asked, vectors, 10))
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1, 2], 2: [3], 3: [], 4: [-1, -1]}
-    rows = frame(spark, [*usable.items(), (1, [1, 2]), (2, [4]), (None, [9]), (5, None), (6, [None])])
+    others = [(1, [1, 2]), (2, [4]), (None, [9]), (5, None), (6, [None])]
+    rows = frame(spark, [*usable.items(), *others])
     assert_rows(top_k.top_k(rows, rows), brute_force(usable, usable, 10))
     assert top_k.top_k(rows.limit(0), rows).isEmpty() and top_k.top_k(rows, rows.limit(0)).isEmpty()
 
