@@ -24,13 +24,13 @@ from moodline.llm.learning import (
     labelled_sample,
     sigmoid,
 )
-from moodline.llm.random_indexing import N_FEATURES, WordVectors, learn_word_vectors
+from moodline.llm.random_indexing import N_FEATURES, N_MEANS, WordVectors, learn_word_vectors
 
 MAX_EXAMPLES = 16_000
 THRESHOLD = 0.5
 
 _HIDDEN_UNITS = 32
-_STEPS = 2000
+_STEPS = 1500
 _BATCH = 128
 _RATE = 0.01
 _DECAY = 0.1
@@ -81,6 +81,8 @@ def fit_quality_model(
     held = held_back(targets)
     spread = features if len(features) else np.zeros((1, N_FEATURES))
     centre, scale = spread.mean(axis=0), spread.std(axis=0) + 0.01
+    # Together the mean vectors weigh as one feature, or the network would learn their noise.
+    scale[:N_MEANS] *= N_MEANS**0.5
     inputs = (features[~held] - centre) / scale
     network = _train(inputs, targets[~held], np.random.default_rng(seed))
     model = QualityModel(vectors, centre, scale, network)

@@ -31,7 +31,8 @@ _LONGEST_FORM = 12
 # The parts of a form that get an index vector: length, first byte, last two bytes, last byte.
 _FORM_TRAITS = (0x7F000000, 0x00FF0000, 0x0000FFFF, 0x000000FF)
 _WORDS_PER_STEP = 4096
-N_FEATURES = 2 * WIDTH + 2 * _PARTS + 1
+N_MEANS = 2 * WIDTH
+N_FEATURES = N_MEANS + 2 * _PARTS + 1
 
 
 def learn_word_vectors(docs: DataFrame, text_col: str = "text") -> WordVectors:
