@@ -43,7 +43,8 @@ MAX_EXAMPLES = 12_000
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
-_MAX_CUES = 8192
+_MAX_CUES = 4096
+_CHANCE = 0.02
 _MAX_COMMON_WORDS = 8192
 _MIN_COMMON_TEXTS = 5
 _STEM_LENGTH = 5
@@ -154,42 +155,58 @@ def score_toxicity(
 def _vocabulary(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The cues and the common words, and the evidence against each embedding row.
 
-    The evidence is the log-likelihood ratio for a term's share of toxic texts exceeding the overall
-    share. A cue needs more than the logarithm of the number of terms tried; other rows have 0.
+    Cues are sought twice, the second time among the texts that hold none yet. That brings out the
+    insults of a minor language, which are too few to stand out beside all the others.
     """
-    texts, toxic = F.col("texts"), F.col("toxic")
-    layout = "term string, texts bigint, toxic bigint"
-    counts = scan_texts(sample, _count_texts, layout, "text", "label").groupBy("term")
-    counts = stored(counts.agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic")), "terms")
-    tried, share = counts.agg(F.count_if(texts > 1), F.sum(toxic) / F.sum(texts)).first()
+    counts = _term_counts(sample, without=[])
+    is_common = F.col("texts") - F.col("toxic") >= _MIN_COMMON_TEXTS
+    common = counts.where(is_common & ~F.col("term").endswith("*")).orderBy(F.desc("texts"), "term")
+    cues = _cues(counts)
+    cues |= _cues(_term_counts(sample, without=list(cues)))
+    evidence = {row.term: 0.0 for row in common.take(_MAX_COMMON_WORDS)} | cues
+    return pa.array(list(evidence), pa.string()), np.array([0.0, *evidence.values()])
+
+
+def _term_counts(sample: DataFrame, without: list[str]) -> DataFrame:
+    """For each word and stem (``term``), how many ``texts`` hold it and how many are ``toxic``."""
+    count = partial(_count_texts, pa.array(without, pa.string()))
+    counts = scan_texts(sample, count, "term string, texts bigint, toxic bigint", "text", "label")
+    counts = counts.where(F.length("term") <= _LONGEST_TRAINING_WORD).groupBy("term")
+    return stored(counts.agg(*(F.sum(n).alias(n) for n in ("texts", "toxic"))), "term-counts")
+
 
+def _cues(counts: DataFrame) -> dict[str, float]:
+    """The terms whose texts are toxic more often than all texts, with the log-likelihood ratio.
+
+    The ratio must be so high that hardly any of all the terms tried reaches it by chance.
+    """
+    texts, toxic = F.col("texts"), F.col("toxic")
+    tried, share = counts.agg(F.count_if(toxic > 1), F.sum(toxic) / F.sum(texts)).first()
     by_chance = texts * (share or 0.0)
     ratio = sum(
         F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0)
         for seen, expected in ((toxic, by_chance), (texts - toxic, texts - by_chance))
     )
-    is_cue = (toxic > by_chance) & (ratio > math.log(tried + 1))
-    is_common = ~is_cue & ~F.col("term").endswith("*") & (texts - toxic >= _MIN_COMMON_TEXTS)
-    rated = counts.where(F.length("term") <= _LONGEST_TRAINING_WORD)
-    rated = rated.withColumn("evidence", F.when(is_cue, ratio).otherwise(0.0))
-    cues = rated.where(is_cue).orderBy(F.desc("evidence"), "term").limit(_MAX_CUES)
-    common = rated.where(is_common).orderBy(texts.desc(), "term").limit(_MAX_COMMON_WORDS)
-    terms, evidence = cues.union(common).select("term", "evidence").toArrow().sort_by("term")
-    return terms.combine_chunks().cast(pa.string()), np.r_[0, evidence.to_numpy()]
+    is_cue = (toxic > F.greatest(by_chance, F.lit(2))) & (ratio > math.log((tried + 1) / _CHANCE))
+    cues = counts.where(is_cue).select("term", ratio.alias("evidence"))
+    return dict(cues.orderBy(F.desc("evidence"), "term").take(_MAX_CUES))
 
 
 def _stems(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), "*", "")
 
 
-def _count_texts(batches: Iterator[Columns]) -> Iterator[Columns]:
-    """For each word and stem, the number of texts and of toxic texts that hold it."""
+def _count_texts(without: pa.Array, batches: Iterator[Columns]) -> Iterator[Columns]:
     for texts, labels in batches:
         words, offsets = split_words(fold(texts))
-        for terms, codes in map(distinct, (words, _stems(words))):
-            pairs = np.sort(owners_of(offsets) << 32 | codes)
-            owners, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            yield [terms, np.bincount(codes), np.bincount(codes, labels.to_numpy()[owners])]
+        terms, codes = distinct(pa.concat_arrays([words, _stems(words)]))
+        pairs = np.sort(np.tile(owners_of(offsets), 2) << 32 | codes)
+        owners, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        excluding = pc.is_in(terms, without).to_numpy(zero_copy_only=False)
+        counted = ~np.isin(owners, owners[excluding[codes]])
+        n_texts = np.bincount(codes[counted])
+        n_toxic = np.bincount(codes[counted], labels.to_numpy()[owners[counted]])
+        yield [column.take(np.flatnonzero(n_texts)) for column in (terms, n_texts, n_toxic)]
 
 
 def _cue_windows(
