@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import text_of
@@ -29,6 +29,9 @@ def labelled_sample(
     ``labels`` has the id and a ``label`` of 0 or 1. Other labels, null ids and ids with both labels
     are passed over. With ``per_class`` each class may fill half of the sample, so a rare one is not
     crowded out. The choice follows hashes of the ids, and only ids are shuffled to make it.
+
+    Of the chosen texts that share a label and a MinHash, one stays. Near copies would otherwise
+    count as independent evidence for every word that they happen to have.
     """
     rows, label = docs.select(id_col, text_of(text_col)).toDF("id", "text"), F.col("label")
     known = (
@@ -46,10 +49,17 @@ def labelled_sample(
         rows.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
         .groupBy("id", "label")
         .agg(F.min("text").alias("text"))
-        .groupBy("text")
-        .agg(F.round(F.avg(label)).cast("int").alias("label"))
+        .withColumn("words", F.split("text", " "))
+        .withColumn("min_hash", F.array_min(F.transform("words", _shingle_hash)))
+        .groupBy("min_hash", "label")
+        .agg(F.min("text").alias("text"))
     )
-    return stored(sample.select(F.xxhash64("text").alias("example"), "*"), "labelled-sample")
+    example = F.xxhash64("text", "label").alias("example")
+    return stored(sample.select(example, "text", "label"), "labelled-sample")
+
+
+def _shingle_hash(word: Column, at: Column) -> Column:
+    return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2), F.get("words", at + 3))
 
 
 def held_back(labels: np.ndarray) -> np.ndarray:

@@ -54,6 +54,13 @@ def test_the_sample_is_bounded_balanced_and_free_of_bad_labels(spark):
     assert_rows(sample.where("label = 1").select("text"), [("text 7",)])
 
 
+def test_near_copies_are_thinned_out_of_the_sample(spark):
+    docs = documents(spark, [(no, f"{prose('copied', 2000)} {no}") for no in range(40)])
+    labels = labelled(spark, [(no, int(no > 0)) for no in range(40)])
+    sizes = dict(rows_of(learning.labelled_sample(docs, labels, 100).groupBy("label").count()))
+    assert sizes[0] == 1 and 1 <= sizes[1] <= 3
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
