@@ -2,6 +2,9 @@
 
 A Spark row per record would cost several times the record itself. The records of one batch that
 share a bucket therefore travel as one binary value, and Spark groups these blocks by bucket.
+
+The saving fades once a shuffle has about as many buckets as a batch has records, at some terabytes.
+Results and memory stay the same then, and shuffling in more passes brings the saving back.
 """
 
 from __future__ import annotations

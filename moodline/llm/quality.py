@@ -90,11 +90,7 @@ def fit_quality_model(
 
 
 def score_quality(
-    docs: DataFrame,
-    model: QualityModel,
-    text_col: str = "text",
-    keep: Sequence[str] = ("doc_id",),
-    score_col: str = "score",
+    docs: DataFrame, model: QualityModel, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Per input row its ``keep`` columns and a score from 0 to 1 for its whole text.
 
@@ -102,18 +98,20 @@ def score_quality(
     ids pass through, an empty table gives no rows, and the score replaces a kept column of its
     name. Nothing is shuffled.
     """
-    return map_texts(
-        docs, lambda texts: [model.probabilities(texts)], f"`{score_col}` double", text_col, keep
-    )
+
+    def score(texts: pa.Array) -> Columns:
+        return [model.probabilities(texts)]
+
+    return map_texts(docs, score, "score double", text_col, keep)
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows whose score reaches the threshold, with all their columns and without a shuffle."""
-    score_col = max(docs.columns, key=len) + "_score"
-    scored = score_quality(docs, model, text_col, docs.columns, score_col)
-    return scored.where(F.col(score_col) >= threshold).drop(score_col)
+    carried = [f"carried_{at}" for at in range(len(docs.columns))]
+    scored = score_quality(docs.select(text_col, "*").toDF("text", *carried), model, keep=carried)
+    return scored.where(F.col("score") >= threshold).drop("score").toDF(*docs.columns)
 
 
 def _forward(network: Parameters, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +125,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
+def duckdb_statement(name: str) -> str:
+    """The plain SQL that states a query's result, for comparison."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 

@@ -129,7 +129,7 @@ def fingerprint_links(
 
     They are not all such pairs, but connect the same fingerprints as all pairs would. The variants
     are shuffled in ``passes`` equal shares, one after the other; at a radius of 4 the cluster needs
-    21 kB of scratch disk per distinct fingerprint, divided by ``passes``.
+    scratch disk for 2,081 records of 10 bytes per distinct fingerprint, divided by ``passes``.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")

@@ -60,7 +60,7 @@ def remove_repeated_passages(
     of its name, and an empty table gives no rows.
 
     The windows are shuffled in ``passes`` equal shares, each of which reads the texts again. The
-    cluster needs up to 20 bytes of scratch disk per word, divided by ``passes``.
+    cluster needs scratch disk for a record of 20 bytes per word, divided by ``passes``.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -80,6 +80,8 @@ def repeated_spans(rows: DataFrame, window_words: int, passes: int = PASSES) ->
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(rows.sparkSession, text_bytes / passes, _TEXT_BYTES_PER_BUCKET)
     windows = _Windows(window_words, passes, buckets)
+    # A retried task must form the same batches, or it would settle other windows on the spot.
+    rows = rows.select("key", "text").sortWithinPartitions("key")
 
     def spans_of(share: int) -> DataFrame:
         by_hash = scan_texts(rows, partial(windows.emit, share=share), BLOCKS, "text", "key")

@@ -68,12 +68,12 @@ def top_k(
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     typed = rows.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<bigint>"))
-    complete = typed.toDF("id", "vector").dropna().where(~F.exists("vector", F.isnull))
-    return complete.groupBy("id").agg(F.min("vector").alias("vector"))
+    return typed.toDF("id", "vector").dropna().where(~F.exists("vector", F.isnull))
 
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one part of its own side, once for every part of the other side."""
+    """Each id in one part of its own side, once for every part of the other side."""
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     copies = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
     return rows.select("*", F.pmod(F.hash("id"), F.lit(n_own)).alias(own), copies.alias(other))
 

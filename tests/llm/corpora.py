@@ -6,7 +6,6 @@ import random
 import re
 import zlib
 from collections.abc import Iterable
-from importlib.resources import files
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.llm.queries import duckdb_statement
 from moodline.llm.tables import CORPUS_SCHEMAS
 from moodline.sources.local_rows import local_frame
 from tests.helpers import rows_of
@@ -78,5 +78,4 @@ def sql_rows(folder: str, name: str, **views: pa.Table) -> list[tuple]:
             connection.read_parquet(f"{folder}/{stored}.parquet").create_view(stored)
         for view, rows in views.items():
             connection.register(view, rows)
-        statement = (files("moodline.llm") / "sql" / f"{name}.sql").read_text()
-        return rows_of(pa.table(connection.sql(statement)))
+        return rows_of(pa.table(connection.sql(duckdb_statement(name))))
