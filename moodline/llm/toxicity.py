@@ -1,7 +1,8 @@
 """Toxicity scores from a bidirectional recurrent network that reads all overlapping windows.
 
-Each word enters as a word embedding beside the mean embedding of its character n-grams. A text is
-as toxic as its worst window, so one insult in a very long text is not diluted.
+Each word enters as a word embedding beside the mean embedding of its character n-grams. A text's
+score starts from its worst window, so a plain insult counts in a text of any length. How widely
+toxic windows are spread adds to it, which settles words that also have harmless uses.
 
 Labels belong to whole texts, so training has to find the windows to blame. It starts from the
 windows around *cues*: words, or the stems of rare words, that occur in toxic texts far more often
@@ -61,6 +62,9 @@ _RATE = 0.02
 _EMBEDDING_RATE = 5.0
 _DECAY = 0.01
 _WORD_DROPOUT = 0.1
+# Unless the sample says otherwise, a lone window must be very sure, and a wide spread need not be.
+_POOLING_PRIOR = (8.0, -5.0)
+_POOLING_RIDGE = 1.0
 # The output bias at the start: a text is clean unless something in it says otherwise.
 _CLEAN_LOGIT = -3.0
 _WINDOWS = "example bigint, label int, words array<string>"
@@ -74,11 +78,18 @@ class ToxicityModel:
     weights: Parameters
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic: that of its worst window."""
+        """The chance that each text is toxic."""
+        worst, breadth = self.summarise(texts)
+        per_breadth, offset = self.weights["pooling"]
+        return sigmoid(worst + per_breadth * breadth + offset)
+
+    def summarise(self, texts: pa.Array) -> Columns:
+        """Each text's highest window logit, and its breadth: the root of the mean window chance."""
         words, offsets = split_words(fold(texts))
         starts, ends, window_offsets = _all_windows(offsets)
-        window_logits = self.window_logits(words, starts, ends)
-        return sigmoid(np.maximum.reduceat(window_logits, window_offsets[:-1]))
+        logits = self.window_logits(words, starts, ends)
+        breadth = np.sqrt(list_sums(sigmoid(logits), window_offsets) / np.diff(window_offsets))
+        return [np.maximum.reduceat(logits, window_offsets[:-1]), breadth]
 
     def window_logits(self, words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The network's output for each window ``words[start:end]``."""
@@ -125,6 +136,7 @@ def fit_toxicity_model(
     weights["words"] = np.zeros((len(evidence), _EMBEDDING_WIDTH), np.float32)
     weights["words"][evidence > 0] = 1
     weights["grams"] = np.zeros((_GRAM_SLOTS, _EMBEDDING_WIDTH), np.float32)
+    weights["pooling"] = np.array(_POOLING_PRIOR)
     model = ToxicityModel(vocabulary, weights)
 
     gathered = []
@@ -133,6 +145,7 @@ def fit_toxicity_model(
         windows = scan_texts(sample, step, _WINDOWS, "text", "example", "label")
         gathered.append(windows.toArrow().sort_by("example"))
         _train(model, pa.concat_tables(gathered), random)
+    _fit_pooling(model, sample)
     return model
 
 
@@ -159,8 +172,8 @@ def _vocabulary(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     insults of a minor language, which are too few to stand out beside all the others.
     """
     counts = _term_counts(sample, without=[])
-    is_common = F.col("texts") - F.col("toxic") >= _MIN_COMMON_TEXTS
-    common = counts.where(is_common & ~F.col("term").endswith("*")).orderBy(F.desc("texts"), "term")
+    is_common = F.col("uses") - F.col("toxic_uses") >= _MIN_COMMON_TEXTS
+    common = counts.where(is_common & ~F.col("term").endswith("*")).orderBy(F.desc("uses"), "term")
     cues = _cues(counts)
     cues |= _cues(_term_counts(sample, without=list(cues)))
     evidence = {row.term: 0.0 for row in common.take(_MAX_COMMON_WORDS)} | cues
@@ -168,27 +181,33 @@ def _vocabulary(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
 
 def _term_counts(sample: DataFrame, without: list[str]) -> DataFrame:
-    """For each word and stem (``term``), how many ``texts`` hold it and how many are ``toxic``."""
-    count = partial(_count_texts, pa.array(without, pa.string()))
-    counts = scan_texts(sample, count, "term string, texts bigint, toxic bigint", "text", "label")
+    """The ``uses``, ``toxic_uses`` and ``toxic_texts`` of each word and stem (``term``).
+
+    A use is one word form in one text, however often it is repeated there.
+    """
+    names = "uses", "toxic_uses", "toxic_texts"
+    layout = ", ".join(["term string", *(f"{name} bigint" for name in names)])
+    count = partial(_count_uses, pa.array(without, pa.string()))
+    counts = scan_texts(sample, count, layout, "text", "label")
     counts = counts.where(F.length("term") <= _LONGEST_TRAINING_WORD).groupBy("term")
-    return stored(counts.agg(*(F.sum(n).alias(n) for n in ("texts", "toxic"))), "term-counts")
+    return stored(counts.agg(*(F.sum(name).alias(name) for name in names)), "term-counts")
 
 
 def _cues(counts: DataFrame) -> dict[str, float]:
-    """The terms whose texts are toxic more often than all texts, with the log-likelihood ratio.
+    """The terms that are mostly used in toxic texts, with the log-likelihood ratio against chance.
 
-    The ratio must be so high that hardly any of all the terms tried reaches it by chance.
+    The ratio must be so high that hardly any of all the terms tried reaches it by accident.
     """
-    texts, toxic = F.col("texts"), F.col("toxic")
-    tried, share = counts.agg(F.count_if(toxic > 1), F.sum(toxic) / F.sum(texts)).first()
-    by_chance = texts * (share or 0.0)
+    uses, toxic, recurs = F.col("uses"), F.col("toxic_uses"), F.col("toxic_texts") > 1
+    tried, share = counts.agg(F.count_if(recurs), F.sum(toxic) / F.sum(uses)).first()
+    by_chance = uses * (share or 0.0)
     ratio = sum(
         F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0)
-        for seen, expected in ((toxic, by_chance), (texts - toxic, texts - by_chance))
+        for seen, expected in ((toxic, by_chance), (uses - toxic, uses - by_chance))
     )
-    is_cue = (toxic > F.greatest(by_chance, F.lit(2))) & (ratio > math.log((tried + 1) / _CHANCE))
-    cues = counts.where(is_cue).select("term", ratio.alias("evidence"))
+    leaning = counts.where(recurs & (toxic > F.greatest(by_chance, uses / 2)))
+    cues = leaning.select("term", ratio.alias("evidence"))
+    cues = cues.where(F.col("evidence") > math.log((tried + 1) / _CHANCE))
     return dict(cues.orderBy(F.desc("evidence"), "term").take(_MAX_CUES))
 
 
@@ -196,17 +215,26 @@ def _stems(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), "*", "")
 
 
-def _count_texts(without: pa.Array, batches: Iterator[Columns]) -> Iterator[Columns]:
+def _count_uses(without: pa.Array, batches: Iterator[Columns]) -> Iterator[Columns]:
     for texts, labels in batches:
         words, offsets = split_words(fold(texts))
-        terms, codes = distinct(pa.concat_arrays([words, _stems(words)]))
-        pairs = np.sort(np.tile(owners_of(offsets), 2) << 32 | codes)
-        owners, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        forms, codes = distinct(words)
+        owners, codes = _distinct_pairs(owners_of(offsets), codes)
+        stems, stem_codes = distinct(_stems(forms))
+        terms = pa.concat_arrays([forms, stems])
+        owners, codes = np.tile(owners, 2), np.r_[codes, len(forms) + stem_codes[codes]]
+
         excluding = pc.is_in(terms, without).to_numpy(zero_copy_only=False)
         counted = ~np.isin(owners, owners[excluding[codes]])
-        n_texts = np.bincount(codes[counted])
-        n_toxic = np.bincount(codes[counted], labels.to_numpy()[owners[counted]])
-        yield [column.take(np.flatnonzero(n_texts)) for column in (terms, n_texts, n_toxic)]
+        toxic = counted & (labels.to_numpy()[owners] == 1)
+        tallied = codes[counted], codes[toxic], _distinct_pairs(owners[toxic], codes[toxic])[1]
+        counts = [np.bincount(some, minlength=len(terms)) for some in tallied]
+        yield [column.take(np.flatnonzero(counts[0])) for column in (terms, *counts)]
+
+
+def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(owners << 32 | codes)
+    return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
 
 def _cue_windows(
@@ -251,6 +279,19 @@ def _worst_windows(
         yield [examples.take(rows), labels.take(rows), lists]
 
 
+def _fit_pooling(model: ToxicityModel, sample: DataFrame) -> None:
+    """Fit what breadth adds to the worst window, and an offset, by ridge logistic regression."""
+    layout = "worst double, breadth double"
+    texts = map_texts(sample, model.summarise, layout, "text", ["example", "label"])
+    _, labels, worst, breadth = (column.to_numpy() for column in texts.toArrow().sort_by("example"))
+    features, pooling = np.stack([breadth, np.ones(len(labels))]), model.weights["pooling"]
+    optimiser = Adam(model.weights, rate=0.3, decay=0, steps=_STEPS)
+    for _ in range(_STEPS):
+        errors = sigmoid(worst + pooling @ features) - labels
+        pull = _POOLING_RIDGE * (pooling - _POOLING_PRIOR)
+        optimiser.step({"pooling": features @ errors + pull})
+
+
 def _train(model: ToxicityModel, windows: pa.Table, random: np.random.Generator) -> None:
     """Improve the weights in place. Words are hidden now and then, so that spelling counts too."""
     if not len(windows):
