@@ -5,14 +5,12 @@ score starts from its worst window, so a plain insult counts in a text of any le
 toxic windows are spread adds to it, which settles words that also have harmless uses.
 
 Labels belong to whole texts, so training has to find the windows to blame. It starts from the
-windows around *cues*: words, or the stems of rare words, that occur in toxic texts far more often
-than chance allows. Then the network picks the worst window of every sampled text, and learns from
-those as well.
+windows around cues (see ``cues``). Then the network picks the worst window of every sampled text,
+and learns from those as well.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,19 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm import recurrent
-from moodline.llm.arrays import (
-    as_lists,
-    list_argmax,
-    list_sums,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    slots_of,
-)
+from moodline.llm.arrays import as_lists, list_argmax, list_sums, mix, offsets_of, ranges, slots_of
 from moodline.llm.batches import Columns, map_texts, scan_texts
-from moodline.llm.frames import stored
+from moodline.llm.cues import LONGEST_TRAINING_WORD, choose_vocabulary, stems_of
 from moodline.llm.learning import Adam, Parameters, labelled_sample, sigmoid
 from moodline.llm.words import code_points, distinct, fold, split_words
 
@@ -44,18 +32,11 @@ MAX_EXAMPLES = 12_000
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
-_MAX_CUES = 4096
-_CHANCE = 0.02
-_MAX_COMMON_WORDS = 8192
-_MIN_COMMON_TEXTS = 5
-_STEM_LENGTH = 5
 _GRAM_LENGTH = 4
 _GRAM_SLOTS = 1 << 14
 _EMBEDDING_WIDTH = 8
 _HIDDEN_UNITS = 12
 _WINDOWS_PER_STEP = 512
-# Training windows are collected, so their words must have a bounded length.
-_LONGEST_TRAINING_WORD = 64
 _STEPS = 400
 _BATCH = 64
 _RATE = 0.02
@@ -104,7 +85,7 @@ class ToxicityModel:
 
     def word_rows(self, words: pa.Array) -> np.ndarray:
         """Each word's row among the word embeddings, or else its stem's, or else 0."""
-        rows = (pc.index_in(terms, self.vocabulary) for terms in (words, _stems(words)))
+        rows = (pc.index_in(terms, self.vocabulary) for terms in (words, stems_of(words)))
         return pc.coalesce(*rows).fill_null(-1).to_numpy() + 1
 
     def embed(self, rows: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
@@ -129,7 +110,8 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, labels, max_examples, id_col, text_col, per_class=True)
     random = np.random.default_rng(seed)
-    vocabulary, evidence = _vocabulary(sample)
+    vocabulary, evidence = choose_vocabulary(sample)
+    evidence = np.insert(evidence, 0, 0.0)
 
     weights = recurrent.new_network(2 * _EMBEDDING_WIDTH, _HIDDEN_UNITS, random)
     weights["output_bias"] += _CLEAN_LOGIT
@@ -165,78 +147,6 @@ def score_toxicity(
     return map_texts(docs, score, "score double", text_col, keep)
 
 
-def _vocabulary(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The cues and the common words, and the evidence against each embedding row.
-
-    Cues are sought twice, the second time among the texts that hold none yet. That brings out the
-    insults of a minor language, which are too few to stand out beside all the others.
-    """
-    counts = _term_counts(sample, without=[])
-    is_common = F.col("uses") - F.col("toxic_uses") >= _MIN_COMMON_TEXTS
-    common = counts.where(is_common & ~F.col("term").endswith("*")).orderBy(F.desc("uses"), "term")
-    cues = _cues(counts)
-    cues |= _cues(_term_counts(sample, without=list(cues)))
-    evidence = {row.term: 0.0 for row in common.take(_MAX_COMMON_WORDS)} | cues
-    return pa.array(list(evidence), pa.string()), np.array([0.0, *evidence.values()])
-
-
-def _term_counts(sample: DataFrame, without: list[str]) -> DataFrame:
-    """The ``uses``, ``toxic_uses`` and ``toxic_texts`` of each word and stem (``term``).
-
-    A use is one word form in one text, however often it is repeated there.
-    """
-    names = "uses", "toxic_uses", "toxic_texts"
-    layout = ", ".join(["term string", *(f"{name} bigint" for name in names)])
-    count = partial(_count_uses, pa.array(without, pa.string()))
-    counts = scan_texts(sample, count, layout, "text", "label")
-    counts = counts.where(F.length("term") <= _LONGEST_TRAINING_WORD).groupBy("term")
-    return stored(counts.agg(*(F.sum(name).alias(name) for name in names)), "term-counts")
-
-
-def _cues(counts: DataFrame) -> dict[str, float]:
-    """The terms that are mostly used in toxic texts, with the log-likelihood ratio against chance.
-
-    The ratio must be so high that hardly any of all the terms tried reaches it by accident.
-    """
-    uses, toxic, recurs = F.col("uses"), F.col("toxic_uses"), F.col("toxic_texts") > 1
-    tried, share = counts.agg(F.count_if(recurs), F.sum(toxic) / F.sum(uses)).first()
-    by_chance = uses * (share or 0.0)
-    ratio = sum(
-        F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0)
-        for seen, expected in ((toxic, by_chance), (uses - toxic, uses - by_chance))
-    )
-    leaning = counts.where(recurs & (toxic > F.greatest(by_chance, uses / 2)))
-    cues = leaning.select("term", ratio.alias("evidence"))
-    cues = cues.where(F.col("evidence") > math.log((tried + 1) / _CHANCE))
-    return dict(cues.orderBy(F.desc("evidence"), "term").take(_MAX_CUES))
-
-
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), "*", "")
-
-
-def _count_uses(without: pa.Array, batches: Iterator[Columns]) -> Iterator[Columns]:
-    for texts, labels in batches:
-        words, offsets = split_words(fold(texts))
-        forms, codes = distinct(words)
-        owners, codes = _distinct_pairs(owners_of(offsets), codes)
-        stems, stem_codes = distinct(_stems(forms))
-        terms = pa.concat_arrays([forms, stems])
-        owners, codes = np.tile(owners, 2), np.r_[codes, len(forms) + stem_codes[codes]]
-
-        excluding = pc.is_in(terms, without).to_numpy(zero_copy_only=False)
-        counted = ~np.isin(owners, owners[excluding[codes]])
-        toxic = counted & (labels.to_numpy()[owners] == 1)
-        tallied = codes[counted], codes[toxic], _distinct_pairs(owners[toxic], codes[toxic])[1]
-        counts = [np.bincount(some, minlength=len(terms)) for some in tallied]
-        yield [column.take(np.flatnonzero(counts[0])) for column in (terms, *counts)]
-
-
-def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | codes)
-    return np.divmod(pairs[run_starts(pairs)], 1 << 32)
-
-
 def _cue_windows(
     model: ToxicityModel, evidence: np.ndarray, batches: Iterator[Columns]
 ) -> Iterator[Columns]:
@@ -331,7 +241,7 @@ def _all_windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _word_lists(words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     taken = words.take(ranges(starts, ends - starts))
-    bounded = pc.utf8_slice_codeunits(taken, 0, _LONGEST_TRAINING_WORD)
+    bounded = pc.utf8_slice_codeunits(taken, 0, LONGEST_TRAINING_WORD)
     return as_lists(bounded, offsets_of(ends - starts))
 
 
