@@ -7,7 +7,7 @@ is one 64-bit integer: four symbols of 16 bits, the predicted one lowest, with 0
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,8 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[counted], offsets_of(counted)[offsets + np.arange(len(offsets))]
 
 
-class _Level(NamedTuple):
+@dataclass(frozen=True)
+class Level:
     """One order: each n-gram's discounted share, and what each history leaves to shorter ones."""
 
     gram_hashes: np.ndarray
@@ -44,20 +45,26 @@ class _Level(NamedTuple):
     leftovers: np.ndarray
 
 
+@dataclass(frozen=True)
 class KneserNey:
-    """The model of one language, from the counts of its distinct n-grams."""
+    """The model of one language: its levels, shortest n-grams first."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        self._levels: list[_Level] = []
+    levels: list[Level]
+
+    @classmethod
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
+        """Smooth the counts of a language's distinct n-grams."""
+        levels = []
         for length in range(ORDER, 0, -1):
-            self._levels.insert(0, _level(grams, counts))
+            levels.insert(0, _level(grams, counts))
             # A shorter n-gram counts once for each symbol that was seen before it.
             grams, counts = np.unique(_suffix(grams, length - 1), return_counts=True)
+        return cls(levels)
 
     def log2_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, how likely its last symbol is after the others."""
         chances = np.full(len(grams), 1 / N_SYMBOLS)
-        for length, level in enumerate(self._levels, 1):
+        for length, level in enumerate(self.levels, 1):
             suffixes = _suffix(grams, length)
             histories = mix(suffixes >> SYMBOL_BITS)
             chances *= look_up(level.history_hashes, level.leftovers, histories, 1.0)
@@ -69,7 +76,7 @@ def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & np.uint64((1 << SYMBOL_BITS * length) - 1)
 
 
-def _level(grams: np.ndarray, counts: np.ndarray) -> _Level:
+def _level(grams: np.ndarray, counts: np.ndarray) -> Level:
     once, twice = (np.count_nonzero(counts == count) for count in (1, 2))
     discount = (once + 3) / (once + 2 * twice + 4)
     history_hashes, histories = np.unique(mix(grams >> SYMBOL_BITS), return_inverse=True)
@@ -77,4 +84,4 @@ def _level(grams: np.ndarray, counts: np.ndarray) -> _Level:
     leftovers = discount * np.bincount(histories) / totals
     hashes, shares = mix(grams), (counts - discount) / totals[histories]
     order = np.argsort(hashes)
-    return _Level(hashes[order], shares[order], history_hashes, leftovers)
+    return Level(hashes[order], shares[order], history_hashes, leftovers)

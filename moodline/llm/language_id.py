@@ -164,7 +164,8 @@ def _build(languages: list[str], table: pa.Table, count_col: str) -> LanguageMod
     models = []
     for language in languages:
         own = table.filter((pc.field("lang") == language) & (pc.field(count_col) > 0))
-        models.append(KneserNey(own["gram"].to_numpy().view(np.uint64), own[count_col].to_numpy()))
+        grams = own["gram"].to_numpy().view(np.uint64)
+        models.append(KneserNey.from_counts(grams, own[count_col].to_numpy()))
     return LanguageModels(languages, models, np.full(len(languages), np.inf))
 
 

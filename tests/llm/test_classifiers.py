@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from moodline.llm import learning, quality, queries, random_indexing, recurrent, toxicity
+from moodline.llm.model_files import load_model, save_model
 from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, data_folder, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, fold_of, prose, table
@@ -144,6 +145,13 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, request, fixtu
     assert score(documents(spark, []), model).isEmpty()
 
 
+@pytest.mark.parametrize("fixture", ["quality_model", "toxicity_model"])
+def test_a_reloaded_model_scores_the_same(spark, request, fixture, folder):
+    model, texts = request.getfixturevalue(fixture), pa.array([junk(1), insulting(1, 50), ""])
+    save_model(spark, model, folder)
+    assert np.all(load_model(spark, folder).probabilities(texts) == model.probabilities(texts))
+
+
 def test_models_from_no_labels_or_one_class(spark):
     docs, texts = documents(spark, enumerate(ODD_TEXTS)), pa.array(["", "some words"])
     nothing = documents(spark, []), labelled(spark, [])

@@ -11,6 +11,7 @@ import pytest
 from moodline.llm import queries
 from moodline.llm.kneser_ney import N_SYMBOLS, KneserNey, character_grams
 from moodline.llm.language_id import fit_language_models, identify_languages
+from moodline.llm.model_files import load_model, save_model
 from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, data_folder, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, fold_of, prose, table
@@ -39,7 +40,8 @@ def textbook(counts: Counter, gram: str) -> float:
 
 
 def model_of(text: str) -> KneserNey:
-    return KneserNey(*np.unique(character_grams(pa.array([text]))[0], return_counts=True))
+    grams, _ = character_grams(pa.array([text]))
+    return KneserNey.from_counts(*np.unique(grams, return_counts=True))
 
 
 def training(spark, rows):
@@ -77,6 +79,13 @@ def test_unseen_texts_get_their_language_and_a_strange_one_is_rejected(spark, mo
     assert all(row.score > 0.9 for row in found[:3])
 
 
+def test_reloaded_models_identify_the_same(spark, models, folder):
+    save_model(spark, models, folder)
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(1, 50, SYLLABLES["east"])]))
+    reloaded = load_model(spark, folder)
+    assert_rows(identify_languages(docs, reloaded), identify_languages(docs, models))
+
+
 def test_texts_without_letters_are_undetermined(spark, models):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "́²")]
     found = identify_languages(documents(spark, rows), models, keep=["doc_id", "text", "score"])
