@@ -71,7 +71,8 @@ def decode(
 ) -> DataFrame:
     """Per input row its ``keep`` columns and the ``decoded_text`` of its ids.
 
-    Special tokens are spelled out, null and unknown ids are skipped, and a null list gives an empty text.
+    Special tokens are spelled out, null and unknown ids are skipped, and a null list gives an
+    empty text.
     """
     keep = unshadowed(keep, ["decoded_text"])
     schema = StructType([*rows.select(*keep).schema, StructField("decoded_text", StringType())])

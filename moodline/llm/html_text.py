@@ -8,6 +8,7 @@ look like part of the same article. Pages are independent, so nothing is shuffle
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -165,15 +166,13 @@ def _declared_part(elements: list[_Element]) -> list[_Element]:
 
 
 def _article_parts(best: _Element, elements: list[_Element]) -> list[_Element]:
-    """The best container, widened to its ``<article>`` or bare wrappers, and fitting siblings."""
+    """The best container, widened to the whole of its article, and fitting siblings."""
     scores = {element: element.score for element in elements}
     for element in reversed(elements[1:]):
         scores[element.parent] = max(scores[element.parent], scores[element])
 
     top = best
-    while top.parent and (top.parent.in_article or top.parent.characters == top.characters):
-        if top.tag == "main":
-            break
+    while top.parent and top.tag != "main" and _continues(top, top.parent):
         top = top.parent
 
     def belongs(sibling: _Element) -> bool:
@@ -187,6 +186,12 @@ def _article_parts(best: _Element, elements: list[_Element]) -> list[_Element]:
     return [top, *(other for other in elements if other.parent is top.parent and belongs(other))]
 
 
+def _continues(part: _Element, parent: _Element) -> bool:
+    """Whether a parent is the rest of the same article, or only a wrapper without other text."""
+    has_article_class = parent.weight == _ARTICLE_CLASS_WEIGHT and part.weight == 1
+    return parent.in_article or has_article_class or parent.characters == part.characters
+
+
 class _Page(HTMLParser):
     """A page's block elements, parents first, and its text blocks with the element of each.
 
@@ -205,22 +210,15 @@ class _Page(HTMLParser):
         self._linked = 0
 
         cut_off = _UNFINISHED_TAG.search(html, html.rfind(">") + 1)
-        self.feed(_OVERLONG_REFERENCE.sub("�", html[: cut_off.start()] if cut_off else html))
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html[: cut_off.start()] if cut_off else html))
         # What is left is text, or else a tag or comment that never ends.
         if not self.rawdata.startswith("<"):
             self.close()
         self._end_block()
 
     def content_elements(self) -> list[_Element]:
-        """The elements outside all furniture, with the amount of text and link text below each.
-
-        Furniture around the main part, such as a form that wraps the whole page, is only layout.
-        """
-        layout = set()
-        for element in reversed(self.elements[1:]):
-            is_main = element.tag == "main" or (element.tag == "h1" and element.in_article)
-            if is_main or element in layout:
-                layout.add(element.parent)
+        """The elements outside all furniture, with the amount of text and link text below each."""
+        layout = self._layout()
         for element in self.elements[1:]:
             in_header = element.parent.tag == "header" and element.in_article
             is_byline = in_header and element.tag not in _HEADINGS and element.tag != "article"
@@ -236,6 +234,22 @@ class _Page(HTMLParser):
             element.parent.link_characters += element.link_characters
         return content
 
+    def _layout(self) -> set[_Element]:
+        """Elements that are no furniture whatever they are called, such as a form around the page.
+
+        They hold the declared main part, or a headline together with most of the paragraphs.
+        """
+        layout, headed, paragraphs = set(), set(), Counter()
+        for element in reversed(self.elements[1:]):
+            is_headline = element.tag == "h1"
+            if element.tag == "main" or (is_headline and element.in_article) or element in layout:
+                layout.add(element.parent)
+            if is_headline or element in headed:
+                headed.add(element.parent)
+            paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
+        most = max(paragraphs[self.elements[0]] / 2, 1)
+        return layout or {element for element in headed if paragraphs[element] > most}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IMPLIED:
             return

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodline.llm import recurrent
 from moodline.llm.arrays import as_lists, list_argmax, list_sums, mix, offsets_of, ranges, slots_of

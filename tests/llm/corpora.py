@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "  two\twords\n",
-    "no break and wide\u0085spaces stay\x1cinside",
-    "İstanbul ΟΔΟΣ Straße é 漢字 🙂 nul\x00byte",
+    "no\u00a0break and\u2003wide\u0085spaces stay\x1cinside",
+    "İstanbul ΟΔΟΣ Straße e\u0301 漢字 🙂 nul\x00byte",
     "12345 !!! ...",
 ]
 # Names that the operators use for their own columns, on the way or in their results.

@@ -23,7 +23,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 TEXTS = [
     *ODD_TEXTS,
-    "He'll say: it's 2024, isn't it?!  'TIS\n\n\nso   far  ",
+    "He'll say: it's 2024, isn't it?!  'TIS\n\n\nso \u2003 far  ",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endof",
     "a" * 1001 + " " + "!" * 777 + " " + "ha" * 500,
     prose(1, 1500).replace(" ", ""),
@@ -53,7 +53,7 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, name):
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(max_examples=300)
-@given(st.lists(st.text(st.sampled_from("ab ertinΣ's\ńé1.  ")), max_size=5))
+@given(st.lists(st.text(st.sampled_from("ab ertinΣ's\n\u0301é1.\u00a0\u2003")), max_size=5))
 def test_cutting_texts_into_stretches_changes_no_token(name, texts):
     stretches, offsets = bpe._stretches(pa.array(texts, pa.string()))
     ids = bpe._concatenate(both(name)[0].encode(stretches), offsets)
@@ -81,7 +81,7 @@ def test_decoding_skips_what_is_no_token(spark):
     rows = [(1, None), (2, []), (3, [320, None, -1, 10**6, 321]), (4, [127])]
     ids = local_frame(spark, rows, "doc_id bigint, token_ids array<int>")
     assert_rows(bpe.decode(ids, both(WORDS)[0]), [(1, ""), (2, ""), (3, "a</w> b</w>"), (4, "Ã")])
-    assert both(BYTES)[0].decode(pa.array([[127]])).to_pylist() == ["�"]
+    assert both(BYTES)[0].decode(pa.array([[127]])).to_pylist() == ["\ufffd"]
 
 
 def test_an_empty_table_gives_no_rows(spark):

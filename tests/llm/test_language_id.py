@@ -87,7 +87,7 @@ def test_reloaded_models_identify_the_same(spark, models, folder):
 
 
 def test_texts_without_letters_are_undetermined(spark, models):
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "́²")]
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "\u0301²")]
     found = identify_languages(documents(spark, rows), models, keep=["doc_id", "text", "score"])
     assert found.count() == len(rows)
     for row in found.collect():
