@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from moodline.llm.arrays import look_up, offsets_of, run_starts
+from moodline.llm.arrays import look_up, offsets_of, ranges, run_starts
 from moodline.llm.words import raw_bytes
 
 # SentencePiece writes the space before a word as this character.
 _WORD_START = "▁"
 _IN_WORD = re.compile(rb" ?\S*")
 _BYTES_PER_LATTICE = 1 << 17
+_SECTION_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -132,16 +133,48 @@ class _Lattice:
         return self._sweep(self.ends, -1)
 
     def _sweep(self, origins: np.ndarray, direction: int) -> np.ndarray:
-        """Advance all words together, one byte at a time; shorter words drop out on the way."""
-        sizes = self.ends - self.starts
+        """Advance all words together, one byte at a time; shorter words drop out on the way.
+
+        A very long word would leave the others waiting, so it advances in sections side by side.
+        """
+        totals = np.zeros(self.nodes.shape[1] + len(self.nodes))
+        n_sections, sizes = np.divmod(self.ends - self.starts, _SECTION_BYTES)
+        stride = direction * _SECTION_BYTES
+        sections = np.repeat(origins, n_sections) + stride * ranges(0, n_sections)
+        if len(sections):
+            self._bridge(totals, sections, direction)
+
         order = np.argsort(sizes)
-        origins, sizes = origins[order], sizes[order]
-        totals, lengths = np.zeros(self.nodes.shape[1]), np.arange(1, len(self.nodes) + 1)[:, None]
+        origins = np.append((origins + stride * n_sections)[order], sections)
+        sizes = np.append(sizes[order], np.full(len(sections), _SECTION_BYTES))
         for distance in range(1, sizes[-1] + 1):
             here = origins[sizes.searchsorted(distance) :] + direction * distance
-            there = here - direction * lengths[:distance]
-            edges = self.nodes[lengths[:distance] - 1, np.minimum(here, there)]
-            paths = totals[there] + self._log_weights[edges]
+            there, weights = self._edges(here, direction, None if len(sections) else distance)
+            paths = totals[there] + weights
             best = paths.max(axis=0)
             totals[here] = best + np.log(np.exp(paths - best).sum(axis=0))
-        return totals
+        return totals[: self.nodes.shape[1]]
+
+    def _bridge(self, totals: np.ndarray, sections: np.ndarray, direction: int) -> None:
+        """Fill in the last states of each section, from which the next one starts.
+
+        ``transfer[i, j, section]`` sums the paths from the j-th state before a section to its i-th
+        last one. These matrices are found for all sections at once, and then applied in turn.
+        """
+        back = np.arange(len(self.nodes))
+        transfer = np.where(back[:, None] == back, 0.0, -np.inf)[..., None].repeat(len(sections), 2)
+        for distance in range(1, _SECTION_BYTES + 1):
+            _, weights = self._edges(sections + direction * distance, direction)
+            newest = np.logaddexp.reduce(transfer + weights[:, None], axis=0, keepdims=True)
+            transfer = np.concatenate([newest, transfer[:-1]])
+        for number, entries in enumerate(sections[:, None] - direction * back):
+            exits = entries + direction * _SECTION_BYTES
+            totals[exits] = np.logaddexp.reduce(transfer[..., number] + totals[entries], axis=1)
+
+    def _edges(
+        self, here: np.ndarray, direction: int, longest: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By piece length, the states from which a sweep comes ``here``, and the log weights."""
+        lengths = np.arange(1, len(self.nodes) + 1)[:longest, None]
+        there = here - direction * lengths
+        return there, self._log_weights[self.nodes[lengths - 1, np.minimum(here, there)]]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodline.llm import queries
+from moodline.llm import lattice, queries
 from moodline.llm.lattice import SubwordModel
 from moodline.llm.lm_scoring import score_documents
 from moodline.llm.tables import tokenizer_file
@@ -50,12 +50,18 @@ def vocabulary():
     return SubwordModel.from_sentencepiece(tokenizer_file(queries.SUBWORD_FILE))
 
 
-def test_the_forward_recursion_sums_all_segmentations():
+@pytest.fixture(params=[1, 2, 5, 4096])
+def any_sections(request, monkeypatch):
+    """Makes the short words here count as so long that they are solved in sections."""
+    monkeypatch.setattr(lattice, "_SECTION_BYTES", request.param)
+
+
+def test_the_forward_recursion_sums_all_segmentations(any_sections):
     expected = [sum(map(chance, segmentations(f" {word}".encode()))) for word in WORDS]
     np.testing.assert_allclose(MODEL.log_likelihoods(pa.array(WORDS)), np.log(expected))
 
 
-def test_expected_counts_weigh_all_segmentations():
+def test_expected_counts_weigh_all_segmentations(any_sections):
     expected = Counter()
     for occurrences, word in enumerate(WORDS, 1):
         paths = list(segmentations(f" {word}".encode()))
@@ -68,8 +74,8 @@ def test_expected_counts_weigh_all_segmentations():
 
 
 def test_a_very_long_word_does_not_underflow():
-    (likelihood,) = MODEL.log_likelihoods(pa.array(["z" * 20_000]))
-    assert likelihood == pytest.approx(math.log(chance([b" "])) + 20_000 * math.log(chance([b"z"])))
+    (likelihood,) = MODEL.log_likelihoods(pa.array(["z" * 10**6]))
+    assert likelihood == pytest.approx(math.log(chance([b" "])) + 10**6 * math.log(chance([b"z"])))
 
 
 def test_a_vocabulary_file_gives_a_distribution_that_favours_its_words(vocabulary):
