@@ -133,18 +133,18 @@ def _index_in(labels: Sequence[str], label: Column | str) -> Column:
     return (F.array_position(F.lit(list(labels)), column) - 1).cast("int")
 
 
-def _label_counts(rows: DataFrame, target: Target) -> dict[str, int]:
-    """The rows in each of the target's classes, most frequent first, ties by name."""
-    counts = dict(collect_bounded(rows.groupBy(target.column).count(), MAX_CLASSES, "labels"))
-    if strangers := counts.keys() - set(target.classes):
-        raise ValueError(f"{target.column} holds labels outside {target.classes}: {strangers}")
-    order = sorted(target.classes, key=lambda label: (-counts.get(label, 0), label))
-    return {label: counts.get(label, 0) for label in order}
-
+def label_counts(rows: DataFrame, target: Target, among: Column | bool = True) -> dict[str, int]:
+    """How many rows of each class are ``among`` the chosen ones.
 
-def label_order(rows: DataFrame, target: Target) -> tuple[str, ...]:
-    """The target's classes by falling frequency in ``rows``, ties by name."""
-    return tuple(_label_counts(rows, target))
+    The classes come by falling frequency in all rows, ties by name.
+    """
+    sizes = rows.groupBy(target.column).agg(F.count("*"), F.count_if(F.lit(among)))
+    found = {label: sums for label, *sums in collect_bounded(sizes, MAX_CLASSES, "labels")}
+    if strangers := found.keys() - set(target.classes):
+        raise ValueError(f"{target.column} holds labels outside {target.classes}: {strangers}")
+    found = dict.fromkeys(target.classes, (0, 0)) | found
+    order = sorted(found, key=lambda label: (-found[label][0], label))
+    return {label: found[label][1] for label in order}
 
 
 def fit_classifier(
@@ -153,13 +153,15 @@ def fit_classifier(
     regression: Regression = DEFAULT_REGRESSION,
     features: str = "features",
     labels: Sequence[str] | None = None,
+    counts: dict[str, int] | None = None,
 ) -> LinearClassifier:
     """Fit logistic regression: binomial for a two-class target, otherwise multinomial.
 
-    ``labels`` orders the classes, by default as ``label_order`` does. A class that never occurs in
-    ``rows`` gets probability 0. The features are read twice, so store costly ones first.
+    ``labels`` orders the classes, by default as in ``counts``: the rows' ``label_counts``, which a
+    caller that has them passes in. A class that never occurs in ``rows`` gets probability 0. The
+    features are read twice, so store costly ones first.
     """
-    counts = _label_counts(rows, target)
+    counts = counts or label_counts(rows, target)
     labels = tuple(labels or counts)
     present = [label for label in labels if counts[label]]
     if not present:
