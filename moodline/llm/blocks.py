@@ -22,15 +22,17 @@ from moodline.llm.arrays import run_starts
 from moodline.llm.batches import Columns
 from moodline.llm.words import from_bytes, raw_bytes
 
-BLOCKS = "bucket bigint, block binary"
-
-_BUCKETS_PER_CORE = 8
+BLOCKS = "bucket int, block binary"
 
 
 def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
-    """Enough buckets to hold an amount, and to load all cores evenly."""
-    least = _BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
-    return max(math.ceil(amount / per_bucket), least)
+    """Enough buckets to hold an amount, and equally many for every shuffle partition."""
+    partitions = _partitions(spark)
+    return partitions * max(math.ceil(amount / per_bucket / partitions), 1)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def records_of(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -48,7 +50,8 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> Columns:
     buckets = buckets[order]
     starts = np.flatnonzero(run_starts(buckets))
     offsets = np.append(starts, len(records)) * records.itemsize
-    return [buckets[starts], from_bytes(records.take(order).view(np.uint8), offsets, pa.binary())]
+    blocks = from_bytes(records.take(order).view(np.uint8), offsets, pa.binary())
+    return [buckets[starts].astype(np.int32), blocks]
 
 
 def reduce_buckets(
@@ -62,4 +65,6 @@ def reduce_buckets(
         columns = reduce(group["bucket"][0].as_py(), data)
         return pa.table(list(columns), names=layout.names).cast(layout)
 
-    return blocks.groupBy("bucket").applyInArrow(run, schema)
+    # Buckets are equally large, so dealing them out in turn is even where hashing them is not.
+    dealt = blocks.repartitionById(_partitions(blocks.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(run, schema)

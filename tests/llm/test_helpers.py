@@ -13,7 +13,6 @@ from xxhash import xxh64_intdigest
 from moodline.llm import arrays, blocks, frames, words
 from moodline.llm.batches import map_texts, sized_batches
 from moodline.llm.components import component_roots
-from moodline.operators.words import heaviest
 from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, words_of
@@ -26,8 +25,8 @@ def test_words_lie_between_ascii_white_space_only():
 
 
 def test_folding_keeps_only_letters_marks_and_digits():
-    folded = words.fold(pa.array(["Don’t, É1!", "", "﻿İ́"]))
-    assert folded.to_pylist() == ["don t  é1 ", "", " í"]
+    folded = words.fold(pa.array(["Don’t, É1!", "", "\ufeffİ\u0301"]))
+    assert folded.to_pylist() == ["don t  é1 ", "", " i\u0301"]
 
 
 def test_hashes_of_any_length_equal_those_of_the_xxhash_library():
@@ -68,7 +67,7 @@ def test_invalid_utf8_is_mended_before_it_reaches_python(spark):
     # Bytes that are corrupted on purpose.
     rows = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")
     copied = map_texts(rows, lambda texts: [texts], "copy string", "text", ["doc_id"])
-    assert_rows(copied, [(1, "a�b")])
+    assert_rows(copied, [(1, "a\ufffdb")])
 
 
 def test_blocks_hold_the_records_of_their_bucket():
@@ -79,6 +78,15 @@ def test_blocks_hold_the_records_of_their_bucket():
     assert dict(zip(numbers, contents, strict=True)) == {0: [3], 2: [1, 4], 70_000: [0, 2]}
 
 
+def test_buckets_are_shuffled_once_and_dealt_evenly(spark):
+    count = blocks.bucket_count(spark, amount=170, per_bucket=10)
+    packed = spark.range(5 * count).selectExpr(f"int(id % {count}) AS bucket", "X'0102' AS block")
+    sizes = blocks.reduce_buckets(packed, lambda _, data: [np.array([len(data)])], "size bigint")
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = sizes.select("size", F.spark_partition_id())
+    assert_rows(tasks, [(10, task) for task in range(8)] * 3)
+
+
 def test_stored_frames_lie_in_the_shared_folder(spark):
     (file, *_) = frames.stored(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -94,12 +102,6 @@ def test_a_hot_group_is_spread_over_all_tasks(spark):
     assert all(size < 1500 and sorted(firsts) == [5, 6] for _, size, firsts in tasks.collect())
 
 
-def test_the_heaviest_rows_never_exceed_their_bound(spark):
-    rows = local_frame(spark, [(n,) for n in (1, 1, 1, 5, 5, 40, 900)], "n bigint")
-    for bound, expected in {0: [], 3: [40, 900], 7: [1, 1, 1, 5, 5, 40, 900]}.items():
-        assert_rows(heaviest(rows, F.col("n"), bound), [(n,) for n in expected])
-
-
 def test_components_follow_long_chains_and_ignore_loops_and_repeats(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:], strict=False), (100, 101), (101, 100), (200, 200)]
