@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from moodline.llm.arrays import look_up, mix, offsets_of
 from moodline.llm.words import SPACE, code_points, fold
@@ -35,6 +36,11 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[counted], offsets_of(counted)[offsets + np.arange(len(offsets))]
 
 
+def discount_of(once: int | Column, twice: int | Column) -> float | Column:
+    """A level's discount from the numbers of n-grams seen once and twice, kept inside (0, 1)."""
+    return (once + 3) / (once + 2 * twice + 4)
+
+
 @dataclass(frozen=True)
 class Level:
     """One order: each n-gram's discounted share, and what each history leaves to shorter ones."""
@@ -77,8 +83,7 @@ def _suffix(grams: np.ndarray, length: int) -> np.ndarray:
 
 
 def _level(grams: np.ndarray, counts: np.ndarray) -> Level:
-    once, twice = (np.count_nonzero(counts == count) for count in (1, 2))
-    discount = (once + 3) / (once + 2 * twice + 4)
+    discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
     history_hashes, histories = np.unique(mix(grams >> SYMBOL_BITS), return_inverse=True)
     totals = np.bincount(histories, counts)
     leftovers = discount * np.bincount(histories) / totals

@@ -8,83 +8,66 @@ none of the languages.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.kernels import to_lists, to_matrix
-from moodline.llm.arrays import list_sums
-from moodline.llm.batches import Columns, map_texts, scan_texts, text_of
+from moodline.llm.batches import Columns, scan_texts, text_of, unshadowed
+from moodline.llm.character_models import CharacterModels, build_models
 from moodline.llm.frames import stored
-from moodline.llm.kneser_ney import KneserNey, character_grams
-from moodline.llm.words import WordMemo, distinct, split_words
-from moodline.operators.words import heaviest
+from moodline.llm.kneser_ney import character_grams
+from moodline.llm.words import distinct, split_words
 from moodline.sources.local_rows import collect_bounded
 
 UNDETERMINED = "und"
-MAX_GRAMS = 1_000_000
+MAX_BROADCAST_GRAMS = 1_000_000
 MAX_LANGUAGES = 1000
 FALSE_REJECTION_RATE = 0.005
 
 _FOLDS = 10
-_TEMPERATURES = np.geomspace(0.125, 32, 17)
+_TEMPERATURES = np.geomspace(0.125, 32, 17).tolist()
 # Below this many symbols, chance moves a text's cross-entropy more than its subject does.
 _STEADY_SYMBOLS = 100
 _COUNTING_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """A character model per language, in alphabetical order, and their calibration.
+class Calibration:
+    """The ``temperature`` of the scores, and when a text is rejected.
 
-    A text is rejected if its cross-entropy exceeds its best language's ``usual`` one by more than
+    That is when its cross-entropy exceeds its best language's ``usual`` one by more than
     ``tolerance`` times a spread that shrinks with its length.
     """
 
-    languages: list[str]
-    models: list[KneserNey]
-    usual: np.ndarray
+    usual: list[float]
     tolerance: float = math.inf
     temperature: float = 1.0
 
-    def reader(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """A function from texts to their symbol counts and their cross-entropy by each model."""
-        memo, width = WordMemo(self._word_bits), len(self.models) + 1
-
-        def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words, offsets = split_words(texts)
-            table, rows = memo(words)
-            columns = to_matrix(table, width).T
-            sums = np.array([list_sums(column.take(rows), offsets) for column in columns])
-            return sums[0], (sums[1:] / np.maximum(sums[0], 1)).T
 
-        return read
+@dataclass(frozen=True)
+class LanguageModels:
+    """A character model per language, in alphabetical order, and their calibration."""
 
-    def _word_bits(self, words: pa.Array) -> pa.Array:
-        grams, offsets = character_grams(words)
-        seen, codes = distinct(pa.array(grams))
-        costs = (-model.log2_probabilities(seen.to_numpy())[codes] for model in self.models)
-        bits = [list_sums(cost, offsets) for cost in costs]
-        return to_lists(np.column_stack([np.diff(offsets).astype(float), *bits]))
+    languages: list[str]
+    characters: CharacterModels
+    calibration: Calibration
 
 
 def fit_language_models(
     docs: DataFrame,
     lang_col: str = "lang",
     text_col: str = "text",
-    max_grams: int = MAX_GRAMS,
+    max_broadcast_grams: int = MAX_BROADCAST_GRAMS,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageModels:
-    """Learn from every row that has a language and a text with letters.
+    """Learn from every n-gram of every row that has a language and a text with letters.
 
-    All models together keep at most ``max_grams`` n-grams, those with the largest share of their
-    language; that bounds what executors receive. The others back off like unseen ones. About
-    ``false_rejection_rate`` of the texts in a learned language will be rejected.
+    ``max_broadcast_grams`` bounds what tasks receive of all models together. It changes the plan
+    but no result. About ``false_rejection_rate`` of the texts in a learned language are rejected.
     """
     in_trial = F.pmod(F.xxhash64(text_of(text_col)), F.lit(_FOLDS)) == 0
     rows = docs.select(text_col, F.col(lang_col).cast("string"), in_trial)
@@ -98,14 +81,19 @@ def fit_language_models(
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), outside_trial)
     counts = stored(counts, "character-grams")
 
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    languages = sorted(row.lang for row in collect_bounded(totals, MAX_LANGUAGES, "languages"))
-    shares = counts.join(F.broadcast(totals), "lang")
-    table = heaviest(shares, F.col("n") / F.col("total"), max_grams).drop("total").toArrow()
+    learned = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in learned)
+    names = F.lit(languages).cast("array<string>")
+    number = (F.array_position(names, F.col("lang")) - 1).cast("int")
+
+    def models_of(count_col: str) -> CharacterModels:
+        numbered = counts.select(number, "gram", count_col).toDF("model", "gram", "n")
+        return build_models(numbered.where("n > 0"), len(languages), max_broadcast_grams)
 
-    trial_models = _build(languages, table, "n_outside")
-    calibration = _calibrate(trial_models, rows.where("in_trial"), false_rejection_rate)
-    return replace(_build(languages, table, "n"), **calibration)
+    trial = rows.where("in_trial").select("text", number.alias("own"))
+    trial = stored(models_of("n_outside").text_bits(trial, ["own"]), "language-trial")
+    calibration = _calibrate(trial.where("n_symbols > 0"), len(languages), false_rejection_rate)
+    return LanguageModels(languages, models_of("n"), calibration)
 
 
 def identify_languages(
@@ -122,29 +110,32 @@ def identify_languages(
     when no language was learned, is "und" in both columns, with score 0 and no cross-entropy.
 
     Repeated rows and null ids pass through, an empty table gives no rows, and a result replaces a
-    kept column of its name. Nothing is shuffled.
+    kept column of its name. Only the rare n-grams of models beyond the broadcast are shuffled.
     """
-    read, names = models.reader(), pa.array([*models.languages, UNDETERMINED])
-    none = len(models.languages)
-
-    def identify(texts: pa.Array) -> Columns:
-        n_symbols, entropies = read(texts)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        readable = has_letter & (none > 0)
-        lowest = entropies.min(axis=1, initial=np.inf)
-        closest = np.where(readable, entropies.argmin(axis=1) if none else 0, none)
-
-        chances = np.exp(_log_posteriors(entropies, n_symbols, models.temperature))
-        limits = np.append(models.usual, np.inf)[closest] + models.tolerance * _spread(n_symbols)
-        return [
-            names.take(np.where(lowest > limits, none, closest)),
-            names.take(closest),
-            chances.max(axis=1, initial=0) * readable,
-            pa.array(lowest, mask=~readable),
-        ]
-
-    results = "language string, closest string, score double, cross_entropy double"
-    return map_texts(docs, identify, results, text_col, keep)
+    calibration, undetermined = models.calibration, F.lit(UNDETERMINED)
+    best = (F.array_position("bits", F.col("fewest")) - 1).cast("int")
+    closest = F.get(F.lit(models.languages).cast("array<string>"), best)
+    entropy = F.try_divide("fewest", "n_symbols")
+    usual = F.get(F.lit(calibration.usual).cast("array<double>"), best)
+    accepted = F.when(entropy <= usual + calibration.tolerance * _spread(), closest)
+    score = F.exp(-_surprise(F.col("fewest"), calibration.temperature))
+    results = {
+        "language": F.coalesce(accepted, undetermined),
+        "closest": F.coalesce(closest, undetermined),
+        "score": F.coalesce(score, F.lit(0.0)),
+        "cross_entropy": entropy,
+    }
+
+    keep = unshadowed(keep, list(results))
+    carried = [f"carried_{at}" for at in range(len(keep))]
+    rows = docs.select(text_col, text_of(text_col).rlike(r"\p{L}"), *keep)
+    rows = rows.toDF("text", "has_letter", *carried)
+    return (
+        models.characters.text_bits(rows, rows.columns[1:])
+        .withColumn("fewest", F.when(F.col("has_letter"), F.array_min("bits")))
+        .select(*carried, *results.values())
+        .toDF(*keep, *results)
+    )
 
 
 def _count_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -160,49 +151,38 @@ def _count_grams(batches: Iterator[Columns]) -> Iterator[Columns]:
             yield [pa.repeat(lang, len(seen)), pa.repeat(in_trial, len(seen)), seen, counts]
 
 
-def _build(languages: list[str], table: pa.Table, count_col: str) -> LanguageModels:
-    models = []
-    for language in languages:
-        own = table.filter((pc.field("lang") == language) & (pc.field(count_col) > 0))
-        grams = own["gram"].to_numpy().view(np.uint64)
-        models.append(KneserNey.from_counts(grams, own[count_col].to_numpy()))
-    return LanguageModels(languages, models, np.full(len(languages), np.inf))
-
-
-def _calibrate(models: LanguageModels, trial: DataFrame, false_rejection_rate: float) -> dict:
-    """The calibration that texts unseen by the models suggest; none if there are no such texts."""
-    read, names = models.reader(), pa.array(models.languages, pa.string())
-
-    def measure(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for texts, langs in batches:
-            n_symbols, entropies = read(texts)
-            rows = np.flatnonzero(n_symbols)
-            own = pc.index_in(langs.take(rows), names).to_numpy()
-            losses = [-_log_posteriors(entropies, n_symbols, t)[rows, own] for t in _TEMPERATURES]
-            yield [own, entropies[rows, own], _spread(n_symbols[rows]), *losses]
+def _calibrate(trial: DataFrame, n_languages: int, false_rejection_rate: float) -> Calibration:
+    """Calibrate on the costs of unseen texts, each with the number of its ``own`` language.
 
-    losses = [f"loss_{at}" for at in range(len(_TEMPERATURES))]
-    layout = "own int, " + ", ".join(f"{name} double" for name in ["entropy", "spread", *losses])
-    measured = stored(scan_texts(trial, measure, layout, "text", "lang"), "language-trial")
+    A language without such texts rejects nothing.
+    """
+    own_bits = F.col("bits")[F.col("own")]
+    entropy = own_bits / F.col("n_symbols")
     # Rounding keeps exact percentiles cheap: their memory follows the number of distinct values.
-    medians = dict(measured.groupBy("own").agg(F.median(F.round("entropy", 2))).collect())
+    medians = dict(trial.groupBy("own").agg(F.median(F.round(entropy, 2))).collect())
+    usual = [medians.get(own, math.inf) for own in range(n_languages)]
     if not medians:
-        return {}
-    usual = [medians.get(own, math.inf) for own in range(len(names))]
-    excess = F.round((F.col("entropy") - F.lit(usual)[F.col("own")]) / F.col("spread"), 1)
-    tolerance, *totals = measured.agg(
-        F.percentile(excess, 1 - false_rejection_rate), *map(F.sum, losses)
-    ).first()
+        return Calibration(usual)
+
+    excess = F.round((entropy - F.lit(usual)[F.col("own")]) / _spread(), 1)
+    losses = (F.sum(_surprise(own_bits, temperature)) for temperature in _TEMPERATURES)
+    trial = trial.withColumn("fewest", F.array_min("bits"))
+    tolerance, *totals = trial.agg(F.percentile(excess, 1 - false_rejection_rate), *losses).first()
     # A weak pull towards 1 settles the choice when the trial had no doubtful text.
     temperature = _TEMPERATURES[np.argmin(np.array(totals) + np.log(_TEMPERATURES) ** 2)]
-    return {"usual": np.array(usual), "tolerance": max(tolerance, 1.0), "temperature": temperature}
+    return Calibration(usual, max(tolerance, 1.0), temperature)
 
 
-def _spread(n_symbols: np.ndarray) -> np.ndarray:
-    return np.sqrt(1 / np.maximum(n_symbols, 1) + 1 / _STEADY_SYMBOLS)
+def _spread() -> Column:
+    return F.sqrt(1 / F.greatest("n_symbols", F.lit(1)) + 1 / _STEADY_SYMBOLS)
 
 
-def _log_posteriors(entropies: np.ndarray, n_symbols: np.ndarray, temperature: float) -> np.ndarray:
-    """Symbols depend on each other, so evidence is taken to grow with the root of their number."""
-    logits = -entropies * np.sqrt(n_symbols)[:, None] / temperature
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+def _surprise(own_bits: Column, temperature: float) -> Column:
+    """Minus the log of the chance of a language, from all ``bits`` and the ``fewest`` of them.
+
+    Symbols depend on each other, so evidence is taken to grow with the root of their number.
+    """
+    scale, fewest = temperature * F.sqrt(F.greatest("n_symbols", F.lit(1))), F.col("fewest")
+    odds = F.transform("bits", lambda bits: F.exp((fewest - bits) / scale))
+    total = F.aggregate(odds, F.lit(0.0), lambda some, more: some + more)
+    return (own_bits - fewest) / scale + F.log(total)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from moodline.llm import queries
+from moodline.llm.character_models import StoredModels, build_models
 from moodline.llm.kneser_ney import N_SYMBOLS, KneserNey, character_grams
 from moodline.llm.language_id import fit_language_models, identify_languages
 from moodline.llm.model_files import load_model, save_model
@@ -49,10 +50,20 @@ def training(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def models(spark):
+def corpus(spark):
     rows = [(lang, prose(no, 10 + no, own)) for lang, own in SYLLABLES.items() for no in range(150)]
     odd = [(None, "unlabelled words"), ("north", None), ("mute", "123")]
-    return fit_language_models(training(spark, rows + odd))
+    return training(spark, rows + odd)
+
+
+@pytest.fixture(scope="module")
+def models(corpus):
+    return fit_language_models(corpus)
+
+
+@pytest.fixture(scope="module")
+def large_models(corpus):
+    return fit_language_models(corpus, max_broadcast_grams=300)
 
 
 def test_probabilities_equal_the_textbook_recursion():
@@ -86,6 +97,33 @@ def test_reloaded_models_identify_the_same(spark, models, folder):
     assert_rows(identify_languages(docs, reloaded), identify_languages(docs, models))
 
 
+def test_models_beyond_the_broadcast_give_the_same_results(spark, models, large_models, folder):
+    assert isinstance(large_models.characters, StoredModels)
+    assert 0 < large_models.characters.bits.size <= 300
+    assert large_models.calibration == models.calibration
+
+    texts = [prose(-1, 80, own) for own in (*SYLLABLES.values(), "xw pf zz 한 글".split())]
+    rows = [*enumerate([*texts, *ODD_TEXTS]), *[(None, texts[-1])] * 3]
+    docs, keep = documents(spark, rows), ["doc_id", "count", "salt", "score"]
+    save_model(spark, large_models, folder)
+    found = identify_languages(docs, load_model(spark, folder), keep=keep)
+    assert_rows(found, identify_languages(docs, models, keep=keep))
+    assert identify_languages(documents(spark, []), large_models).isEmpty()
+
+
+def test_joined_costs_equal_the_textbook_recursion(spark):
+    learned, asked = f"{prose(1, 300)} 한글한글한", f"{prose(2, 15)} xyz 한글한글"
+    grams, counts = np.unique(character_grams(pa.array([learned]))[0], return_counts=True)
+    rows = [(0, *pair) for pair in zip(grams.view(np.int64).tolist(), counts.tolist(), strict=True)]
+    joined = build_models(local_frame(spark, rows, "model int, gram bigint, n bigint"), 2, 0)
+    n_symbols, bits = joined.text_bits(documents(spark, [(1, asked)]), []).first()
+
+    seen = Counter(spelled_grams(learned))
+    expected = -np.log2([textbook(seen, gram) for gram in spelled_grams(asked)])
+    assert n_symbols == len(expected)
+    assert bits == pytest.approx([expected.sum(), n_symbols * np.log2(N_SYMBOLS)])
+
+
 def test_texts_without_letters_are_undetermined(spark, models):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "\u0301²")]
     found = identify_languages(documents(spark, rows), models, keep=["doc_id", "text", "score"])
