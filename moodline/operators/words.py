@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from moodline.sources.folders import checkpoint
 
-SALTS = 16
+ROWS_PER_SALT = 5_000_000
 
+_WORD_SLOTS = 1 << 20
 _BANDS_PER_DOUBLING = 8
 
 
@@ -44,18 +45,34 @@ def heaviest(rows: DataFrame, weight: Column, max_rows: int) -> DataFrame:
     return rows.where(band >= lowest)
 
 
-def join_words(rows: DataFrame, table: DataFrame, how: str, table_is_small: bool) -> DataFrame:
-    """Join on ``word``, where one word may fill a large share of ``rows``.
+def join_words(
+    rows: DataFrame,
+    table: DataFrame,
+    how: str,
+    table_is_small: bool,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join on ``word`` (inner or left), where one word may fill a large share of ``rows``.
 
-    A table that the caller has measured as small is broadcast. Any other is copied once per salt,
-    so that a frequent word is spread over several tasks, which adaptive execution splits further.
-    The salt is the number of the input partition, which a retried task gets again.
+    A table that the caller has measured as small is broadcast. For any other, the words are first
+    counted in a fixed number of hash slots, which bounds the broadcast of those counts. A slot gets
+    a salt for every ``rows_per_salt`` of its rows, so only the entries of hot slots are copied.
+    The salt follows the number of the input partition, which a retried task gets again.
     """
     if table_is_small:
         return rows.join(F.broadcast(table), "word", how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, ["word", "_salt"], how).drop("_salt")
+    slot = F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS))
+    needed = F.ceil(F.count("*") / rows_per_salt).alias("_n_salts")
+    hot = checkpoint(rows.groupBy(slot.alias("_slot")).agg(needed).where("_n_salts > 1"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left")
+        return marked.withColumn("_salt", salt).drop("_slot", "_n_salts")
+
+    spread = salted(rows, F.spark_partition_id() % n_salts)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies, ["word", "_salt"], how).drop("_salt")
 
 
 def aggregate_matches(
