@@ -5,7 +5,7 @@ weights are adapted to the training texts by expectation maximisation over their
 piece reaches across words, so each distinct word's lattice is solved once, wherever Spark puts it.
 
 The most frequent words are sent to all tasks and scored where the texts are read. All others are
-joined, so the vocabulary may have any size, and none of the join's keys can be hot.
+joined, so the vocabulary may have any size. A hot word that is too long to be sent is salted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from moodline.llm.batches import Columns, map_texts, scan_texts
 from moodline.llm.frames import has_unique_ids, row_key, stored
 from moodline.llm.lattice import SubwordModel
 from moodline.llm.words import distinct, split_words
-from moodline.operators.words import heaviest
+from moodline.operators.words import heaviest, join_words
 
 ADAPTATION_STEPS = 2
 MAX_BROADCAST_WORDS = 1 << 18
@@ -131,7 +131,8 @@ def _sum_word_scores(
 
     rare = in_place.select("key", "rare")
     rare = rare if unique_keys else rare.distinct()
-    joined = rare.select("key", F.explode("rare").alias("word")).join(scores, "word")
+    rare = rare.select("key", F.explode("rare").alias("word"))
+    joined = join_words(rare, scores, "inner", table_is_small=False)
     rest = joined.groupBy("key").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WORD_SCORES))
     totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in _WORD_SCORES}
     return in_place.join(rest, "key", "left").withColumns(totals)
