@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from moodline.llm import lattice, queries
 from moodline.llm.lattice import SubwordModel
 from moodline.llm.lm_scoring import score_documents
 from moodline.llm.tables import tokenizer_file
+from moodline.operators.words import join_words
 from tests.helpers import assert_rows, data_folder, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -111,6 +113,13 @@ def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark):
     assert_rows(joined, in_place)
 
 
+def test_a_hot_word_too_long_to_broadcast_is_salted_and_scores_the_same(spark, monkeypatch):
+    docs = documents(spark, [(no, f"{'ab' * 50} {'a' * no}") for no in range(12)])
+    unsalted = rows_of(score_documents(docs, MODEL, adaptation_steps=0))
+    monkeypatch.setattr("moodline.llm.lm_scoring.join_words", partial(join_words, rows_per_salt=2))
+    assert_rows(score_documents(docs, MODEL, adaptation_steps=0), unsalted)
+
+
 def test_adaptation_makes_held_out_texts_likelier(spark, vocabulary):
     texts = [prose(no, 200) for no in range(60)]
     docs = documents(spark, enumerate([*texts, texts[-1][::-1]]))
