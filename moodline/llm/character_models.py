@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +108,8 @@ class StoredModels:
 
     def text_bits(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, and the ``n_symbols`` and ``bits`` per model of each ``text``."""
-        layout = f"{_COSTS}, rare array<bigint>"
-        in_place = map_texts(rows, self._sum_frequent, layout, "text", keep)
+        compute = partial(_sum_frequent, self.hashes, self.bits)
+        in_place = map_texts(rows, compute, f"{_COSTS}, rare array<bigint>", "text", keep)
         # Storing pins the generated numbers; a retried task could otherwise deal them anew.
         in_place = stored(in_place.withColumn("row", F.monotonically_increasing_id()), "text-bits")
 
@@ -124,18 +125,19 @@ class StoredModels:
         """Write the levels to a new folder, for keeping them longer than working data."""
         _levels(spark, self.folder).write.partitionBy("length").parquet(folder)
 
-    def _sum_frequent(self, texts: pa.Array) -> Columns:
-        grams, offsets = character_grams(texts)
-        seen, codes = distinct(pa.array(grams))
-        places = look_up(self.hashes, np.arange(len(self.hashes)), mix(seen.to_numpy()), -1)[codes]
-        sums = [list_sums(np.append(costs, 0.0)[places], offsets) for costs in self.bits]
-        rare = as_lists(grams[places < 0].view(np.int64), offsets_of(places < 0)[offsets])
-        return [np.diff(offsets), to_lists(np.column_stack(sums)), rare]
-
 
 CharacterModels = ResidentModels | StoredModels
 
 
+def _sum_frequent(hashes: np.ndarray, bits: np.ndarray, texts: pa.Array) -> Columns:
+    grams, offsets = character_grams(texts)
+    seen, codes = distinct(pa.array(grams))
+    places = look_up(hashes, np.arange(len(hashes)), mix(seen.to_numpy()), -1)[codes]
+    sums = [list_sums(np.append(costs, 0.0)[places], offsets) for costs in bits]
+    rare = as_lists(grams[places < 0].view(np.int64), offsets_of(places < 0)[offsets])
+    return [np.diff(offsets), to_lists(np.column_stack(sums)), rare]
+
+
 def _levels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LEVELS).parquet(folder)
 

@@ -6,10 +6,14 @@ import subprocess
 import sys
 import threading
 from contextlib import contextmanager
+from unittest.mock import patch
 
+import pytest
 from pyspark import cloudpickle
 
 from moodline.llm import bpe, html_text, language_id, quality, substrings, top_k, toxicity
+from moodline.llm.character_models import build_models
+from moodline.sources.local_rows import local_frame
 from tests.helpers import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, words_of
@@ -48,9 +52,23 @@ def test_repeated_passages_are_found_although_shuffle_output_is_lost(spark):
     assert_rows(kept, enumerate(plain.unrepeated_words(texts)))
 
 
+def load_without_this_package(code, folder):
+    script = "import pickle, sys; sys.modules['moodline'] = None; pickle.load(sys.stdin.buffer)"
+    payload = cloudpickle.dumps(code)
+    subprocess.run([sys.executable, "-c", script], input=payload, cwd=folder, check=True)
+
+
 def test_code_for_tasks_loads_without_this_package(tmp_path):
     models = bpe.BpeTokenizer, language_id.LanguageModels, quality.QualityModel
     steps = toxicity.ToxicityModel, html_text.main_text, top_k.search_shard
-    payload = cloudpickle.dumps((models, steps))
-    script = "import pickle, sys; sys.modules['moodline'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, check=True)
+    load_without_this_package((models, steps), tmp_path)
+
+
+@pytest.mark.parametrize("max_broadcast_grams", [1, 0], ids=["resident", "stored"])
+def test_character_models_score_without_this_package(spark, tmp_path, max_broadcast_grams):
+    counts = local_frame(spark, [(0, 98, 1)], "model int, gram bigint, n bigint")
+    models = build_models(counts, 1, max_broadcast_grams)
+    intercept = patch("moodline.llm.character_models.map_texts", side_effect=InterruptedError)
+    with intercept as sent, pytest.raises(InterruptedError):
+        models.text_bits(documents(spark, [(1, "a")]), [])
+    load_without_this_package(sent.call_args.args[1], tmp_path)
