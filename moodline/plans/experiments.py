@@ -36,6 +36,7 @@ logger = logging.getLogger(__name__)
 
 L2_STRENGTHS = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
+TEXTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def compare_label_rules(
     scores: DataFrame, encoder: PipelineModel, folder: str, seed: int = SEED
 ) -> Comparison:
     """Train the three-class model on text scores labelled strictly and labelled inclusively."""
-    examples = encoder.transform(label_by_both_rules(scores)).select(
+    examples = encoder.transform(label_by_both_rules(_in_portions(scores))).select(
         "spoken_words",
         "strict_label",
         "inclusive_label",
@@ -73,7 +74,7 @@ def compare_feature_families(
     seed: int = SEED,
 ) -> Comparison:
     """Train ``<family>_binary`` and ``<family>_multi`` for every family of features."""
-    rows = corpus
+    rows = _in_portions(corpus)
     for family, stages in families.items():
         rows = stages.transform(rows).select(*rows.columns, F.col("features").alias(family))
     examples = rows.select(
@@ -87,6 +88,19 @@ def compare_feature_families(
     return _compare(examples, variants, folder)
 
 
+def _in_portions(texts: DataFrame) -> DataFrame:
+    """Deal texts out evenly, about ``TEXTS_PER_TASK`` at most to a task, before they are encoded.
+
+    Spark sizes partitions by the bytes of the texts, and features are many times larger. Every
+    task that stores, caches or reads them would otherwise get that multiple of its usual share.
+    """
+    texts, cores = checkpoint(texts), texts.sparkSession.sparkContext.defaultParallelism
+    n_texts = texts.count()
+    if n_texts <= TEXTS_PER_TASK:
+        return texts
+    return texts.repartition(cores * math.ceil(n_texts / (cores * TEXTS_PER_TASK)))
+
+
 def _run_fits(
     rows: DataFrame, fits: Mapping[Hashable, Callable[[], LinearClassifier]]
 ) -> dict[Hashable, LinearClassifier]:

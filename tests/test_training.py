@@ -72,6 +72,24 @@ def test_the_label_rules_are_compared_on_held_out_texts(sample, folder):
         assert cells.n_rows[cells.run_name == f"{rule}_predicted"].sum() == len(test)
 
 
+def test_compared_fits_get_their_texts_in_bounded_portions(spark, odd, folder, monkeypatch):
+    largest, fit = [], experiments.fit_classifier
+
+    def measure_and_fit(rows, *arguments, **options):
+        largest.append(max(n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count())))
+        return fit(rows, *arguments, **options)
+
+    monkeypatch.setattr(experiments, "fit_classifier", measure_and_fit)
+    monkeypatch.setattr(experiments, "TEXTS_PER_TASK", 50)
+    # Made-up texts, all in one partition.
+    scores = spark.range(0, 1000, 1, 1).selectExpr(
+        "if(id % 9 > 4, 'good ', 'bad ') || id AS spoken_words", "id % 9 - 4 AS weighted_sum"
+    )
+    comparison = experiments.compare_label_rules(scores, odd.encoder(), folder)
+    assert len(largest) == 2 and max(largest) <= 50
+    assert_rows(comparison.predictions.select("spoken_words"), scores.select("spoken_words"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
