@@ -6,11 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from moodline import SentimentModel, SkipGram, run_all_stages
 from moodline.functions.draws import split_name
-from moodline.models import skip_gram
+from moodline.models import linear, skip_gram
 from moodline.operators.corpus import text_scores
 from moodline.plans import experiments
 from moodline.plans import training as jobs
@@ -166,6 +168,24 @@ def test_models_trained_on_the_dialogue_side_with_the_lexicon(spark, sample):
     assert (agrees.groupby(clear.model_used).mean()[["w2v", "bert"]] >= 0.75).all()
 
 
+def test_a_large_run_neither_walks_its_texts_nor_caches_features(spark, odd, folder, monkeypatch):
+    for estimator in (Word2Vec, LogisticRegression):
+        monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("trained as a small corpus"))
+    monkeypatch.setattr(linear, "MAX_CACHED_NUMBERS", 0)
+    # Made-up lines and requests: those with an even id are positive.
+    said = "if(id % 2 = 0, 'good warm sun ', 'bad cold rain ') || id AS spoken_words"
+    lines = spark.range(600).selectExpr("'Ada' AS raw_character_text", said)
+    model = "if(id < 2, 'w2v', 'bert') AS model_name"
+    requests = spark.range(4).selectExpr("id AS request_id", said, model)
+    inputs = lines, odd.scorer.lexicon, odd.stop_words, odd.encoder(), requests
+    run = run_all_stages(spark, *inputs, folder, SkipGram(width=8, passes=2, max_walked_words=0))
+    assert_rows(
+        run.answers.select("request_id", "predicted_label"),
+        enumerate(["positive", "negative", "positive", "negative"]),
+    )
+    assert run.metrics["w2v"]["roc_auc"] == run.metrics["bert"]["accuracy"] == 1
+
+
 def test_a_stopped_run_resumes_with_its_unfinished_stages(spark, tiny, folder, monkeypatch):
     def run():
         inputs = tiny.dialogue, tiny.scorer.lexicon, tiny.stop_words, tiny.encoder()
