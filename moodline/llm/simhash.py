Expand SimHash variants after the shuffle

Symptom: SimHash grouping (op5) shuffled 9.58 times its input, 4,879 MB for 0.51 GB of documents.
Evidence: Each of the four passes wrote about 1,210 MB, because all 2,081 variants of every distinct fingerprint were made before the exchange.
Fix: Variants are bucketed so that those of one fingerprint fall into few buckets. The fingerprint is sent once to each and expanded there, in parts if the bucket is crowded. The same variants meet, and nothing new is broadcast.
Effect: at 0.6 GB of input CPU 620 -> 610 s, shuffle 7.08 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4490 -> 2076 s, shuffle 72.11 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 119 -> 119 MB; with hot keys, at 0.6 GB of input CPU 742 -> 484 s, shuffle 5.66 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,8 +1,9 @@
 """Near-duplicate groups by SimHash (Charikar 2002) and meet-in-the-middle ball hashing.
 
 Two fingerprints differ in at most 2r bits exactly if some value lies within r bits of both. Every
-distinct fingerprint therefore emits all its variants within half the radius, Spark shuffles on the
-variants, and fingerprints that meet at one are linked.
+distinct fingerprint therefore emits all its variants within half the radius, and fingerprints that
+meet at one are linked. Spark shuffles on the variants' cells: a fingerprint travels once to each
+cell that holds some of its variants, and emits them there.
 
 Equal fingerprints are collapsed first. A variant then has at most as many senders as a ball has
 members (2,081 at a radius of 4), so no group of copies, however large, makes a hot key.
@@ -56,9 +57,9 @@ _VARIANT = np.dtype([("variant", "u8"), ("flip", "u2")])
 # 2^64 divided by the golden ratio: multiplying by it scatters values that differ in few bits.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _VARIANTS_PER_STEP = 1 << 15
-_VARIANTS_PER_PACKING = 1 << 18
 _VARIANTS_PER_BUCKET = 1 << 19
-_VARIANTS_PER_TASK = 1 << 22
+_COPIES_PER_PACKING = 1 << 18
+_COPIES_PER_TASK = 1 << 22
 
 
 def fingerprints(
@@ -127,22 +128,24 @@ def fingerprint_links(
 ) -> DataFrame:
     """Pairs (``fingerprint``, ``partner``) within ``max_distance`` bits, each at most once.
 
-    They are not all such pairs, but connect the same fingerprints as all pairs would. The variants
-    are shuffled in ``passes`` equal shares, one after the other; at a radius of 4 the cluster needs
-    scratch disk for 2,081 records of 10 bytes per distinct fingerprint, divided by ``passes``.
+    They are not all such pairs, but connect the same fingerprints as all pairs would. The cells
+    are shuffled in ``passes`` equal shares, one after the other. At a radius of 4 the cluster needs
+    scratch disk for 79 copies of each of a million distinct fingerprints, or 254 copies of each of
+    a billion, divided by ``passes``.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
     spark, ball = prints.sparkSession, _Ball(max_distance)
     senders = stored(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    per_pass = senders.count() * len(ball.flips) / passes
-    buckets = bucket_count(spark, per_pass, _VARIANTS_PER_BUCKET)
-    spread = senders.repartition(max(1, math.ceil(per_pass / _VARIANTS_PER_TASK)))
+    per_pass = senders.count() / passes
+    buckets = bucket_count(spark, per_pass * len(ball.flips), _VARIANTS_PER_BUCKET)
+    cells = _Cells(ball, passes, buckets)
+    spread = senders.repartition(max(1, math.ceil(per_pass * len(cells.moves) / _COPIES_PER_TASK)))
 
     def links_of(share: int) -> DataFrame:
-        emit = partial(ball.emit, share=share, passes=passes, buckets=buckets)
-        blocks = spread.mapInArrow(emit, BLOCKS)
-        links = reduce_buckets(blocks, ball.meet, "fingerprint bigint, partner bigint")
+        blocks = spread.mapInArrow(partial(cells.emit, share=share), BLOCKS)
+        meet = partial(cells.meet, share=share)
+        links = reduce_buckets(blocks, meet, "fingerprint bigint, partner bigint")
         return stored(links, "fingerprint-links")
 
     return reduce(DataFrame.union, map(links_of, range(passes)))
@@ -187,34 +190,12 @@ class _Ball:
         bit_sets = (bits for size in sizes for bits in combinations(range(_BITS), size))
         self.flips = np.array([sum(1 << bit for bit in bits) for bits in bit_sets], np.uint64)
 
-    def emit(
-        self, batches: Iterator[pa.RecordBatch], share: int, passes: int, buckets: int
-    ) -> Iterator[pa.RecordBatch]:
-        """Blocks of those variants of each fingerprint that belong to one pass."""
-        for batch in batches:
-            prints = batch.column(0).to_numpy().view(np.uint64)
-            for some in self._portions(prints, passes * _VARIANTS_PER_PACKING):
-                steps = self._portions(some, _VARIANTS_PER_STEP)
-                records = np.concatenate([self._variants(few, share, passes) for few in steps])
-                slots = slots_of(records["variant"] * _SCATTER, passes * buckets) - share * buckets
-                yield pa.record_batch(pack(records, slots), names=["bucket", "block"])
-
-    def _portions(self, prints: np.ndarray, n_variants: int) -> list[np.ndarray]:
-        size = max(1, n_variants // len(self.flips))
-        return [prints[start : start + size] for start in range(0, len(prints), size)]
-
-    def _variants(self, prints: np.ndarray, share: int, passes: int) -> np.ndarray:
-        variants = (prints[:, None] ^ self.flips).ravel()
-        due = np.flatnonzero(slots_of(variants * _SCATTER, passes) == share)
-        return records_of(_VARIANT, variants[due], due % len(self.flips))
-
-    def meet(self, _bucket: int, data: np.ndarray) -> Columns:
+    def meet(self, records: np.ndarray) -> Columns:
         """Link the senders of each variant to its hub, the smallest sender within r bits of it.
 
         A pair meets at many variants but is reported only at its midpoint. If that variant has a
         smaller hub, both ends are near that hub and, by induction, connected to it.
         """
-        records = data.view(_VARIANT)
         met = records.take(repeats(records["variant"].copy()))
         variants, flips = met["variant"], self.flips[met["flip"]]
         senders, first = variants ^ flips, run_starts(variants)
@@ -235,3 +216,68 @@ class _Ball:
         for _ in range(math.ceil(self.max_distance / 2)):
             remaining &= remaining - np.uint64(1)
         return hubs ^ remaining
+
+
+class _Cells:
+    """A division of all variants that lets a fingerprint be shuffled in place of many of them.
+
+    A value's cell is the XOR of its pieces of ``width`` bits. Flipping a bit of the value flips one
+    bit of its cell, so a ball's flips make few different ``moves`` between cells: at a radius of 4,
+    a ball lies in 56 of a thousand cells or 211 of a million. A cell is one bucket of one pass.
+    """
+
+    def __init__(self, ball: _Ball, passes: int, buckets: int) -> None:
+        self.ball, self.passes = ball, passes
+        self.width = max(1, math.ceil(math.log2(passes * buckets)))
+        move_of_flip = self._cells_of(ball.flips)
+        self.moves, self.n_flips = np.unique(move_of_flip, return_counts=True)
+        self.flips_by_move, self.offsets = np.argsort(move_of_flip), offsets_of(self.n_flips)
+
+    def emit(self, batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+        """Blocks with a copy of each fingerprint for every cell of one pass that its ball meets."""
+        size = max(1, _COPIES_PER_PACKING // len(self.moves))
+        for batch in batches:
+            prints = batch.column(0).to_numpy().view(np.uint64)
+            for some in _portions(prints, self.passes * size):
+                steps = [self._copies(few, share) for few in _portions(some, size)]
+                copies, buckets = map(np.concatenate, zip(*steps, strict=True))
+                yield pa.record_batch(pack(copies, buckets), names=["bucket", "block"])
+
+    def meet(self, bucket: int, data: np.ndarray, share: int) -> Columns:
+        """The links at all variants in one cell, given the fingerprints that were sent to it.
+
+        A large group of near copies crowds a few cells. Their variants then meet in several parts,
+        so that memory stays that of a usual bucket.
+        """
+        prints, cell = data.view(np.uint64), bucket * self.passes + share
+        n_variants = int(self.n_flips[self._moves_to(cell, prints)].sum())
+        steps = _portions(prints, max(1, _VARIANTS_PER_STEP * len(prints) // n_variants))
+        parts, links = math.ceil(n_variants / _VARIANTS_PER_BUCKET), []
+        for part in range(parts):
+            records = np.concatenate([self._variants(few, cell, part, parts) for few in steps])
+            links.append(self.ball.meet(records))
+        return [np.concatenate(ends) for ends in zip(*links, strict=True)]
+
+    def _cells_of(self, values: np.ndarray) -> np.ndarray:
+        pieces = (values >> shift for shift in range(0, _BITS, self.width))
+        return (reduce(np.bitwise_xor, pieces) & np.uint64(2**self.width - 1)).view(np.int64)
+
+    def _moves_to(self, cell: int, prints: np.ndarray) -> np.ndarray:
+        """The number of the move that takes each fingerprint to a cell."""
+        return np.searchsorted(self.moves, self._cells_of(prints) ^ cell)
+
+    def _copies(self, prints: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
+        cells = (self._cells_of(prints)[:, None] ^ self.moves).ravel()
+        due = np.flatnonzero(cells % self.passes == share)
+        return prints[due // len(self.moves)], cells[due] // self.passes
+
+    def _variants(self, prints: np.ndarray, cell: int, part: int, parts: int) -> np.ndarray:
+        moves = self._moves_to(cell, prints)
+        flips = self.flips_by_move[ranges(self.offsets[moves], self.n_flips[moves])]
+        variants = np.repeat(prints, self.n_flips[moves]) ^ self.ball.flips[flips]
+        due = np.flatnonzero(slots_of(variants * _SCATTER, parts) == part)
+        return records_of(_VARIANT, variants[due], flips[due])
+
+
+def _portions(prints: np.ndarray, size: int) -> list[np.ndarray]:
+    return [prints[start : start + size] for start in range(0, len(prints), size)]

@@ -1,15 +1,17 @@
-"""Comparing frames with expected rows and with DuckDB."""
+"""Comparing frames with expected rows and with DuckDB, and counting the work of jobs."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodline.sources.schemas import TABLE_SCHEMAS
 
@@ -79,3 +81,18 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     got, wanted = ([(f.name, _type_name(f.type)) for f in t.schema] for t in (actual, expected))
     assert got == wanted, f"got the columns {got}, expected {wanted}"
     assert_rows(rows_of(actual), rows_of(expected))
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's counters for each stage of a ``with`` block, once that ends."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})

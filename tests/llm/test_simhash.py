@@ -9,7 +9,7 @@ import pytest
 
 from moodline.llm import queries, simhash
 from moodline.sources.local_rows import local_frame
-from tests.helpers import assert_rows, data_folder, rows_of
+from tests.helpers import assert_rows, data_folder, recorded_stages, rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -46,6 +46,31 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, passes):
     assert firsts == plain.groups(prints, max_distance)
 
 
+def test_a_fingerprint_is_shuffled_in_place_of_its_variants(spark):
+    draw = random.Random(0)
+    prints = [draw.getrandbits(64) for _ in range(2000)]
+    pairs = [(one, one ^ sum(1 << bit for bit in draw.sample(range(64), 4))) for one in prints]
+    rows = [(signed(value),) for pair in pairs for value in pair]
+    with recorded_stages(spark) as stages:
+        links = simhash.fingerprint_links(local_frame(spark, rows, "fingerprint bigint"))
+    assert_rows(links, [(signed(max(pair)), signed(min(pair))) for pair in pairs])
+    # The 2,081 variants of a fingerprint would take some 20 kB.
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * len(rows)
+
+
+def test_a_crowded_cell_meets_in_parts_and_gives_the_same_links(monkeypatch):
+    ball, sizes = simhash._Ball(4), []
+    cells, meet = simhash._Cells(ball, passes=1, buckets=1024), ball.meet
+    # Two equal pieces cancel, so all these fingerprints lie in cell 0.
+    data = np.array([piece << 10 | piece for piece in range(1024)], np.uint64).view(np.uint8)
+    at_once = sorted(zip(*cells.meet(0, data, share=0), strict=True))
+
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_BUCKET", 20_000)
+    monkeypatch.setattr(ball, "meet", lambda records: sizes.append(len(records)) or meet(records))
+    assert at_once and sorted(zip(*cells.meet(0, data, share=0), strict=True)) == at_once
+    assert len(sizes) > 5 and max(sizes) < 21_000
+
+
 def odd_rows() -> list[tuple]:
     near = [(20 + no, f"{LONG} tail{no}") for no in range(5)]
     copies = [(100 + no, "the same words in a third of all rows") for no in range(300)]
@@ -53,14 +78,15 @@ def odd_rows() -> list[tuple]:
     return [*enumerate(ODD_TEXTS), *near, *copies, *unnamed, near[0], (100, "its id is taken")]
 
 
-def test_odd_rows_get_the_smallest_id_that_they_can_reach(spark):
+@pytest.mark.parametrize("passes", [1, simhash.PASSES])
+def test_odd_rows_get_the_smallest_id_that_they_can_reach(spark, passes):
     rows = odd_rows()
     prints = [plain.simhash(text) for _, text in rows]
     expected = [
         (doc_id, signed(value), rows[first][0])
         for (doc_id, _), value, first in zip(rows, prints, plain.groups(prints), strict=True)
     ]
-    assert_rows(simhash.near_duplicate_groups(documents(spark, rows), passes=1), expected)
+    assert_rows(simhash.near_duplicate_groups(documents(spark, rows), passes=passes), expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
